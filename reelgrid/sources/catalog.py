@@ -117,3 +117,40 @@ def publish_product(
 def read_product(spark: SparkSession, name: str, owner: str, database: str | None = None) -> DataFrame:
     """Read an owner's processed product by its derived table name."""
     return spark.read.table(qualified(product_table(name, owner), database))
+
+
+def table_exists(spark: SparkSession, table: str, database: str | None = None) -> bool:
+    return spark.catalog.tableExists(f"{database}.{table}" if database else table)
+
+
+def staging_name(table: str) -> str:
+    return f"{table}__staging"
+
+
+def recover_swap(spark: SparkSession, table: str, database: str | None = None) -> None:
+    """Finish a swap that stopped between dropping a table and renaming its staging copy."""
+    staging = staging_name(table)
+    if not table_exists(spark, table, database) and table_exists(spark, staging, database):
+        spark.sql(f"ALTER TABLE {qualified(staging, database)} RENAME TO {qualified(table, database)}")
+
+
+def replace_table(
+    df: DataFrame,
+    table: str,
+    database: str | None = None,
+    partition_by: Sequence[str] = (),
+) -> str:
+    """Replace `table` with `df`, even when `df` reads from `table`.
+
+    The new snapshot is fully written to a staging table first; only then is
+    the old table dropped and the staging table renamed into place. A stop
+    while writing leaves the old snapshot intact; a stop between drop and
+    rename is finished by `recover_swap` on the next run.
+    """
+    spark = df.sparkSession
+    recover_swap(spark, table, database)
+    staging = staging_name(table)
+    publish(df, staging, database, partition_by)
+    spark.sql(f"DROP TABLE IF EXISTS {qualified(table, database)}")
+    spark.sql(f"ALTER TABLE {qualified(staging, database)} RENAME TO {qualified(table, database)}")
+    return qualified(table, database)
