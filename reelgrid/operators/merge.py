@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelgrid.sources.catalog import qualified, recover_swap, replace_table, table_exists
+from reelgrid.sources.catalog import qualified, read_fresh, recover_swap, replace_table, table_exists
 
 _PRIORITY = "__merge_priority"
 
@@ -52,11 +52,11 @@ def merge_into(
     columns = updates.columns
     batch = non_null_keys(updates, keys).withColumn(_PRIORITY, F.lit(1))
     if table_exists(spark, table, database):
-        current = non_null_keys(spark.read.table(qualified(table, database)).select(*columns), keys)
+        current = non_null_keys(read_fresh(spark, table, database).select(*columns), keys)
         batch = current.withColumn(_PRIORITY, F.lit(0)).unionByName(batch)
     merged = one_row_per_key(batch, keys, _PRIORITY).select(*columns)
     replace_table(merged, table, database)
-    return spark.read.table(qualified(table, database))
+    return read_fresh(spark, table, database)
 
 
 # Reasons for rejecting a rating row, in the order they are tested.

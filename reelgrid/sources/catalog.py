@@ -154,3 +154,14 @@ def replace_table(
     spark.sql(f"DROP TABLE IF EXISTS {qualified(table, database)}")
     spark.sql(f"ALTER TABLE {qualified(staging, database)} RENAME TO {qualified(table, database)}")
     return qualified(table, database)
+
+
+def read_fresh(spark: SparkSession, table: str, database: str | None = None) -> DataFrame:
+    """Read a table after refreshing its cached file listing.
+
+    Stream writers (`foreachBatch`) replace tables through the stream's own
+    session, so a reader session must drop what it cached about the table.
+    """
+    name = qualified(table, database)
+    spark.catalog.refreshTable(name)
+    return spark.read.table(name)

@@ -1,11 +1,11 @@
 """Incremental seasonal summary: fold rating batches into stored per-movie state.
 
 State is a table of per-movie (rating_sum, rating_count) snapshots, one
-partition per applied batch id. Applying batch N reads the snapshot of the
-newest batch below N, adds the batch's in-season totals and overwrites
-partition N, so replaying a batch after a stop gives the same snapshot and
-nothing is counted twice; the partitions present record which batches are
-applied. Old ratings are never rescanned: each batch costs its own rows plus
+partition per applied batch id, and a log table with one row per applied
+batch, written after the batch's snapshot. Applying batch N reads the snapshot
+of the newest logged batch below N, adds the batch's in-season totals and
+overwrites partition N, so replaying a batch after a stop gives the same
+snapshot and nothing is counted twice. Old ratings are never rescanned: each batch costs its own rows plus
 one pass over the per-movie state, which is bounded by the catalog.
 """
 
@@ -24,7 +24,7 @@ from reelgrid.operators.seasonal import (
     min_support,
     movie_rating_totals,
 )
-from reelgrid.sources.catalog import qualified, shared_dir, table_exists
+from reelgrid.sources.catalog import qualified, read_fresh, shared_dir, table_exists
 from reelgrid.streaming.pipelines import summary_from_totals, write_batch_partition
 
 
@@ -50,12 +50,16 @@ class IncrementalSeasonalSummary:
     def _name(self) -> str:
         return qualified(self.state_table, self.database)
 
+    @property
+    def log_table(self) -> str:
+        return f"{self.state_table}_log"
+
     def applied_batches(self) -> list[int]:
-        """Batch ids whose snapshots are stored, ascending."""
-        if not table_exists(self.spark, self.state_table, self.database):
+        """Ids of the batches applied so far, ascending."""
+        if not table_exists(self.spark, self.log_table, self.database):
             return []
-        parts = self.spark.sql(f"SHOW PARTITIONS {self._name}").collect()
-        return sorted(int(r[0].split("=", 1)[1]) for r in parts)
+        log = read_fresh(self.spark, self.log_table, self.database)
+        return sorted(r[0] for r in log.select("batch_id").distinct().collect())
 
     def _snapshot_before(self, batch_id: int) -> DataFrame | None:
         earlier = [b for b in self.applied_batches() if b < batch_id]
@@ -63,7 +67,7 @@ class IncrementalSeasonalSummary:
             return None
         latest = earlier[-1]
         return (
-            self.spark.read.table(self._name)
+            read_fresh(self.spark, self.state_table, self.database)
             .where(F.col("batch_id") == F.lit(latest))
             .select("movieId", "rating_sum", "rating_count")
         )
@@ -82,13 +86,15 @@ class IncrementalSeasonalSummary:
                 .agg(F.sum("rating_sum").alias("rating_sum"), F.sum("rating_count").alias("rating_count"))
             )
         write_batch_partition(totals, self.state_table, self.database, batch_id)
+        applied = totals.sparkSession.range(1).select(F.current_timestamp().alias("applied_at"))
+        write_batch_partition(applied, self.log_table, self.database, batch_id)
 
     def totals(self) -> DataFrame | None:
         """Per-movie totals after the newest applied batch."""
         applied = self.applied_batches()
         if not applied:
             return None
-        return self.spark.read.table(self._name).where(F.col("batch_id") == F.lit(applied[-1])).drop("batch_id")
+        return read_fresh(self.spark, self.state_table, self.database).where(F.col("batch_id") == F.lit(applied[-1])).drop("batch_id")
 
     def summary(self, movies: DataFrame, min_count: int = DEFAULT_MIN_COUNT) -> DataFrame:
         """The seasonal summary of everything applied so far, best first."""

@@ -34,7 +34,7 @@ from reelgrid.operators.seasonal import (
     min_support,
     movie_rating_totals,
 )
-from reelgrid.sources.catalog import publish, qualified, table_exists
+from reelgrid.sources.catalog import publish, qualified, read_fresh, table_exists
 from reelgrid.streaming.source import checkpoint_location, run_available
 
 
@@ -47,7 +47,7 @@ def stream_curated_ratings(spark: SparkSession, events: DataFrame, table: str, d
     name = qualified(table, database)
     writer = curate_ratings(events).writeStream.format("parquet").outputMode("append")
     run_available(writer, checkpoint_location(spark, database, f"{table}_append"), start=lambda w: w.toTable(name))
-    return spark.read.table(name)
+    return read_fresh(spark, table, database)
 
 
 def summary_from_totals(totals: DataFrame, movies: DataFrame) -> DataFrame:
@@ -95,7 +95,7 @@ def stream_seasonal_summary(
     run_available(writer, checkpoint_location(spark, database, f"{table}_summary"))
     if not table_exists(spark, table, database):
         return spark.createDataFrame([], "movieId bigint, title string, year int, average_rating double, rating_count bigint")
-    summary = min_support(spark.read.table(name), min_count)
+    summary = min_support(read_fresh(spark, table, database), min_count)
     return best_first(summary, tie_breakers=("movieId", "title", "year"))
 
 
@@ -123,7 +123,7 @@ def stream_dq_monitor(spark: SparkSession, events: DataFrame, prefix: str, datab
 
     def merge_failing(batch: DataFrame, batch_id: int) -> None:
         # Counts only grow, so an updated key's count replaces the stored one.
-        merge_into(spark, batch.where(F.col("key_count") > 1), keys_table, keys, database)
+        merge_into(batch.sparkSession, batch.where(F.col("key_count") > 1), keys_table, keys, database)
 
     run_available(
         key_counts.writeStream.outputMode("update").foreachBatch(merge_failing),
@@ -131,11 +131,11 @@ def stream_dq_monitor(spark: SparkSession, events: DataFrame, prefix: str, datab
     )
 
     if table_exists(spark, nulls_table, database):
-        nulls = spark.read.table(qualified(nulls_table, database)).unpivot([], list(null_cols), "subject", "violations")
+        nulls = read_fresh(spark, nulls_table, database).unpivot([], list(null_cols), "subject", "violations")
     else:
         nulls = spark.createDataFrame([(c, 0) for c in null_cols], "subject string, violations bigint")
     if table_exists(spark, keys_table, database):
-        failing = spark.read.table(qualified(keys_table, database)).agg(
+        failing = read_fresh(spark, keys_table, database).agg(
             F.coalesce(F.sum("key_count"), F.lit(0)).cast("bigint").alias("violations")
         )
     else:
@@ -168,7 +168,7 @@ def stream_daily_rating_counts(
     name = qualified(table, database)
     writer = daily_rating_counts(curate_ratings(events), lateness).writeStream.format("parquet").outputMode("append")
     run_available(writer, checkpoint_location(spark, database, f"{table}_daily"), start=lambda w: w.toTable(name))
-    return spark.read.table(name)
+    return read_fresh(spark, table, database)
 
 
 def flag_late_arrivals(
@@ -220,7 +220,7 @@ def stream_late_arrivals(
         before_value = None
         if table_exists(spark, newest_table, database):
             before_value = (
-                spark.read.table(qualified(newest_table, database))
+                read_fresh(spark, newest_table, database)
                 .where(F.col("batch_id") < batch_id)
                 .agg(F.max("newest_epoch"))
                 .first()[0]
@@ -238,16 +238,19 @@ def stream_late_arrivals(
             "userId bigint, movieId bigint, timestamp timestamp, rating double, month int, year int, "
             "newest_seen timestamp, lag_seconds bigint, batch_id bigint",
         )
-    return spark.read.table(qualified(late_table, database))
+    return read_fresh(spark, late_table, database)
 
 
 def write_batch_partition(df: DataFrame, table: str, database: str, batch_id: int) -> None:
     """Write `df` as partition `batch_id` of `table`, replacing only that partition."""
     spark = df.sparkSession
-    out = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     name = qualified(table, database)
     if not table_exists(spark, table, database):
+        out = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         out.write.format("parquet").partitionBy("batch_id").saveAsTable(name)
         return
-    columns = spark.read.table(name).columns
-    out.select(*columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(name)
+    columns = [c for c in read_fresh(spark, table, database).columns if c != "batch_id"]
+    view = f"batch_{table}_{batch_id}"
+    df.select(*columns).createOrReplaceTempView(view)
+    spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (batch_id = {int(batch_id)}) SELECT * FROM `{view}`")
+    spark.catalog.dropTempView(view)
