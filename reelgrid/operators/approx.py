@@ -10,13 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketches.
+# Relative standard deviation of the distinct-count sketches. Per-movie sketches
+# use 0.02 (4,096 registers, about 3 KB per movie and task): 5% is 2.5 standard
+# deviations, and the partial sketches stay small when there are many movies.
+# The per-month sketch has few groups and uses 0.01.
+MOVIE_DISTINCT_RSD = 0.02
 DISTINCT_RSD = 0.01
 # Accuracy of the quantile summaries: rank error about 1/accuracy of the group size.
 QUANTILE_ACCURACY = 10000
 
 
-def approx_distinct_raters(ratings: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_raters(ratings: DataFrame, rsd: float = MOVIE_DISTINCT_RSD) -> DataFrame:
     """Per non-NULL movieId: exact rating count and estimated distinct users."""
     return (
         ratings.where(F.col("movieId").isNotNull())

@@ -82,13 +82,16 @@ def ratings_quarantine_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish usable ratings as `<owner>_processed_ratings` and the rest, with a reason,
     as `<owner>_quarantine_ratings`; return every row with its status and reason."""
     s = read_sources(spark, source_dir)
-    classified = classify_ratings(curate_ratings(s.ratings), s.movies)
+    # Both writes read one classification; a lost cached block is recomputed from
+    # the scan, which gives the same row ids, so the result does not change.
+    classified = classify_ratings(curate_ratings(s.ratings), s.movies).persist()
     owner, database = current_owner(spark), workspace_database(spark)
     columns = RATINGS_CONTRACT.schema.fieldNames()
     accepted = classified.where(F.col("status") == "accepted").select(*columns)
     rejected = classified.where(F.col("status") == "rejected").select(*columns, "reason")
     publish_product(accepted, "ratings", owner, database)
     publish(rejected, quarantine_table(owner), database)
+    classified.unpersist()
     kept = read_product(spark, "ratings", owner, database).select(
         *columns, F.lit("accepted").alias("status"), F.lit(None).cast("string").alias("reason")
     )

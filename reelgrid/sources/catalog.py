@@ -165,3 +165,15 @@ def read_fresh(spark: SparkSession, table: str, database: str | None = None) ->
     name = qualified(table, database)
     spark.catalog.refreshTable(name)
     return spark.read.table(name)
+
+
+def register_sources(spark: SparkSession, source_dir: str, database: str, names: Sequence[str]) -> dict[str, str]:
+    """Register raw Parquet sources as external tables of `database` (metadata only),
+    so they can be scanned by name like any catalog table."""
+    tables = {}
+    for name in names:
+        path = os.path.join(source_dir, f"{name}.parquet")
+        table = qualified(f"source_{name}", database)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{path}'")
+        tables[name] = table
+    return tables

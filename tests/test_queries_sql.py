@@ -3,7 +3,7 @@ running that SQL over the same raw tables, at sf0.01 and on the odd tables."""
 
 import pytest
 
-from reelgrid.plans import analytics, curation, publishing, quality, refresh, seasonal, streams
+from reelgrid.plans import analytics, curation, publishing, quality, refresh, seasonal, steps, streams
 from tests.conftest import odd_dir
 from tests.helpers import assert_same_rows
 
@@ -51,6 +51,31 @@ CASES = {
     "streaming_seasonal_summary": (streams.streaming_seasonal_summary_job, streams.STREAMING_SEASONAL_SUMMARY_SQL),
     "streaming_dq_monitor": (streams.streaming_dq_monitor_job, streams.STREAMING_DQ_MONITOR_SQL),
     "incremental_seasonal_summary": (streams.incremental_seasonal_summary_job, streams.INCREMENTAL_SEASONAL_SUMMARY_SQL),
+    "table_scan": (steps.table_scan_job, steps.TABLE_SCAN_SQL),
+    "publish_overwrite": (steps.publish_overwrite_job, steps.PUBLISH_OVERWRITE_SQL),
+    "derive_columns": (steps.derive_columns_job, steps.DERIVE_COLUMNS_SQL),
+    "rename_column": (steps.rename_column_job, steps.RENAME_COLUMN_SQL),
+    "drop_columns": (steps.drop_columns_job, steps.DROP_COLUMNS_SQL),
+    "select_columns": (steps.select_columns_job, steps.SELECT_COLUMNS_SQL),
+    "season_filter": (steps.season_filter_job, steps.SEASON_FILTER_SQL),
+    "tag_relevance_filter": (steps.tag_relevance_filter_job, steps.TAG_RELEVANCE_FILTER_SQL),
+    "null_filter": (steps.null_filter_job, steps.NULL_FILTER_SQL),
+    "join_tag_names": (steps.join_tag_names_job, steps.JOIN_TAG_NAMES_SQL),
+    "join_ratings_movies": (steps.join_ratings_movies_job, steps.JOIN_RATINGS_MOVIES_SQL),
+    "join_summary_tags": (steps.join_summary_tags_job, steps.JOIN_SUMMARY_TAGS_SQL),
+    "rating_summary": (steps.rating_summary_job, steps.RATING_SUMMARY_SQL),
+    "min_support": (steps.min_support_job, steps.MIN_SUPPORT_SQL),
+    "row_count": (steps.row_count_job, steps.ROW_COUNT_SQL),
+    "sort_by_rating": (steps.sort_by_rating_job, steps.SORT_BY_RATING_SQL),
+    "first_rows": (steps.first_rows_job, steps.FIRST_ROWS_SQL),
+    "title_strip_qualifiers": (steps.title_strip_qualifiers_job, steps.TITLE_STRIP_QUALIFIERS_SQL),
+    "title_year_text": (steps.title_year_text_job, steps.TITLE_YEAR_TEXT_SQL),
+    "title_year": (steps.title_year_job, steps.TITLE_YEAR_SQL),
+    "title_clean": (steps.title_clean_job, steps.TITLE_CLEAN_SQL),
+    "to_event_time": (steps.to_event_time_job, steps.TO_EVENT_TIME_SQL),
+    "calendar_parts": (steps.calendar_parts_job, steps.CALENDAR_PARTS_SQL),
+    "relevance_bucket_index": (steps.relevance_bucket_index_job, steps.RELEVANCE_BUCKET_INDEX_SQL),
+    "relevance_bucket_label": (steps.relevance_bucket_label_job, steps.RELEVANCE_BUCKET_LABEL_SQL),
 }
 
 
@@ -60,7 +85,7 @@ def test_matches_sql_at_sf001(spark, sf001, duck_views, name):
     assert_same_rows(job(spark, sf001).collect(), duck_views(sf001).execute(sql).fetchall())
 
 
-ODD_CASES = [n for n in sorted(CASES) if not n.startswith(("streaming_", "incremental_", "refresh_", "owner_", "publish_"))]
+ODD_CASES = [n for n in sorted(CASES) if not n.startswith(("streaming_", "incremental_", "refresh_", "owner_", "publish_", "table_scan"))]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
