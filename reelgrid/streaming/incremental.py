@@ -61,11 +61,19 @@ class IncrementalSeasonalSummary:
         log = read_fresh(self.spark, self.log_table, self.database)
         return sorted(r[0] for r in log.select("batch_id").distinct().collect())
 
+    def _latest_below(self, batch_id: int | None) -> int | None:
+        """The newest applied batch id below `batch_id` (any, when None)."""
+        if not table_exists(self.spark, self.log_table, self.database):
+            return None
+        log = read_fresh(self.spark, self.log_table, self.database)
+        if batch_id is not None:
+            log = log.where(F.col("batch_id") < F.lit(batch_id))
+        return log.agg(F.max("batch_id")).first()[0]
+
     def _snapshot_before(self, batch_id: int) -> DataFrame | None:
-        earlier = [b for b in self.applied_batches() if b < batch_id]
-        if not earlier:
+        latest = self._latest_below(batch_id)
+        if latest is None:
             return None
-        latest = earlier[-1]
         return (
             read_fresh(self.spark, self.state_table, self.database)
             .where(F.col("batch_id") == F.lit(latest))
@@ -91,10 +99,11 @@ class IncrementalSeasonalSummary:
 
     def totals(self) -> DataFrame | None:
         """Per-movie totals after the newest applied batch."""
-        applied = self.applied_batches()
-        if not applied:
+        latest = self._latest_below(None)
+        if latest is None:
             return None
-        return read_fresh(self.spark, self.state_table, self.database).where(F.col("batch_id") == F.lit(applied[-1])).drop("batch_id")
+        state = read_fresh(self.spark, self.state_table, self.database)
+        return state.where(F.col("batch_id") == F.lit(latest)).drop("batch_id")
 
     def summary(self, movies: DataFrame, min_count: int = DEFAULT_MIN_COUNT) -> DataFrame:
         """The seasonal summary of everything applied so far, best first."""
