@@ -139,3 +139,26 @@ def most_rated_movies(ratings: DataFrame, k: int = 20) -> DataFrame:
     return ranked.select(
         F.col("rank").cast("int"), "movieId", "rating_count", F.try_divide(F.col("rating_count"), total).alias("share")
     )
+
+
+def seasonal_lift(ratings: DataFrame, month: int = 12, min_count: int = 100) -> DataFrame:
+    """How strongly each movie's ratings gather in one calendar month.
+
+    Per movie with at least `min_count` dated ratings: month_share is the share
+    of its dated ratings given in `month`, and lift divides it by the same share
+    over all movies, so a lift well above 1 marks a seasonal title whatever its
+    tags say. Best lift first.
+    """
+    dated = ratings.where(F.col("timestamp").isNotNull() & F.col("rating").isNotNull())
+    per_movie = (
+        dated.where(F.col("movieId").isNotNull())
+        .groupBy("movieId")
+        .agg(F.count(F.lit(1)).alias("rating_count"), F.count_if(F.col("month") == F.lit(month)).alias("month_count"))
+    )
+    overall = per_movie.agg(F.sum("month_count") / F.sum("rating_count")).scalar()
+    share = F.col("month_count") / F.col("rating_count")
+    return (
+        per_movie.where(F.col("rating_count") >= F.lit(min_count))
+        .select("movieId", "rating_count", "month_count", share.alias("month_share"), F.try_divide(share, overall).alias("lift"))
+        .orderBy(F.col("lift").desc(), F.col("movieId"))
+    )

@@ -305,3 +305,20 @@ SELECT movieId, CAST(count(*) FILTER (WHERE known) AS BIGINT) AS tag_count,
        CAST(sum(nulls) AS BIGINT) AS null_scores, CAST(sum(n) - count(*) AS BIGINT) AS repeated_rows
 FROM p GROUP BY movieId
 """
+
+
+def seasonal_lift_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Movies whose ratings gather in December, by lift over the overall December share."""
+    return profiles.seasonal_lift(curate_ratings(read_sources(spark, source_dir).ratings))
+
+
+# DuckDB SQL of the December lift per movie with at least 100 dated ratings.
+SEASONAL_LIFT_SQL = f"""
+WITH cr AS (SELECT * FROM ({CURATED_RATINGS_SQL}) WHERE "timestamp" IS NOT NULL AND rating IS NOT NULL),
+m AS (SELECT movieId, count(*) AS rating_count, count(*) FILTER (WHERE month = 12) AS month_count
+      FROM cr WHERE movieId IS NOT NULL GROUP BY movieId),
+o AS (SELECT sum(month_count) / sum(rating_count) AS share FROM m)
+SELECT movieId, rating_count, CAST(month_count AS BIGINT) AS month_count, month_count / rating_count AS month_share,
+       (month_count / rating_count) / (SELECT share FROM o) AS lift
+FROM m WHERE rating_count >= 100
+"""

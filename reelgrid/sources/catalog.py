@@ -57,6 +57,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
     if current:
         return current
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder all executors share")
     local = tempfile.mkdtemp(prefix="reelgrid-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local
