@@ -42,12 +42,28 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
+# Ratings are published partitioned by event year and month, so a seasonal
+# question reads only the partitions of its months.
+RATINGS_PARTITIONS = ("year", "month")
+
+
+def _publish(curated: dict[str, DataFrame], contract, owner: str, database: str, ratings_partition_by) -> str:
+    df = curated[contract.dataset]
+    if contract.dataset == "ratings" and ratings_partition_by:
+        # Rebalance by the partition columns: hot months are split into several
+        # tasks and small ones merged, so each month gets a few well-sized files.
+        df = df.hint("rebalance", *ratings_partition_by)
+        return publish_product(df, product_name(contract), owner, database, tuple(ratings_partition_by))
+    return publish_product(df, product_name(contract), owner, database)
+
+
 def refresh(
     spark: SparkSession,
     source_dir: str,
     owner: str | None = None,
     database: str | None = None,
     on_failure: str = "report",
+    ratings_partition_by: tuple[str, ...] = RATINGS_PARTITIONS,
     **picks_params,
 ) -> RefreshResult:
     """Curate, check and publish movies, ratings and tag relevance, then compute
@@ -70,15 +86,17 @@ def refresh(
         if failures:
             raise ContractViolation(report, failures)
         for c in CONTRACTS:
-            names[c.dataset] = publish_product(curated[c.dataset], product_name(c), owner, database)
+            names[c.dataset] = _publish(curated, c, owner, database, ratings_partition_by)
     else:
         for c in CONTRACTS:
-            names[c.dataset] = publish_product(curated[c.dataset], product_name(c), owner, database)
+            names[c.dataset] = _publish(curated, c, owner, database, ratings_partition_by)
         published = {c.dataset: read_product(spark, product_name(c), owner, database) for c in CONTRACTS}
         report = _union([validate(published[c.dataset], c) for c in CONTRACTS])
         log_report(report)
 
-    tables = {c.dataset: read_product(spark, product_name(c), owner, database) for c in CONTRACTS}
+    tables = {
+        c.dataset: read_product(spark, product_name(c), owner, database).select(*c.schema.fieldNames()) for c in CONTRACTS
+    }
     picks = seasonal_picks(tables["ratings"], tables["movies"], tables["genomes"], **picks_params)
     return RefreshResult(picks=picks, report=report, tables=names)
 
