@@ -59,3 +59,15 @@ def test_repeated_catalog_rows_match_join_then_aggregate(spark):
         .agg(F.avg("rating").alias("average_rating"), F.count("rating").alias("rating_count"))
     )
     assert sorted(map(tuple, ours.collect()), key=str) == sorted(map(tuple, brute.collect()), key=str)
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf001):
+    from reelgrid.operators.curate import curate_movies, curate_tags
+    from reelgrid.sources.tables import read_sources
+
+    s = read_sources(spark, sf001)
+    movies, tags = curate_movies(s.movies), curate_tags(s.genome_scores, s.genome_tags)
+    baseline = seasonal_picks(curate_ratings(s.ratings), movies, tags).collect()
+    for parts in (1, 7):
+        shuffled = curate_ratings(s.ratings.repartition(parts))
+        assert seasonal_picks(shuffled, movies.repartition(parts), tags.repartition(parts)).collect() == baseline

@@ -102,3 +102,23 @@ def test_late_arrivals_brute_force(spark):
             expected[movie] = newest - ts
         newest = ts if newest is None else max(newest, ts)
     assert got == expected
+
+
+def test_daily_counts_emit_closed_days(spark, sf001, duck_views):
+    from reelgrid.streaming.pipelines import stream_daily_rating_counts
+
+    db = workspace_database(spark, "tests_daily")
+    out = stream_daily_rating_counts(spark, rating_stream(spark, f"{sf001}/ratings.parquet"), "daily", db)
+    got = {(r["movieId"], r["day"]): (r["row_count"], r["rating_count"]) for r in out.collect()}
+    # One micro-batch: nothing is late within it, and a day is emitted once it ends
+    # at or before the watermark, the newest event time minus seven days.
+    rows = duck_views(sf001).execute(
+        """
+        WITH r AS (SELECT movieId, rating, "timestamp" AS ts FROM ratings WHERE movieId IS NOT NULL AND "timestamp" IS NOT NULL),
+        w AS (SELECT max(ts) - 7 * 86400 AS mark FROM r)
+        SELECT movieId, CAST(to_timestamp((ts // 86400) * 86400) AS DATE) AS day, count(*), count(rating)
+        FROM r, w WHERE (ts // 86400 + 1) * 86400 <= mark GROUP BY 1, 2
+        """
+    ).fetchall()
+    expected = {(m, d): (n, c) for m, d, n, c in rows}
+    assert got == expected
