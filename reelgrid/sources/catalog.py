@@ -34,7 +34,7 @@ def owner_prefix(user: str) -> str:
 
 def current_owner(spark: SparkSession) -> str:
     """Owner prefix of the session user (Spark's `current_user()`)."""
-    user = spark.range(1).selectExpr("current_user() AS u").first()["u"]
+    user = spark.sql("SELECT current_user() AS u").first()["u"]
     return owner_prefix(user or "")
 
 

@@ -101,6 +101,7 @@ def test_calendar_ignores_session_time_zone(spark):
     assert (r["month"], r["year"]) == (12, 2010)
 
 
+# Made-up user names.
 @pytest.mark.parametrize(
     "user,prefix",
     [("ada.b.king@example.org", "ada_b_king"), ("root", "root"), ("ada-king@example.org", "ada_king"),
