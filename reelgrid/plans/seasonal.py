@@ -42,13 +42,6 @@ def seasonal_picks_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return seasonal_picks(ratings, curate_movies(sources.movies), tags)
 
 
-def seasonal_picks_small_job(spark: SparkSession, source_dir: str, min_count: int = 10) -> DataFrame:
-    """The flagship with a smaller minimum sample, for small sample data."""
-    sources, ratings = _season_ratings(spark, source_dir)
-    tags = curate_tags(sources.genome_scores, sources.genome_tags)
-    return seasonal_picks(ratings, curate_movies(sources.movies), tags, min_count=min_count)
-
-
 def halloween_picks_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """October favourites since 2010 strongly tied to the 'halloween' tag."""
     sources, ratings = _season_ratings(spark, source_dir)

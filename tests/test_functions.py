@@ -117,3 +117,21 @@ def test_no_python_udf_in_curation(spark, sf001):
     plan = seasonal_picks_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
     assert "GreaterThanOrEqual(timestamp,1262304000)" in plan
+
+
+def test_event_time_accepts_strings_and_timestamps(spark):
+    strings = spark.createDataFrame([("2010-12-01 00:00:00",), ("not a time",), (None,)], "timestamp string")
+    got = curate_ratings(
+        strings.selectExpr("1L AS userId", "2L AS movieId", "4.0D AS rating", "timestamp")
+    ).select(F.unix_seconds("timestamp").alias("s"), "month", "year").collect()
+    assert [tuple(r) for r in got] == [(1291161600, 12, 2010), (None, None, None), (None, None, None)]
+    stamps = spark.createDataFrame([(dt.datetime(2010, 12, 1, 0, 0, 0),)], "timestamp timestamp")
+    r = curate_ratings(stamps.selectExpr("1L AS userId", "2L AS movieId", "4.0D AS rating", "timestamp")).first()
+    assert (r["month"], r["year"]) == (12, 2010)
+
+
+def test_trimmed_titles(spark):
+    from reelgrid.functions.titles import strip_parenthetical
+
+    df = spark.createDataFrame([("Home Alone (1990)",), ("  Frost (TV) ",)], "title string")
+    assert [r[0] for r in df.select(strip_parenthetical("title", trim=True)).collect()] == ["Home Alone", "Frost"]
