@@ -51,10 +51,11 @@ def publish_checked(
     owner: str | None = None,
     database: str | None = None,
     partition_by: tuple[str, ...] = (),
+    scope: str | None = None,
 ) -> Published:
     """Publish `curated` as `<owner>_processed_<name>`, then check the stored table."""
     owner = owner if owner is not None else current_owner(spark)
-    database = database if database is not None else workspace_database(spark)
+    database = database if database is not None else workspace_database(spark, scope=scope)
     name = product_name(contract)
     publish_product(curated, name, owner, database, partition_by)
     table = read_product(spark, name, owner, database)
@@ -75,20 +76,20 @@ def curated_sources(sources: Sources) -> dict[str, DataFrame]:
 def curated_movies_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Curate the catalog, publish `<owner>_processed_movies`, check it, return it."""
     sources = read_sources(spark, source_dir)
-    return publish_checked(spark, curate_movies(sources.movies), MOVIES_CONTRACT).table
+    return publish_checked(spark, curate_movies(sources.movies), MOVIES_CONTRACT, scope=source_dir).table
 
 
 def curated_ratings_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Curate rating events, publish `<owner>_processed_ratings`, check it, return it."""
     sources = read_sources(spark, source_dir)
-    return publish_checked(spark, curate_ratings(sources.ratings), RATINGS_CONTRACT).table
+    return publish_checked(spark, curate_ratings(sources.ratings), RATINGS_CONTRACT, scope=source_dir).table
 
 
 def curated_tags_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Curate tag relevance, publish `<owner>_processed_genomes`, check it, return it."""
     sources = read_sources(spark, source_dir)
     curated = curate_tags(sources.genome_scores, sources.genome_tags)
-    return publish_checked(spark, curated, GENOMES_CONTRACT).table
+    return publish_checked(spark, curated, GENOMES_CONTRACT, scope=source_dir).table
 
 
 # DuckDB SQL of the three curations over the raw tables, used to test the jobs.

@@ -50,7 +50,7 @@ ROUNDTRIP_USER = "ann.lee-data@example.org"
 def owner_product_roundtrip_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish curated movies as 'ann_lee_data_processed_movies' and read them back."""
     movies = curate_movies(read_sources(spark, source_dir).movies)
-    return publish_owner_product(spark, movies, "movies", ROUNDTRIP_USER, workspace_database(spark))
+    return publish_owner_product(spark, movies, "movies", ROUNDTRIP_USER, workspace_database(spark, scope=source_dir))
 
 
 def publish_ratings_by_month(
@@ -71,7 +71,7 @@ def publish_ratings_by_month(
 def publish_ratings_by_month_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish `<owner>_processed_ratings` partitioned by event year and month."""
     ratings = curate_ratings(read_sources(spark, source_dir).ratings)
-    return publish_ratings_by_month(spark, ratings, current_owner(spark), workspace_database(spark))
+    return publish_ratings_by_month(spark, ratings, current_owner(spark), workspace_database(spark, scope=source_dir))
 
 
 def quarantine_table(owner: str) -> str:
@@ -85,7 +85,7 @@ def ratings_quarantine_job(spark: SparkSession, source_dir: str) -> DataFrame:
     # Both writes read one classification; a lost cached block is recomputed from
     # the scan, which gives the same row ids, so the result does not change.
     classified = classify_ratings(curate_ratings(s.ratings), s.movies).persist()
-    owner, database = current_owner(spark), workspace_database(spark)
+    owner, database = current_owner(spark), workspace_database(spark, scope=source_dir)
     columns = RATINGS_CONTRACT.schema.fieldNames()
     accepted = classified.where(F.col("status") == "accepted").select(*columns)
     rejected = classified.where(F.col("status") == "rejected").select(*columns, "reason")
@@ -105,14 +105,14 @@ def ratings_upsert_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge curated ratings into `<owner>_processed_ratings` by (userId, movieId, timestamp)."""
     ratings = curate_ratings(read_sources(spark, source_dir).ratings)
     table = product_table("ratings", current_owner(spark))
-    return merge_into(spark, ratings, table, RATINGS_CONTRACT.keys, workspace_database(spark))
+    return merge_into(spark, ratings, table, RATINGS_CONTRACT.keys, workspace_database(spark, scope=source_dir))
 
 
 def movies_upsert_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the curated catalog into `<owner>_processed_movies` by movieId."""
     movies = curate_movies(read_sources(spark, source_dir).movies)
     table = product_table("movies", current_owner(spark))
-    return merge_into(spark, movies, table, MOVIES_CONTRACT.keys, workspace_database(spark))
+    return merge_into(spark, movies, table, MOVIES_CONTRACT.keys, workspace_database(spark, scope=source_dir))
 
 
 # DuckDB SQL of the first five curated movie rows.

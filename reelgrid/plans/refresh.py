@@ -75,7 +75,7 @@ def refresh(
     if on_failure not in ("report", "raise"):
         raise ValueError("on_failure must be 'report' or 'raise'")
     owner = owner if owner is not None else current_owner(spark)
-    database = database if database is not None else workspace_database(spark)
+    database = database if database is not None else workspace_database(spark, scope=source_dir)
     curated = curated_sources(read_sources(spark, source_dir))
     names: dict[str, str] = {}
 

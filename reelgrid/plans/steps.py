@@ -36,13 +36,13 @@ FIRST_ROWS = 20
 
 def table_scan_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The rating source registered as a catalog table and scanned by name."""
-    tables = register_sources(spark, source_dir, workspace_database(spark), ["ratings"])
+    tables = register_sources(spark, source_dir, workspace_database(spark, scope=source_dir), ["ratings"])
     return spark.read.table(tables["ratings"])
 
 
 def publish_overwrite_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the curated catalog as the session owner's movies table, replacing any earlier one."""
-    owner, database = current_owner(spark), workspace_database(spark)
+    owner, database = current_owner(spark), workspace_database(spark, scope=source_dir)
     publish_product(curate_movies(read_sources(spark, source_dir).movies), "movies", owner, database)
     return read_product(spark, "movies", owner, database)
 

@@ -36,14 +36,14 @@ def _ratings_path(source_dir: str) -> str:
 
 def streaming_curated_ratings_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Append curated rating events to `<owner>_processed_ratings` as they arrive."""
-    database = workspace_database(spark, STREAM_WORKSPACE)
+    database = workspace_database(spark, STREAM_WORKSPACE, scope=source_dir)
     events = rating_stream(spark, _ratings_path(source_dir))
     return stream_curated_ratings(spark, events, product_table("ratings", current_owner(spark)), database)
 
 
 def streaming_seasonal_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keep the December summary current as ratings stream in."""
-    database = workspace_database(spark, STREAM_WORKSPACE)
+    database = workspace_database(spark, STREAM_WORKSPACE, scope=source_dir)
     movies = curate_movies(read_source(spark, source_dir, "movies"))
     events = rating_stream(spark, _ratings_path(source_dir))
     return stream_seasonal_summary(spark, events, movies, "seasonal_summary_live", database)
@@ -51,21 +51,21 @@ def streaming_seasonal_summary_job(spark: SparkSession, source_dir: str) -> Data
 
 def streaming_dq_monitor_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Running null and key checks of the rating stream."""
-    database = workspace_database(spark, STREAM_WORKSPACE)
+    database = workspace_database(spark, STREAM_WORKSPACE, scope=source_dir)
     events = rating_stream(spark, _ratings_path(source_dir))
     return stream_dq_monitor(spark, events, "ratings_monitor", database)
 
 
 def streaming_daily_rating_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-movie daily rating counts, each day closed after seven days of lateness."""
-    database = workspace_database(spark, STREAM_WORKSPACE)
+    database = workspace_database(spark, STREAM_WORKSPACE, scope=source_dir)
     events = rating_stream(spark, _ratings_path(source_dir))
     return stream_daily_rating_counts(spark, events, "daily_rating_counts", database)
 
 
 def streaming_late_arrivals_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rating events arriving more than a day behind the newest event time seen."""
-    database = workspace_database(spark, STREAM_WORKSPACE)
+    database = workspace_database(spark, STREAM_WORKSPACE, scope=source_dir)
     events = rating_stream(spark, _ratings_path(source_dir))
     return stream_late_arrivals(spark, events, "ratings_feed", database)
 
@@ -73,7 +73,7 @@ def streaming_late_arrivals_job(spark: SparkSession, source_dir: str) -> DataFra
 def incremental_seasonal_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fold rating batches into per-movie state as they arrive and return the
     December summary; batches are the micro-batches of the rating file stream."""
-    database = workspace_database(spark, STREAM_WORKSPACE)
+    database = workspace_database(spark, STREAM_WORKSPACE, scope=source_dir)
     summary = IncrementalSeasonalSummary(spark, "seasonal_state", database)
     events = rating_stream(spark, _ratings_path(source_dir))
     run_available(events.writeStream.foreachBatch(summary.apply), checkpoint_location(spark, database, "seasonal_state"))

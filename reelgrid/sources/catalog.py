@@ -68,13 +68,15 @@ def _session_key(spark: SparkSession) -> str:
     return spark.sparkContext.applicationId
 
 
-def workspace_database(spark: SparkSession, name: str = "reelgrid") -> str:
-    """A database for published tables, created once per Spark application.
+def workspace_database(spark: SparkSession, name: str = "reelgrid", scope: str | None = None) -> str:
+    """A database for published tables, created once per Spark application and scope.
 
-    Its location is a new folder under the shared folder, so tables from an
-    earlier application never collide with this one's.
+    The scope (for jobs, the source folder they read) keeps the tables and stream
+    checkpoints of different inputs apart within one application. The location
+    is a new folder under the shared folder, so tables from an earlier
+    application never collide with this one's.
     """
-    key = f"{_session_key(spark)}:{name}"
+    key = f"{_session_key(spark)}:{name}:{scope}"
     db = _WORKSPACES.get(key)
     if db is not None and spark.catalog.databaseExists(db):
         return db

@@ -100,6 +100,20 @@ def test_quarantine_laws(spark):
 
 def test_owner_roundtrip_name(spark, sf001):
     back = publishing.owner_product_roundtrip_job(spark, sf001)
-    db = workspace_database(spark)
+    db = workspace_database(spark, scope=sf001)
     assert spark.catalog.tableExists(f"{db}.ann_lee_data_processed_movies")
     assert back.columns == ["movieId", "title", "genres", "year"]
+
+
+def test_jobs_over_different_folders_stay_apart(spark, sf0001, sf001):
+    from reelgrid.plans import streams
+
+    small = publishing.ratings_upsert_job(spark, sf0001).count()
+    keys = RATINGS_CONTRACT.keys
+    expected = curate_ratings(read_sources(spark, sf001).ratings).dropna(subset=list(keys)).select(*keys).distinct().count()
+    assert small > 0
+    assert publishing.ratings_upsert_job(spark, sf001).count() == expected
+    streamed_small = streams.streaming_curated_ratings_job(spark, sf0001).count()
+    streamed = streams.streaming_curated_ratings_job(spark, sf001).count()
+    assert streamed_small == read_sources(spark, sf0001).ratings.count()
+    assert streamed == read_sources(spark, sf001).ratings.count()
