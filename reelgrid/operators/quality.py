@@ -150,31 +150,27 @@ def validate(df: DataFrame, contract: Contract) -> DataFrame:
 
     Null counts per contract column, one schema row (subject '*', violations =
     number of findings) and one key row (subject = key columns joined by ',').
+    The null counts ride along in the key check's aggregation, so the whole
+    report costs one scan of the table and one shuffle of its distinct keys.
     """
-    spark = _session(df)
-    parts: list[DataFrame] = []
-    if contract.null_columns:
-        parts.append(
-            null_counts(df, contract.null_columns).select(
-                F.lit("null_count").alias("check_name"),
-                F.col("column_name").alias("subject"),
-                F.col("null_count").alias("violations"),
-            )
-        )
-    n_schema = len(schema_findings(df.schema, contract.schema))
-    parts.append(
-        spark.range(1).select(
-            F.lit("schema").alias("check_name"), F.lit("*").alias("subject"), F.lit(n_schema).cast("bigint").alias("violations")
-        )
+    keys = list(contract.keys)
+    nulls = list(contract.null_columns)
+    groups = df.groupBy(*keys).agg(
+        F.count(keys[0]).alias("__key_count"),
+        *[F.count_if(F.col(c).isNull()).alias(f"__null_{i}") for i, c in enumerate(nulls)],
+    )
+    totals = groups.agg(
+        F.coalesce(F.sum(F.when(F.col("__key_count") > 1, F.col("__key_count"))), F.lit(0)).cast("bigint").alias("__failed"),
+        *[F.coalesce(F.sum(f"__null_{i}"), F.lit(0)).cast("bigint").alias(f"__null_{i}") for i in range(len(nulls))],
     )
-    parts.append(
-        key_check(df, contract.keys).select(
-            F.lit("primary_key").alias("check_name"),
-            F.lit(",".join(contract.keys)).alias("subject"),
-            F.col("failed_rows").alias("violations"),
-        )
+    n_schema = len(schema_findings(df.schema, contract.schema))
+    checks = [F.struct(F.lit("null_count").alias("check_name"), F.lit(c).alias("subject"), F.col(f"__null_{i}").alias("violations"))
+              for i, c in enumerate(nulls)]
+    checks.append(F.struct(F.lit("schema").alias("check_name"), F.lit("*").alias("subject"), F.lit(n_schema).cast("bigint").alias("violations")))
+    checks.append(
+        F.struct(F.lit("primary_key").alias("check_name"), F.lit(",".join(keys)).alias("subject"), F.col("__failed").alias("violations"))
     )
-    report = reduce(lambda a, b: a.unionByName(b), parts)
+    report = totals.select(F.explode(F.array(*checks)).alias("c")).select("c.*")
     return report.select(
         F.lit(contract.dataset).alias("dataset"),
         "check_name",
