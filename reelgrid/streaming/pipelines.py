@@ -122,8 +122,11 @@ def stream_dq_monitor(spark: SparkSession, events: DataFrame, prefix: str, datab
     key_counts = curated.where(F.col(keys[0]).isNotNull()).groupBy(*keys).agg(F.count(keys[0]).alias("key_count"))
 
     def merge_failing(batch: DataFrame, batch_id: int) -> None:
-        # Counts only grow, so an updated key's count replaces the stored one.
-        merge_into(batch.sparkSession, batch.where(F.col("key_count") > 1), keys_table, keys, database)
+        # Counts only grow, so an updated key's count replaces the stored one. The
+        # key columns are merged as one struct, which is never NULL and compares
+        # NULL fields as equal, as the key check does.
+        failing = batch.where(F.col("key_count") > 1).select(F.struct(*keys).alias("key"), "key_count")
+        merge_into(batch.sparkSession, failing, keys_table, ["key"], database)
 
     run_available(
         key_counts.writeStream.outputMode("update").foreachBatch(merge_failing),

@@ -86,7 +86,7 @@ def test_matches_sql_at_sf001(spark, sf001, duck_views, name):
     assert_same_rows(job(spark, sf001).collect(), duck_views(sf001).execute(sql).fetchall())
 
 
-ODD_CASES = [n for n in sorted(CASES) if not n.startswith(("streaming_", "incremental_", "refresh_", "owner_", "publish_", "table_scan"))]
+ODD_CASES = sorted(CASES)
 
 
 @pytest.mark.parametrize("name", ODD_CASES)

@@ -122,3 +122,18 @@ def test_daily_counts_emit_closed_days(spark, sf001, duck_views):
     ).fetchall()
     expected = {(m, d): (n, c) for m, d, n, c in rows}
     assert got == expected
+
+
+def test_dq_monitor_counts_null_keys_like_the_key_check(spark):
+    from reelgrid.operators.quality import key_check
+
+    folder = tempfile.mkdtemp(prefix="feed-")
+    # Made-up events: repeated keys with NULL movie or time count as one group each.
+    rows = [(1, None, 4.0, 10), (1, None, 3.0, 10), (2, 5, 4.0, None), (2, 5, 4.0, None), (None, 1, 1.0, 1), (None, 1, 1.0, 1), (3, 3, 3.0, 3)]
+    schema = "userId bigint, movieId bigint, rating double, timestamp bigint"
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(folder, "part0"))
+    _add_files(folder, ["part0"])
+    db = workspace_database(spark, "tests_null_keys")
+    got = {(r["check_name"], r["subject"]): r["violations"] for r in stream_dq_monitor(spark, rating_stream(spark, folder), "mon", db).collect()}
+    expected = key_check(curate_ratings(spark.createDataFrame(rows, schema)), ["userId", "movieId", "timestamp"]).first()["failed_rows"]
+    assert got[("primary_key", "userId,movieId,timestamp")] == expected == 4
