@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelgrid.sources.catalog import qualified, read_fresh, recover_swap, replace_table, table_exists
+from reelgrid.sources.catalog import read_fresh, recover_swap, replace_table, table_exists
 
 _PRIORITY = "__merge_priority"
 

@@ -28,6 +28,11 @@ SCHEMA_DIFF_SCHEMA = T.StructType(
 PASS, FAIL = "Pass", "Fail"
 
 
+def union_all(parts: list[DataFrame]) -> DataFrame:
+    """Union of DataFrames by column name."""
+    return reduce(lambda a, b: a.unionByName(b), parts)
+
+
 def _session(df: DataFrame) -> SparkSession:
     return df.sparkSession
 

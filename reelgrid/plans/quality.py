@@ -2,20 +2,15 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgrid.contracts import CONTRACTS, GENOMES_CONTRACT, MOVIES_CONTRACT, RATINGS_CONTRACT
-from reelgrid.operators.quality import duplicate_rows, key_check, null_counts, null_rows, schema_diff, validate
+from reelgrid.operators.quality import duplicate_rows, key_check, null_counts, null_rows, schema_diff, union_all, validate
 from reelgrid.plans.curation import CURATED_MOVIES_SQL, CURATED_RATINGS_SQL, CURATED_TAGS_SQL, curated_sources
 from reelgrid.sources.tables import read_sources
 
 
-def _union(parts: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), parts)
-
 
 def dq_null_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """NULL counts of the contract columns of curated ratings and curated tag relevance."""
@@ -24,7 +19,7 @@ def dq_null_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
         null_counts(curated[c.dataset], c.null_columns).select(F.lit(c.dataset).alias("dataset"), "*")
         for c in (RATINGS_CONTRACT, GENOMES_CONTRACT)
     ]
-    return _union(parts)
+    return union_all(parts)
 
 
 def dq_schema_diff_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -32,20 +27,20 @@ def dq_schema_diff_job(spark: SparkSession, source_dir: str) -> DataFrame:
     sources = read_sources(spark, source_dir)
     raw = {"movies": sources.movies, "ratings": sources.ratings, "genomes": sources.genome_scores}
     parts = [schema_diff(raw[c.dataset], c.schema).select(F.lit(c.dataset).alias("dataset"), "*") for c in CONTRACTS]
-    return _union(parts)
+    return union_all(parts)
 
 
 def dq_primary_key_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Primary-key check of each curated table: result, failed rows, rows with a NULL key."""
     curated = curated_sources(read_sources(spark, source_dir))
     parts = [key_check(curated[c.dataset], c.keys).select(F.lit(c.dataset).alias("dataset"), "*") for c in CONTRACTS]
-    return _union(parts)
+    return union_all(parts)
 
 
 def dq_contract_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Null, schema and key checks of the three curated tables as one report."""
     curated = curated_sources(read_sources(spark, source_dir))
-    return _union([validate(curated[c.dataset], c) for c in CONTRACTS])
+    return union_all([validate(curated[c.dataset], c) for c in CONTRACTS])
 
 
 def duplicate_key_rows_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,12 +10,10 @@ carries the report to the caller.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
 from reelgrid.contracts import CONTRACTS
-from reelgrid.operators.quality import PASS, validate
+from reelgrid.operators.quality import PASS, union_all, validate
 from reelgrid.operators.seasonal import seasonal_picks
 from reelgrid.plans.curation import curated_sources, log_report, product_name
 from reelgrid.sources.catalog import current_owner, publish_product, read_product, workspace_database
@@ -38,9 +36,6 @@ class RefreshResult:
     tables: dict[str, str]
 
 
-def _union(parts: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), parts)
-
 
 # Ratings are published partitioned by event year and month, so a seasonal
 # question reads only the partitions of its months.
@@ -80,7 +75,7 @@ def refresh(
     names: dict[str, str] = {}
 
     if on_failure == "raise":
-        report = _union([validate(curated[c.dataset], c) for c in CONTRACTS]).cache()
+        report = union_all([validate(curated[c.dataset], c) for c in CONTRACTS]).cache()
         rows = log_report(report)
         failures = sum(1 for r in rows if r["result"] != PASS)
         if failures:
@@ -91,7 +86,7 @@ def refresh(
         for c in CONTRACTS:
             names[c.dataset] = _publish(curated, c, owner, database, ratings_partition_by)
         published = {c.dataset: read_product(spark, product_name(c), owner, database) for c in CONTRACTS}
-        report = _union([validate(published[c.dataset], c) for c in CONTRACTS])
+        report = union_all([validate(published[c.dataset], c) for c in CONTRACTS])
         log_report(report)
 
     tables = {

@@ -15,7 +15,7 @@ from reelgrid.functions.binning import bucket_index, bucket_label
 from reelgrid.functions.events import event_time, with_calendar
 from reelgrid.functions.titles import release_year, strip_parenthetical, strip_qualifiers, year_text
 from reelgrid.operators.curate import curate_movies, curate_ratings, curate_tags, enrich_tags
-from reelgrid.operators.quality import null_filter
+from reelgrid.operators.quality import null_filter, union_all
 from reelgrid.operators.seasonal import (
     PICK_COLUMNS,
     SUMMARY_COLUMNS,
@@ -131,10 +131,7 @@ def row_count_job(spark: SparkSession, source_dir: str) -> DataFrame:
         df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
         for name, df in (("movies", s.movies), ("ratings", s.ratings), ("genome_scores", s.genome_scores), ("genome_tags", s.genome_tags))
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
 
 
 def first_rows_job(spark: SparkSession, source_dir: str) -> DataFrame:

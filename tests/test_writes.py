@@ -1,8 +1,5 @@
 """Publishing, refresh, merges and quarantine: the laws of each write."""
 
-import os
-import shutil
-import tempfile
 
 import pytest
 from pyspark.sql import functions as F
