@@ -37,9 +37,3 @@ def with_calendar(df: DataFrame, col: str = "timestamp", month: str = "month", y
     d = utc_date(col)
     return df.withColumns({month: F.month(d), year: F.year(d)})
 
-
-def epoch_seconds_at_year_start(year: int) -> int:
-    """Epoch seconds of YYYY-01-01 00:00:00 UTC, for filters on raw epoch columns."""
-    import datetime as _dt
-
-    return int(_dt.datetime(year, 1, 1, tzinfo=_dt.timezone.utc).timestamp())

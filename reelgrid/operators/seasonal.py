@@ -11,12 +11,12 @@ catalog rows, which add a movie's ratings once per row.
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelgrid.functions.events import epoch_seconds_at_year_start
 
 DEFAULT_MONTH = 12
 DEFAULT_SINCE_YEAR = 2010
@@ -29,14 +29,38 @@ SUMMARY_COLUMNS = ("movieId", "title", "year", "average_rating", "rating_count")
 PICK_COLUMNS = SUMMARY_COLUMNS + ("tag_names", "relevance_bucket")
 
 
-def raw_season_prefilter(raw_ratings: DataFrame, since_year: int, column: str = "timestamp") -> DataFrame:
-    """Keep raw rating rows at or after the start of `since_year` (UTC).
-
-    The predicate is on the raw epoch-seconds column, so it reaches the Parquet
-    scan as a pushed filter and skips row groups of older events. It only removes
-    rows that the season filter removes anyway.
+def raw_season_prefilter(
+    raw_ratings: DataFrame,
+    since_year: int,
+    month: int | None = None,
+    column: str = "timestamp",
+    until_year: int | None = None,
+) -> DataFrame:
+    """Keep raw rating rows that can fall in the season, by ranges of raw epoch seconds.
+
+    Without a month: events from the start of `since_year` (UTC). With a month:
+    that month of every year from `since_year` to `until_year` (default: next
+    year), plus everything after `until_year`, so the filter never drops a row
+    the season filter keeps. The ranges reach the Parquet scan as pushed
+    filters; on feeds stored roughly in time order they skip the row groups of
+    other months and years.
     """
-    return raw_ratings.where(F.col(column) >= F.lit(epoch_seconds_at_year_start(since_year)))
+    start = epoch_seconds_at(since_year, 1)
+    if month is None:
+        return raw_ratings.where(F.col(column) >= F.lit(start))
+    last = until_year if until_year is not None else _dt.datetime.now(_dt.timezone.utc).year + 1
+    ts = F.col(column)
+    cond = ts >= F.lit(epoch_seconds_at(last + 1, 1))
+    for year in range(since_year, last + 1):
+        lo = epoch_seconds_at(year, month)
+        hi = epoch_seconds_at(year + month // 12, month % 12 + 1)
+        cond = cond | ((ts >= F.lit(lo)) & (ts < F.lit(hi)))
+    return raw_ratings.where(cond)
+
+
+def epoch_seconds_at(year: int, month: int) -> int:
+    """Epoch seconds of the first instant of a calendar month in UTC."""
+    return int(_dt.datetime(year, month, 1, tzinfo=_dt.timezone.utc).timestamp())
 
 
 def in_season(df: DataFrame, month: int | None = DEFAULT_MONTH, since_year: int = DEFAULT_SINCE_YEAR) -> DataFrame:

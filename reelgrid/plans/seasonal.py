@@ -23,35 +23,35 @@ from reelgrid.plans.curation import CURATED_MOVIES_SQL, CURATED_RATINGS_SQL, CUR
 from reelgrid.sources.tables import read_sources
 
 
-def _season_ratings(spark: SparkSession, source_dir: str, since_year: int = DEFAULT_SINCE_YEAR):
+def _season_ratings(spark: SparkSession, source_dir: str, month: int | None = None, since_year: int = DEFAULT_SINCE_YEAR):
     sources = read_sources(spark, source_dir)
-    ratings = curate_ratings(raw_season_prefilter(sources.ratings, since_year))
+    ratings = curate_ratings(raw_season_prefilter(sources.ratings, since_year, month))
     return sources, ratings
 
 
 def seasonal_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """December mean rating and count per catalog movie since 2010, at least 100 ratings."""
-    sources, ratings = _season_ratings(spark, source_dir)
+    sources, ratings = _season_ratings(spark, source_dir, 12)
     return seasonal_summary(ratings, curate_movies(sources.movies))
 
 
 def seasonal_picks_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flagship: December favourites since 2010 strongly tied to the 'christmas' tag."""
-    sources, ratings = _season_ratings(spark, source_dir)
+    sources, ratings = _season_ratings(spark, source_dir, 12)
     tags = curate_tags(sources.genome_scores, sources.genome_tags)
     return seasonal_picks(ratings, curate_movies(sources.movies), tags)
 
 
 def halloween_picks_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """October favourites since 2010 strongly tied to the 'halloween' tag."""
-    sources, ratings = _season_ratings(spark, source_dir)
+    sources, ratings = _season_ratings(spark, source_dir, 10)
     tags = curate_tags(sources.genome_scores, sources.genome_tags)
     return seasonal_picks(ratings, curate_movies(sources.movies), tags, tag="halloween", month=10)
 
 
 def yearly_seasonal_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """December trend: mean and count per catalog movie and event year since 2010."""
-    sources, ratings = _season_ratings(spark, source_dir)
+    sources, ratings = _season_ratings(spark, source_dir, 12)
     return yearly_seasonal_summary(ratings, curate_movies(sources.movies))
 
 

@@ -60,7 +60,7 @@ def rename_column_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def season_filter_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Curated ratings of December from 2010 on."""
     ratings = read_sources(spark, source_dir).ratings
-    return in_season(curate_ratings(raw_season_prefilter(ratings, 2010)))
+    return in_season(curate_ratings(raw_season_prefilter(ratings, 2010, 12)))
 
 
 def drop_columns_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -94,14 +94,14 @@ def join_tag_names_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def join_ratings_movies_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every in-season rating joined to every curated catalog row of its movie."""
     s = read_sources(spark, source_dir)
-    season = in_season(curate_ratings(raw_season_prefilter(s.ratings, 2010))).drop("year", "month")
+    season = in_season(curate_ratings(raw_season_prefilter(s.ratings, 2010, 12))).drop("year", "month")
     return season.join(curate_movies(s.movies), "movieId", "inner")
 
 
 def join_summary_tags_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The seasonal summary joined to strongly tied 'christmas' tag rows (unsorted)."""
     s = read_sources(spark, source_dir)
-    season = in_season(curate_ratings(raw_season_prefilter(s.ratings, 2010)))
+    season = in_season(curate_ratings(raw_season_prefilter(s.ratings, 2010, 12)))
     summary = min_support(rating_summary(season, curate_movies(s.movies))).select(*SUMMARY_COLUMNS)
     tagged = with_tag(curate_tags(s.genome_scores, s.genome_tags)).select("movieId", "tag_names", "relevance_bucket")
     return summary.join(tagged, "movieId", "inner").select(*PICK_COLUMNS)
@@ -110,7 +110,7 @@ def join_summary_tags_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def rating_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean and count of in-season ratings per catalog (movieId, title, year), no minimum."""
     s = read_sources(spark, source_dir)
-    season = in_season(curate_ratings(raw_season_prefilter(s.ratings, 2010)))
+    season = in_season(curate_ratings(raw_season_prefilter(s.ratings, 2010, 12)))
     return rating_summary(season, curate_movies(s.movies)).select(*SUMMARY_COLUMNS)
 
 

@@ -114,9 +114,14 @@ def test_owner_prefix(user, prefix):
 def test_no_python_udf_in_curation(spark, sf001):
     from reelgrid.plans.seasonal import seasonal_picks_job
 
-    plan = seasonal_picks_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    try:
+        plan = seasonal_picks_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
-    assert "GreaterThanOrEqual(timestamp,1262304000)" in plan
+    # December 2010 as a range of raw epoch seconds reaches the Parquet scan.
+    assert "GreaterThanOrEqual(timestamp,1291161600)" in plan and "LessThan(timestamp,1293840000)" in plan
 
 
 def test_event_time_accepts_strings_and_timestamps(spark):
