@@ -63,34 +63,62 @@ def merge_into(
 QUARANTINE_REASONS = ("null_key", "null_rating", "unknown_movie", "duplicate")
 
 
+# Copies of one row value expanded by a single task; larger groups are cut into
+# chunks of this size that are spread over tasks first.
+EXPAND_CHUNK = 100_000
+
+
+def expand_counts(groups: DataFrame, count: str, chunk: int = EXPAND_CHUNK) -> DataFrame:
+    """One output row per unit of `count` for every group row (`count` copies of it),
+    with `copy` numbering the copies 0, 1, 2, ... within the group.
+
+    Groups up to `chunk` copies expand where they are. Larger groups are first
+    cut into chunks, which are spread over tasks by a round-robin repartition,
+    so a group holding a large share of the data never expands in one task.
+    """
+    small = groups.where(F.col(count) <= F.lit(chunk)).withColumn(
+        "copy", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(count) - 1))
+    )
+    big = groups.where(F.col(count) > F.lit(chunk))
+    chunks = big.withColumn(
+        "__chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.ceil(F.col(count) / F.lit(chunk)).cast("bigint") - 1))
+    )
+    width = int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunks = chunks.repartition(width)
+    spread = chunks.withColumn(
+        "copy",
+        F.explode(
+            F.sequence(
+                F.col("__chunk") * F.lit(chunk),
+                F.least(F.col(count), (F.col("__chunk") + 1) * F.lit(chunk)) - 1,
+            )
+        ),
+    ).drop("__chunk")
+    return small.unionByName(spread)
+
+
 def classify_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Give every curated rating row a status ('accepted' or 'rejected') and the
     first reason that applies: 'null_key', 'null_rating', 'unknown_movie' or
     'duplicate' (of k identical rows still usable, k-1 are duplicates).
 
-    Identical rows are told apart by a row id taken right after the scan. The
-    id of one row per group of identical rows comes from an aggregation, and
-    each row looks up its own id with an equi-join on that unique id, so no
-    group of identical rows is ever gathered in one task.
+    Identical rows cannot be told apart, so rows are aggregated into groups of
+    identical values with their count (combined map-side, one shuffle); each
+    group then yields one accepted row and k-1 duplicates, or k rows with its
+    earlier reason. The catalog lookup runs on the groups, not on every row.
     """
-    rows = ratings.withColumn("__row_id", F.monotonically_increasing_id())
+    data_cols = list(ratings.columns)
+    groups = ratings.groupBy(*data_cols).agg(F.count(F.lit(1)).alias("__k"))
     known = movies.select("movieId").distinct().withColumn("__known", F.lit(True))
-    tagged = rows.join(known, "movieId", "left").withColumn(
+    reasons = groups.join(known, "movieId", "left").withColumn(
         "__early",
         F.when(F.col("userId").isNull() | F.col("movieId").isNull() | F.col("timestamp").isNull(), F.lit("null_key"))
         .when(F.col("rating").isNull(), F.lit("null_rating"))
         .when(F.col("__known").isNull(), F.lit("unknown_movie")),
     )
-    data_cols = list(ratings.columns)
-    firsts = (
-        tagged.where(F.col("__early").isNull())
-        .groupBy(*data_cols)
-        .agg(F.min("__row_id").alias("__row_id"))
-        .select("__row_id", F.lit(True).alias("__first"))
-    )
-    classified = tagged.join(firsts, "__row_id", "left")
-    reason = F.coalesce(F.col("__early"), F.when(F.col("__first").isNull(), F.lit("duplicate")))
-    return classified.select(
+    rows = expand_counts(reasons, "__k")
+    reason = F.coalesce(F.col("__early"), F.when(F.col("copy") > 0, F.lit("duplicate")))
+    return rows.select(
         *data_cols,
         F.when(reason.isNull(), F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),
         reason.alias("reason"),

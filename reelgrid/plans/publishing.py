@@ -82,8 +82,7 @@ def ratings_quarantine_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish usable ratings as `<owner>_processed_ratings` and the rest, with a reason,
     as `<owner>_quarantine_ratings`; return every row with its status and reason."""
     s = read_sources(spark, source_dir)
-    # Both writes read one classification; a lost cached block is recomputed from
-    # the scan, which gives the same row ids, so the result does not change.
+    # Both writes read one classification; a lost cached block is recomputed.
     classified = classify_ratings(curate_ratings(s.ratings), s.movies).persist()
     owner, database = current_owner(spark), workspace_database(spark, scope=source_dir)
     columns = RATINGS_CONTRACT.schema.fieldNames()

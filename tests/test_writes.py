@@ -114,3 +114,14 @@ def test_jobs_over_different_folders_stay_apart(spark, sf0001, sf001):
     streamed = streams.streaming_curated_ratings_job(spark, sf001).count()
     assert streamed_small == read_sources(spark, sf0001).ratings.count()
     assert streamed == read_sources(spark, sf001).ratings.count()
+
+
+def test_expand_counts_spreads_large_groups(spark):
+    from reelgrid.operators.merge import expand_counts
+
+    groups = spark.createDataFrame([("a", 1), ("b", 7), ("c", 23)], "v string, n bigint")
+    rows = expand_counts(groups, "n", chunk=5).collect()
+    got = {}
+    for r in rows:
+        got.setdefault(r["v"], []).append(r["copy"])
+    assert {k: sorted(v) for k, v in got.items()} == {"a": [0], "b": list(range(7)), "c": list(range(23))}
