@@ -38,7 +38,9 @@ def main(argv: list[str] | None = None) -> int:
 
     jobs = available_jobs()
     if args.command == "list":
-        print("\n".join(sorted(jobs)))
+        for name in sorted(jobs):
+            summary = " ".join((jobs[name].__doc__ or "").strip().split("\n\n")[0].split())
+            print(f"{name:32s} {summary}")
         return 0
     if args.job not in jobs:
         parser.error(f"unknown job {args.job!r}; see `python -m reelgrid list`")
