@@ -140,3 +140,24 @@ def test_trimmed_titles(spark):
 
     df = spark.createDataFrame([("Home Alone (1990)",), ("  Frost (TV) ",)], "title string")
     assert [r[0] for r in df.select(strip_parenthetical("title", trim=True)).collect()] == ["Home Alone", "Frost"]
+
+
+def _python_curation(title):
+    """The title rules written with Python's re, whose semantics match Java's for these patterns."""
+    import re
+
+    if title is None:
+        return None, None
+    stripped = re.sub(r"\([a-zA-Z]+\)", "", title)
+    m = re.search(r"\(([0-9]{4})\)$", stripped)
+    year = int(m.group(1)) if m else None
+    return re.sub(r"\(.*\)", "", stripped), year
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.text(alphabet="()19a bTV-.\n", max_size=24), min_size=1, max_size=25))
+def test_title_rules_match_python_regex(spark, titles):
+    df = spark.createDataFrame([(i, t, None) for i, t in enumerate(titles)], "movieId bigint, title string, genres string")
+    got = {r["movieId"]: (r["title"], r["year"]) for r in curate_movies(df).collect()}
+    for i, t in enumerate(titles):
+        assert got[i] == _python_curation(t), repr(t)
