@@ -35,14 +35,14 @@ def curate_movies(movies: DataFrame, trim: bool = False) -> DataFrame:
     ).select(*MOVIES_CONTRACT.schema.fieldNames())
 
 
-def curate_ratings(ratings: DataFrame) -> DataFrame:
+def curate_ratings(ratings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Turn the event time into a TIMESTAMP and add its UTC month and year.
 
-    Columns: userId, movieId, timestamp, rating, month, year.
+    Columns: userId, movieId, timestamp, rating, month, year, then any `keep` columns.
     """
     ts_type = ratings.schema["timestamp"].dataType
     out = ratings.withColumn("timestamp", event_time("timestamp", ts_type))
-    return with_calendar(out, "timestamp").select(*RATINGS_CONTRACT.schema.fieldNames())
+    return with_calendar(out, "timestamp").select(*RATINGS_CONTRACT.schema.fieldNames(), *keep)
 
 
 def enrich_tags(scores: DataFrame, tags: DataFrame, on: str = "tagId") -> DataFrame:

@@ -66,7 +66,7 @@ def streaming_daily_rating_counts_job(spark: SparkSession, source_dir: str) -> D
 def streaming_late_arrivals_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rating events arriving more than a day behind the newest event time seen."""
     database = workspace_database(spark, STREAM_WORKSPACE, scope=source_dir)
-    events = rating_stream(spark, _ratings_path(source_dir))
+    events = rating_stream(spark, _ratings_path(source_dir), with_arrival=True)
     return stream_late_arrivals(spark, events, "ratings_feed", database)
 
 

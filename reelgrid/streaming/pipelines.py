@@ -35,7 +35,7 @@ from reelgrid.operators.seasonal import (
     movie_rating_totals,
 )
 from reelgrid.sources.catalog import publish, qualified, read_fresh, table_exists
-from reelgrid.streaming.source import checkpoint_location, run_available
+from reelgrid.streaming.source import ARRIVAL_COLUMNS, checkpoint_location, run_available
 
 
 def stream_curated_ratings(spark: SparkSession, events: DataFrame, table: str, database: str) -> DataFrame:
@@ -174,32 +174,48 @@ def stream_daily_rating_counts(
     return read_fresh(spark, table, database)
 
 
+# Rows per segment of a file when computing running maxima in arrival order.
+ARRIVAL_CHUNK = 1_000_000
+
+
 def flag_late_arrivals(
-    batch: DataFrame, newest_before: Column, threshold_seconds: int, arrival: str = "__arrival"
+    batch: DataFrame,
+    newest_before: Column,
+    threshold_seconds: int,
+    segment: list[Column] | None = None,
+    position: Column | None = None,
 ) -> DataFrame:
     """Rows whose event time is more than `threshold_seconds` behind the newest event
     time seen before them: in earlier batches (`newest_before`) or earlier in
     this batch's arrival order.
 
-    The running maximum is computed without gathering the batch in one task:
-    a window per input partition gives the maximum before each row within its
-    partition, and a window over the per-partition maxima (one row per
-    partition) gives the maximum of all earlier partitions.
+    Arrival order is given by `segment` columns (ordered, contiguous runs of
+    rows) and a `position` within a segment; by default a segment is an input
+    partition and the position a row's place in it. The running maximum is
+    computed without gathering the batch in one task: a window per segment
+    gives the maximum before each row within its segment, and a window over
+    the per-segment maxima (one row per segment) gives the maximum of all
+    earlier segments.
     """
+    data_cols = [c for c in batch.columns if not c.startswith("__")]
+    if segment is None:
+        segment = [F.spark_partition_id()]
+        position = F.monotonically_increasing_id()
+    seg_cols = [f"__seg{i}" for i in range(len(segment))]
     rows = batch.select(
-        "*", F.spark_partition_id().alias("__part"), F.monotonically_increasing_id().alias(arrival)
+        *data_cols, *[c.alias(n) for c, n in zip(segment, seg_cols)], position.alias("__pos")
     ).withColumn("__epoch", F.unix_seconds("timestamp"))
-    within = Window.partitionBy("__part").orderBy(arrival).rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy(*seg_cols).orderBy("__pos").rowsBetween(Window.unboundedPreceding, -1)
     local = rows.withColumn("__local_max", F.max("__epoch").over(within))
-    parts = rows.groupBy("__part").agg(F.max("__epoch").alias("__part_max"))
-    earlier = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = parts.select("__part", F.max("__part_max").over(earlier).alias("__before_part"))
-    seen = local.join(F.broadcast(prefix), "__part", "left").withColumn(
+    parts = rows.groupBy(*seg_cols).agg(F.max("__epoch").alias("__part_max"))
+    earlier = Window.orderBy(*seg_cols).rowsBetween(Window.unboundedPreceding, -1)
+    prefix = parts.select(*seg_cols, F.max("__part_max").over(earlier).alias("__before_part"))
+    seen = local.join(prefix, seg_cols, "left").withColumn(
         "__newest", F.greatest(F.col("__local_max"), F.col("__before_part"), newest_before)
     )
     late = seen.where(F.col("__epoch") < F.col("__newest") - F.lit(threshold_seconds))
     return late.select(
-        *[c for c in batch.columns],
+        *data_cols,
         F.timestamp_seconds("__newest").alias("newest_seen"),
         (F.col("__newest") - F.col("__epoch")).alias("lag_seconds"),
     )
@@ -209,13 +225,16 @@ def stream_late_arrivals(
     spark: SparkSession, events: DataFrame, prefix: str, database: str, threshold_seconds: int = 86400
 ) -> DataFrame:
     """Flag rating events arriving more than `threshold_seconds` behind the newest
-    event time already seen in the stream; returns all flagged rows.
+    event time already seen in the stream; returns all flagged rows. Streams
+    read with `with_arrival` are ordered by file time, file and row index;
+    others by input partition.
 
     Per micro-batch the newest event time is stored with the batch id, and the
     flagged rows are written to that batch's partition, so replaying a batch
     after a stop overwrites its own output instead of adding to it.
     """
-    curated = curate_ratings(events).where(F.col("timestamp").isNotNull())
+    arrival = [c for c in ARRIVAL_COLUMNS if c in events.columns]
+    curated = curate_ratings(events, keep=arrival).where(F.col("timestamp").isNotNull())
     late_table = f"{prefix}_late_arrivals"
     newest_table = f"{prefix}_newest_event"
 
@@ -229,7 +248,12 @@ def stream_late_arrivals(
                 .first()[0]
             )
         before = F.lit(before_value).cast("bigint")
-        flagged = flag_late_arrivals(batch, before, threshold_seconds)
+        if arrival:
+            file_time, file, row = (F.col(c) for c in ARRIVAL_COLUMNS)
+            segment = [file_time, file, F.floor(row / F.lit(ARRIVAL_CHUNK))]
+            flagged = flag_late_arrivals(batch, before, threshold_seconds, segment, row)
+        else:
+            flagged = flag_late_arrivals(batch, before, threshold_seconds)
         write_batch_partition(flagged, late_table, database, batch_id)
         newest = batch.agg(F.greatest(F.max(F.unix_seconds("timestamp")), before).alias("newest_epoch"))
         write_batch_partition(newest, newest_table, database, batch_id)

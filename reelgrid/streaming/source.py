@@ -5,18 +5,28 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reelgrid.contracts import RAW_RATINGS
 from reelgrid.sources.catalog import shared_dir
 
 
-def rating_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+# Columns that place a streamed row in arrival order: file time, file, row in file.
+ARRIVAL_COLUMNS = ("__file_time", "__file", "__row")
+
+
+def rating_stream(
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, with_arrival: bool = False
+) -> DataFrame:
     """Rating events as a stream with the declared raw schema, files in arrival order.
 
     `path` is a folder that receives Parquet files, or one Parquet file (read
     through a one-file pattern of its folder, since a file stream watches
     folders). `max_files_per_trigger` bounds the size of each micro-batch.
+    With `with_arrival`, each row also carries `ARRIVAL_COLUMNS` from the file
+    source's metadata: the file's modification time, its path and the row's
+    index in the file.
     """
     reader = spark.readStream.schema(RAW_RATINGS).option("latestFirst", "false")
     if max_files_per_trigger:
@@ -25,7 +35,15 @@ def rating_stream(spark: SparkSession, path: str, max_files_per_trigger: int | N
         folder, name = os.path.split(path)
         reader = reader.option("basePath", folder)
         path = os.path.join(folder, f"{name[:-1]}[{name[-1]}]")
-    return reader.parquet(path)
+    events = reader.parquet(path)
+    if with_arrival:
+        events = events.select(
+            "*",
+            F.col("_metadata.file_modification_time").alias(ARRIVAL_COLUMNS[0]),
+            F.col("_metadata.file_path").alias(ARRIVAL_COLUMNS[1]),
+            F.col("_metadata.row_index").alias(ARRIVAL_COLUMNS[2]),
+        )
+    return events
 
 
 def checkpoint_location(spark: SparkSession, database: str, name: str) -> str:

@@ -137,3 +137,29 @@ def test_dq_monitor_counts_null_keys_like_the_key_check(spark):
     got = {(r["check_name"], r["subject"]): r["violations"] for r in stream_dq_monitor(spark, rating_stream(spark, folder), "mon", db).collect()}
     expected = key_check(curate_ratings(spark.createDataFrame(rows, schema)), ["userId", "movieId", "timestamp"]).first()["failed_rows"]
     assert got[("primary_key", "userId,movieId,timestamp")] == expected == 4
+
+
+def test_late_arrivals_follow_file_arrival_order(spark):
+    from reelgrid.streaming.pipelines import stream_late_arrivals
+
+    folder = tempfile.mkdtemp(prefix="feed-")
+    schema = "userId bigint, movieId bigint, rating double, timestamp bigint"
+    # Made-up files: the first to arrive is the smallest, so size order differs from arrival order.
+    files = [
+        [(1, 1, 4.0, 100_000), (1, 2, 4.0, 500_000)],
+        [(2, i, 3.0, 200_000 + i) for i in range(40)] + [(2, 99, 3.0, 900_000), (2, 98, 3.0, 10)],
+        [(3, 7, 5.0, 300_000), (3, 8, 5.0, 899_000)],
+    ]
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(folder, f"part{i}"))
+        _add_files(folder, [f"part{i}"])
+        os.utime(os.path.join(folder, f"part{i}.parquet"), (1_000_000 + i * 100, 1_000_000 + i * 100))
+    db = workspace_database(spark, "tests_arrival")
+    got = {(r["userId"], r["movieId"]): r["lag_seconds"] for r in stream_late_arrivals(spark, rating_stream(spark, folder, with_arrival=True), "feed", db, threshold_seconds=1000).collect()}
+    newest, expected = None, {}
+    for rows in files:
+        for u, m, _, ts in rows:
+            if newest is not None and ts < newest - 1000:
+                expected[(u, m)] = newest - ts
+            newest = ts if newest is None else max(newest, ts)
+    assert got == expected
