@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelgrid.operators.profiles import with_totals
+
 # Relative standard deviation of the distinct-count sketches. Per-movie sketches
 # use 0.02 (4,096 registers, about 3 KB per movie and task): 5% is 2.5 standard
 # deviations, and the partial sketches stay small when there are many movies.
@@ -64,15 +66,9 @@ def approx_most_rated(ratings: DataFrame, min_share: float = 0.01) -> DataFrame:
     shuffle and the ratings are scanned once. Counts are exact, well within
     the error a heavy-hitter sketch would allow.
     """
-    counts = (
-        ratings.where(F.col("movieId").isNotNull())
-        .groupBy("movieId")
-        .agg(F.count(F.lit(1)).alias("approx_count"))
-        .withColumn("__one", F.lit(1))
-    )
-    total = counts.groupBy("__one").agg(F.sum("approx_count").alias("__total"))
+    counts = ratings.where(F.col("movieId").isNotNull()).groupBy("movieId").agg(F.count(F.lit(1)).alias("approx_count"))
     return (
-        counts.join(F.broadcast(total), "__one")
+        with_totals(counts, {"__total": F.sum("approx_count")})
         .where(F.col("approx_count") >= F.col("__total") * F.lit(min_share))
         .select("movieId", "approx_count")
     )

@@ -23,6 +23,17 @@ def top_k(df: DataFrame, partition_by: list[str], order_by: list[Column], k: int
     return df.withColumn(rank, F.row_number().over(w)).where(F.col(rank) <= F.lit(k))
 
 
+def with_totals(df: DataFrame, totals: dict[str, Column]) -> DataFrame:
+    """Attach grand totals over `df` (aggregate expressions by name) to every row of it.
+
+    The totals are one row joined on a constant key inside the same plan, so
+    Spark reuses `df`'s shuffle for both sides and its input is scanned once.
+    """
+    keyed = df.withColumn("__one", F.lit(1))
+    grand = keyed.groupBy("__one").agg(*[expr.alias(name) for name, expr in totals.items()])
+    return keyed.join(F.broadcast(grand), "__one").drop("__one")
+
+
 def user_activity(ratings: DataFrame) -> DataFrame:
     """Per non-NULL userId of curated ratings: rows, ratings, mean, distinct movies,
     first and last rating time and December rows."""
@@ -127,17 +138,20 @@ def top_movies_by_genre(ratings: DataFrame, movies: DataFrame, k: int = 10, min_
 def most_rated_movies(ratings: DataFrame, k: int = 20) -> DataFrame:
     """The k most-rated movies with their share of all non-NULL ratings.
 
-    The global top-k is a per-task top-k merged on one task (k rows per task);
-    the total is a scalar subquery over the same scan.
+    Ratings are counted per movieId (NULL being one group, so the grand total
+    covers every rating); the global top-k is a per-task top-k merged on one
+    task (k rows per task).
     """
-    total = ratings.agg(F.count("rating")).scalar()
-    counts = ratings.where(F.col("movieId").isNotNull()).groupBy("movieId").agg(F.count("rating").alias("rating_count"))
+    counts = with_totals(
+        ratings.groupBy("movieId").agg(F.count("rating").alias("rating_count")),
+        {"__total": F.sum("rating_count")},
+    ).where(F.col("movieId").isNotNull())
     top = counts.orderBy(F.col("rating_count").desc(), F.col("movieId").asc()).limit(k)
     ranked = top.withColumn(
         "rank", F.row_number().over(Window.orderBy(F.col("rating_count").desc(), F.col("movieId").asc()))
     )
     return ranked.select(
-        F.col("rank").cast("int"), "movieId", "rating_count", F.try_divide(F.col("rating_count"), total).alias("share")
+        F.col("rank").cast("int"), "movieId", "rating_count", F.try_divide(F.col("rating_count"), F.col("__total")).alias("share")
     )
 
 
@@ -155,10 +169,10 @@ def seasonal_lift(ratings: DataFrame, month: int = 12, min_count: int = 100) ->
         .groupBy("movieId")
         .agg(F.count(F.lit(1)).alias("rating_count"), F.count_if(F.col("month") == F.lit(month)).alias("month_count"))
     )
-    overall = per_movie.agg(F.sum("month_count") / F.sum("rating_count")).scalar()
+    with_overall = with_totals(per_movie, {"__overall": F.sum("month_count") / F.sum("rating_count")})
     share = F.col("month_count") / F.col("rating_count")
     return (
-        per_movie.where(F.col("rating_count") >= F.lit(min_count))
-        .select("movieId", "rating_count", "month_count", share.alias("month_share"), F.try_divide(share, overall).alias("lift"))
+        with_overall.where(F.col("rating_count") >= F.lit(min_count))
+        .select("movieId", "rating_count", "month_count", share.alias("month_share"), F.try_divide(share, F.col("__overall")).alias("lift"))
         .orderBy(F.col("lift").desc(), F.col("movieId"))
     )
