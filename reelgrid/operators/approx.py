@@ -61,10 +61,9 @@ def approx_most_rated(ratings: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Movies holding at least `min_share` of all rows with a movieId, with their counts.
 
     Counts per movie are combined map-side, so the single shuffle carries one
-    row per movie and task. The total is summed from those same counts and
-    attached through a one-row join inside the same plan, so Spark reuses the
-    shuffle and the ratings are scanned once. Counts are exact, well within
-    the error a heavy-hitter sketch would allow.
+    row per movie and task. The total is summed from those same counts (see
+    `with_totals`), so the ratings are scanned once. Counts are exact, well
+    within the error a heavy-hitter sketch would allow.
     """
     counts = ratings.where(F.col("movieId").isNotNull()).groupBy("movieId").agg(F.count(F.lit(1)).alias("approx_count"))
     return (

@@ -26,12 +26,18 @@ def top_k(df: DataFrame, partition_by: list[str], order_by: list[Column], k: int
 def with_totals(df: DataFrame, totals: dict[str, Column]) -> DataFrame:
     """Attach grand totals over `df` (aggregate expressions by name) to every row of it.
 
-    The totals are one row joined on a constant key inside the same plan, so
-    Spark reuses `df`'s shuffle for both sides and its input is scanned once.
+    `df` (an aggregate, e.g. one row per movie) is checkpointed once to the
+    shared folder, so its input is scanned once; the totals are read back from
+    the checkpoint as scalars and attached as literals. No join is needed and
+    nothing but the totals reaches the driver.
     """
-    keyed = df.withColumn("__one", F.lit(1))
-    grand = keyed.groupBy("__one").agg(*[expr.alias(name) for name, expr in totals.items()])
-    return keyed.join(F.broadcast(grand), "__one").drop("__one")
+    from reelgrid.sources.catalog import shared_dir
+
+    shared_dir(df.sparkSession)
+    fixed = df.checkpoint()
+    grand = fixed.agg(*[expr.alias(name) for name, expr in totals.items()])
+    row = grand.first()
+    return fixed.withColumns({name: F.lit(row[name]).cast(grand.schema[name].dataType) for name in totals})
 
 
 def user_activity(ratings: DataFrame) -> DataFrame:
