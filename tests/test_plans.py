@@ -19,6 +19,8 @@ LAZY_JOBS = [
     quality.dq_contract_report_job, quality.dq_primary_key_job, quality.duplicate_key_rows_job,
     analytics.user_activity_job, analytics.genre_rating_summary_job, analytics.top_movies_by_genre_job, analytics.tag_top_movies_job,
     analytics.orphan_ratings_job, analytics.genome_coverage_job, analytics.december_share_by_bucket_job, analytics.seasonal_lift_job,
+    analytics.approx_most_rated_job, analytics.most_rated_movies_job, analytics.release_year_summary_job,
+    analytics.movie_tag_profile_job, analytics.conflicting_ratings_job, analytics.duplicate_titles_job,
     steps.join_ratings_movies_job, steps.join_summary_tags_job,
 ]
 
