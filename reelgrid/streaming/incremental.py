@@ -1,7 +1,8 @@
 """Incremental seasonal summary: fold rating batches into stored per-movie state.
 
 State is a table of per-movie (rating_sum, rating_count) snapshots, one
-partition per applied batch id, and a log table with one row per applied
+partition per applied batch id (superseded snapshots written in the same run
+are dropped, keeping the two newest), and a log table with one row per applied
 batch, written after the batch's snapshot. Applying batch N reads the snapshot
 of the newest logged batch below N, adds the batch's in-season totals and
 overwrites partition N, so replaying a batch after a stop gives the same
@@ -44,6 +45,7 @@ class IncrementalSeasonalSummary:
         self.database = database
         self.month = month
         self.since_year = since_year
+        self._written: list[int] = []
         shared_dir(spark)  # checkpoints of state snapshots go to the shared folder
 
     @property
@@ -96,6 +98,19 @@ class IncrementalSeasonalSummary:
         write_batch_partition(totals, self.state_table, self.database, batch_id)
         applied = totals.sparkSession.range(1).select(F.current_timestamp().alias("applied_at"))
         write_batch_partition(applied, self.log_table, self.database, batch_id)
+        self._written.append(batch_id)
+        self._drop_superseded(totals.sparkSession)
+
+    def _drop_superseded(self, spark: SparkSession, keep: int = 2) -> None:
+        """Drop state snapshots this object wrote that are older than the `keep` newest.
+
+        Only snapshots written by this object in this run are removed; the batch
+        log keeps every applied batch id.
+        """
+        newest = sorted(self._written)
+        for old in newest[:-keep]:
+            spark.sql(f"ALTER TABLE {self._name} DROP IF EXISTS PARTITION (batch_id = {int(old)})")
+            self._written.remove(old)
 
     def totals(self) -> DataFrame | None:
         """Per-movie totals after the newest applied batch."""

@@ -1,5 +1,6 @@
 """Streaming jobs fed by several files in micro-batches, stopped and restarted."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -163,3 +164,20 @@ def test_late_arrivals_follow_file_arrival_order(spark):
                 expected[(u, m)] = newest - ts
             newest = ts if newest is None else max(newest, ts)
     assert got == expected
+
+
+def test_incremental_keeps_two_newest_snapshots(spark, sf001):
+    db = workspace_database(spark, "tests_retention")
+    raw = read_sources(spark, sf001).ratings
+    movies = curate_movies(read_sources(spark, sf001).movies)
+    inc = IncrementalSeasonalSummary(spark, "kept_state", db)
+    years = [(1990, 2005), (2005, 2012), (2012, 2016), (2016, 2030)]
+    for i, (lo, hi) in enumerate(years):
+        # Consecutive slices of event time stand in for batches here.
+        lo_s, hi_s = (int(dt.datetime(y, 1, 1, tzinfo=dt.timezone.utc).timestamp()) for y in (lo, hi))
+        inc.apply(raw.where((F.col("timestamp") >= lo_s) & (F.col("timestamp") < hi_s)), i)
+    parts = [r[0] for r in spark.sql(f"SHOW PARTITIONS {db}.kept_state").collect()]
+    assert parts == ["batch_id=2", "batch_id=3"]
+    assert inc.applied_batches() == [0, 1, 2, 3]
+    dated = raw.where(F.col("timestamp").isNotNull())
+    assert inc.summary(movies).collect() == seasonal_summary(curate_ratings(dated), movies).collect()
