@@ -161,24 +161,24 @@ def most_rated_movies(ratings: DataFrame, k: int = 20) -> DataFrame:
     )
 
 
-def seasonal_lift(ratings: DataFrame, month: int = 12, min_count: int = 100) -> DataFrame:
-    """How strongly each movie's ratings gather in one calendar month.
+def seasonal_lift(ratings: DataFrame, month: int = 12, min_count: int = 100, by: str = "movieId") -> DataFrame:
+    """How strongly the ratings of each movie (or user, with `by="userId"`) gather in one month.
 
-    Per movie with at least `min_count` dated ratings: month_share is the share
+    Per key with at least `min_count` dated ratings: month_share is the share
     of its dated ratings given in `month`, and lift divides it by the same share
-    over all movies, so a lift well above 1 marks a seasonal title whatever its
-    tags say. Best lift first.
+    over all keys, so a lift well above 1 marks a seasonal title (or a seasonal
+    rater) whatever the tags say. Best lift first.
     """
     dated = ratings.where(F.col("timestamp").isNotNull() & F.col("rating").isNotNull())
-    per_movie = (
-        dated.where(F.col("movieId").isNotNull())
-        .groupBy("movieId")
+    per_key = (
+        dated.where(F.col(by).isNotNull())
+        .groupBy(by)
         .agg(F.count(F.lit(1)).alias("rating_count"), F.count_if(F.col("month") == F.lit(month)).alias("month_count"))
     )
-    with_overall = with_totals(per_movie, {"__overall": F.sum("month_count") / F.sum("rating_count")})
+    with_overall = with_totals(per_key, {"__overall": F.sum("month_count") / F.sum("rating_count")})
     share = F.col("month_count") / F.col("rating_count")
     return (
         with_overall.where(F.col("rating_count") >= F.lit(min_count))
-        .select("movieId", "rating_count", "month_count", share.alias("month_share"), F.try_divide(share, F.col("__overall")).alias("lift"))
-        .orderBy(F.col("lift").desc(), F.col("movieId"))
+        .select(by, "rating_count", "month_count", share.alias("month_share"), F.try_divide(share, F.col("__overall")).alias("lift"))
+        .orderBy(F.col("lift").desc(), F.col(by))
     )

@@ -312,6 +312,11 @@ def seasonal_lift_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return profiles.seasonal_lift(curate_ratings(read_sources(spark, source_dir).ratings))
 
 
+def user_seasonal_affinity_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raters whose ratings gather in December, by lift over the overall December share (20 or more dated ratings)."""
+    return profiles.seasonal_lift(curate_ratings(read_sources(spark, source_dir).ratings), min_count=20, by="userId")
+
+
 # DuckDB SQL of the December lift per movie with at least 100 dated ratings.
 SEASONAL_LIFT_SQL = f"""
 WITH cr AS (SELECT * FROM ({CURATED_RATINGS_SQL}) WHERE "timestamp" IS NOT NULL AND rating IS NOT NULL),
@@ -322,3 +327,14 @@ SELECT movieId, rating_count, CAST(month_count AS BIGINT) AS month_count, month_
        (month_count / rating_count) / (SELECT share FROM o) AS lift
 FROM m WHERE rating_count >= 100
 """
+
+# DuckDB SQL of the December lift per user with at least 20 dated ratings.
+USER_SEASONAL_AFFINITY_SQL = f"""
+WITH cr AS (SELECT * FROM ({CURATED_RATINGS_SQL}) WHERE "timestamp" IS NOT NULL AND rating IS NOT NULL),
+u AS (SELECT userId, count(*) AS rating_count, count(*) FILTER (WHERE month = 12) AS month_count
+      FROM cr WHERE userId IS NOT NULL GROUP BY userId),
+o AS (SELECT sum(month_count) / sum(rating_count) AS share FROM u)
+SELECT userId, rating_count, CAST(month_count AS BIGINT) AS month_count, month_count / rating_count AS month_share,
+       (month_count / rating_count) / (SELECT share FROM o) AS lift
+FROM u WHERE rating_count >= 20
+"""

@@ -42,6 +42,7 @@ CASES = {
     "movie_version_conflicts": (analytics.movie_version_conflicts_job, analytics.MOVIE_VERSION_CONFLICTS_SQL),
     "genome_coverage": (analytics.genome_coverage_job, analytics.GENOME_COVERAGE_SQL),
     "seasonal_lift": (analytics.seasonal_lift_job, analytics.SEASONAL_LIFT_SQL),
+    "user_seasonal_affinity": (analytics.user_seasonal_affinity_job, analytics.USER_SEASONAL_AFFINITY_SQL),
     "refresh_and_recommend": (refresh.refresh_and_recommend_job, seasonal.SEASONAL_PICKS_SQL),
     "refresh_fail_fast": (refresh.refresh_fail_fast_job, quality.DQ_CONTRACT_REPORT_SQL),
     "movies_preview": (publishing.movies_preview_job, publishing.MOVIES_PREVIEW_SQL),
