@@ -17,7 +17,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
 DEFAULT_MONTH = 12
 DEFAULT_SINCE_YEAR = 2010
 DEFAULT_MIN_COUNT = 100
