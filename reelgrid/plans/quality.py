@@ -11,7 +11,6 @@ from reelgrid.plans.curation import CURATED_MOVIES_SQL, CURATED_RATINGS_SQL, CUR
 from reelgrid.sources.tables import read_sources
 
 
-
 def dq_null_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """NULL counts of the contract columns of curated ratings and curated tag relevance."""
     curated = curated_sources(read_sources(spark, source_dir))

@@ -36,7 +36,6 @@ class RefreshResult:
     tables: dict[str, str]
 
 
-
 # Ratings are published partitioned by event year and month, so a seasonal
 # question reads only the partitions of its months.
 RATINGS_PARTITIONS = ("year", "month")
