@@ -57,8 +57,12 @@ def publish_checked(
     owner = owner if owner is not None else current_owner(spark)
     database = database if database is not None else workspace_database(spark, scope=scope)
     name = product_name(contract)
+    if partition_by:
+        # Rebalance by the partition columns: hot partitions are split over several
+        # tasks and small ones merged, so each gets a few well-sized files.
+        curated = curated.hint("rebalance", *partition_by)
     publish_product(curated, name, owner, database, partition_by)
-    table = read_product(spark, name, owner, database)
+    table = read_product(spark, name, owner, database).select(*contract.schema.fieldNames())
     report = validate(table, contract)
     log_report(report)
     return Published(table=table, report=report, name=name)
@@ -79,10 +83,17 @@ def curated_movies_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return publish_checked(spark, curate_movies(sources.movies), MOVIES_CONTRACT, scope=source_dir).table
 
 
+# The published ratings table is partitioned by event year and month, so seasonal
+# questions read only the partitions of their months.
+RATINGS_PARTITIONS = ("year", "month")
+
+
 def curated_ratings_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Curate rating events, publish `<owner>_processed_ratings`, check it, return it."""
+    """Curate rating events, publish `<owner>_processed_ratings` partitioned by event
+    year and month, check it, return it."""
     sources = read_sources(spark, source_dir)
-    return publish_checked(spark, curate_ratings(sources.ratings), RATINGS_CONTRACT, scope=source_dir).table
+    curated = curate_ratings(sources.ratings)
+    return publish_checked(spark, curated, RATINGS_CONTRACT, partition_by=RATINGS_PARTITIONS, scope=source_dir).table
 
 
 def curated_tags_job(spark: SparkSession, source_dir: str) -> DataFrame:

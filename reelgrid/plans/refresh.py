@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelgrid.contracts import CONTRACTS
 from reelgrid.operators.quality import PASS, union_all, validate
 from reelgrid.operators.seasonal import seasonal_picks
-from reelgrid.plans.curation import curated_sources, log_report, product_name
+from reelgrid.plans.curation import RATINGS_PARTITIONS, curated_sources, log_report, product_name
 from reelgrid.sources.catalog import current_owner, publish_product, read_product, workspace_database
 from reelgrid.sources.tables import read_sources
 
@@ -36,9 +36,6 @@ class RefreshResult:
     tables: dict[str, str]
 
 
-# Ratings are published partitioned by event year and month, so a seasonal
-# question reads only the partitions of its months.
-RATINGS_PARTITIONS = ("year", "month")
 
 
 def _publish(curated: dict[str, DataFrame], contract, owner: str, database: str, ratings_partition_by) -> str:
