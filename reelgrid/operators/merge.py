@@ -41,6 +41,7 @@ def merge_into(
     table: str,
     keys: Sequence[str],
     database: str | None = None,
+    partition_by: Sequence[str] = (),
 ) -> DataFrame:
     """Upsert `updates` into `table` by `keys`: new keys are inserted, existing keys
     take the batch's values. Rows with a NULL key are not merged.
@@ -55,8 +56,10 @@ def merge_into(
         current = non_null_keys(read_fresh(spark, table, database).select(*columns), keys)
         batch = current.withColumn(_PRIORITY, F.lit(0)).unionByName(batch)
     merged = one_row_per_key(batch, keys, _PRIORITY).select(*columns)
-    replace_table(merged, table, database)
-    return read_fresh(spark, table, database)
+    if partition_by:
+        merged = merged.hint("rebalance", *partition_by)
+    replace_table(merged, table, database, partition_by)
+    return read_fresh(spark, table, database).select(*columns)
 
 
 # Reasons for rejecting a rating row, in the order they are tested.

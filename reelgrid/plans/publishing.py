@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reelgrid.contracts import MOVIES_CONTRACT, RATINGS_CONTRACT
 from reelgrid.operators.curate import curate_movies, curate_ratings
 from reelgrid.operators.merge import classify_ratings, merge_into
-from reelgrid.plans.curation import CURATED_MOVIES_SQL, CURATED_RATINGS_SQL
+from reelgrid.plans.curation import CURATED_MOVIES_SQL, CURATED_RATINGS_SQL, RATINGS_PARTITIONS
 from reelgrid.sources.catalog import (
     current_owner,
     owner_prefix,
@@ -104,7 +104,8 @@ def ratings_upsert_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge curated ratings into `<owner>_processed_ratings` by (userId, movieId, timestamp)."""
     ratings = curate_ratings(read_sources(spark, source_dir).ratings)
     table = product_table("ratings", current_owner(spark))
-    return merge_into(spark, ratings, table, RATINGS_CONTRACT.keys, workspace_database(spark, scope=source_dir))
+    database = workspace_database(spark, scope=source_dir)
+    return merge_into(spark, ratings, table, RATINGS_CONTRACT.keys, database, partition_by=RATINGS_PARTITIONS)
 
 
 def movies_upsert_job(spark: SparkSession, source_dir: str) -> DataFrame:

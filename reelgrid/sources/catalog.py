@@ -131,13 +131,36 @@ def staging_name(table: str) -> str:
     return f"{table}__staging"
 
 
-def recover_swap(spark: SparkSession, table: str, database: str | None = None) -> None:
-    """Finish a swap that stopped between dropping a table and renaming its staging copy."""
+def _partition_columns(spark: SparkSession, table: str, database: str | None) -> list[str]:
+    name = f"{database}.{table}" if database else table
+    return [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
+
+
+def _promote(spark: SparkSession, table: str, database: str | None) -> None:
+    """Make the complete staging snapshot the current `table`, then drop the staging table.
+
+    A staging table exists in the catalog only once its data is fully written.
+    Unpartitioned snapshots are renamed into place. Partitioned ones are copied
+    over the target instead, since renaming a partitioned table does not move
+    the locations of its partitions in every catalog.
+    """
     staging = staging_name(table)
-    if not table_exists(spark, table, database) and table_exists(spark, staging, database):
+    partitions = _partition_columns(spark, staging, database)
+    if partitions:
+        publish(spark.read.table(qualified(staging, database)), table, database, partitions)
+        spark.sql(f"DROP TABLE {qualified(staging, database)}")
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {qualified(table, database)}")
         spark.sql(f"ALTER TABLE {qualified(staging, database)} RENAME TO {qualified(table, database)}")
 
 
+def recover_swap(spark: SparkSession, table: str, database: str | None = None) -> None:
+    """Finish a swap that a stop interrupted: a staging table that still exists is
+    complete, so it is promoted before anything else happens."""
+    if table_exists(spark, staging_name(table), database):
+        _promote(spark, table, database)
+
+
 def replace_table(
     df: DataFrame,
     table: str,
@@ -146,17 +169,15 @@ def replace_table(
 ) -> str:
     """Replace `table` with `df`, even when `df` reads from `table`.
 
-    The new snapshot is fully written to a staging table first; only then is
-    the old table dropped and the staging table renamed into place. A stop
-    while writing leaves the old snapshot intact; a stop between drop and
-    rename is finished by `recover_swap` on the next run.
+    The new snapshot is fully written to a staging table first and only then
+    promoted (see `_promote`). A stop while writing leaves the old snapshot
+    intact; a stop during the promotion is finished by `recover_swap` on the
+    next run.
     """
     spark = df.sparkSession
     recover_swap(spark, table, database)
-    staging = staging_name(table)
-    publish(df, staging, database, partition_by)
-    spark.sql(f"DROP TABLE IF EXISTS {qualified(table, database)}")
-    spark.sql(f"ALTER TABLE {qualified(staging, database)} RENAME TO {qualified(table, database)}")
+    publish(df, staging_name(table), database, partition_by)
+    _promote(spark, table, database)
     return qualified(table, database)
 
 

@@ -125,3 +125,16 @@ def test_expand_counts_spreads_large_groups(spark):
     for r in rows:
         got.setdefault(r["v"], []).append(r["copy"])
     assert {k: sorted(v) for k, v in got.items()} == {"a": [0], "b": list(range(7)), "c": list(range(23))}
+
+
+def test_partitioned_merge_keeps_partitions_and_rows(spark):
+    db = workspace_database(spark, "tests_partitioned_merge")
+    rows = [(1, 1, 4.0, 1291161600), (1, 2, 3.0, 1293840000), (2, 1, 5.0, 1291161600)]
+    keys = RATINGS_CONTRACT.keys
+    merge_into(spark, _rows(spark, rows[:2]), "pm", keys, db, partition_by=("year", "month"))
+    out = merge_into(spark, _rows(spark, rows[1:] + [(1, 1, 2.0, 1291161600)]), "pm", keys, db, partition_by=("year", "month"))
+    got = sorted((r["userId"], r["movieId"], r["rating"]) for r in out.collect())
+    assert got == [(1, 1, 2.0), (1, 2, 3.0), (2, 1, 5.0)]
+    assert out.columns == list(RATINGS_CONTRACT.schema.fieldNames())
+    parts = sorted(r[0] for r in spark.sql(f"SHOW PARTITIONS {db}.pm").collect())
+    assert parts == ["year=2010/month=12", "year=2011/month=1"]
