@@ -137,21 +137,20 @@ def _partition_columns(spark: SparkSession, table: str, database: str | None) ->
 
 
 def _promote(spark: SparkSession, table: str, database: str | None) -> None:
-    """Make the complete staging snapshot the current `table`, then drop the staging table.
+    """Make the complete staging snapshot the current `table` (a metadata swap).
 
     A staging table exists in the catalog only once its data is fully written.
-    Unpartitioned snapshots are renamed into place. Partitioned ones are copied
-    over the target instead, since renaming a partitioned table does not move
-    the locations of its partitions in every catalog.
+    The old table is dropped and the staging table renamed into place; for a
+    partitioned table the partitions are then re-discovered under the new
+    location, since a rename does not move partition locations in every catalog.
     """
     staging = staging_name(table)
-    partitions = _partition_columns(spark, staging, database)
-    if partitions:
-        publish(spark.read.table(qualified(staging, database)), table, database, partitions)
-        spark.sql(f"DROP TABLE {qualified(staging, database)}")
-    else:
-        spark.sql(f"DROP TABLE IF EXISTS {qualified(table, database)}")
-        spark.sql(f"ALTER TABLE {qualified(staging, database)} RENAME TO {qualified(table, database)}")
+    partitioned = bool(_partition_columns(spark, staging, database))
+    spark.sql(f"DROP TABLE IF EXISTS {qualified(table, database)}")
+    spark.sql(f"ALTER TABLE {qualified(staging, database)} RENAME TO {qualified(table, database)}")
+    if partitioned:
+        spark.sql(f"ALTER TABLE {qualified(table, database)} RECOVER PARTITIONS")
+    spark.catalog.refreshTable(qualified(table, database))
 
 
 def recover_swap(spark: SparkSession, table: str, database: str | None = None) -> None:
