@@ -1,12 +1,23 @@
 """Jobs whose result has no SQL statement, checked against brute force in numpy or Python."""
 
+import os
+
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from reelgrid.operators.curate import curate_movies
 from reelgrid.plans import models, publishing, quality, streams
 from reelgrid.sources.tables import read_sources
+from tests.conftest import data_root
+
+
+def _folder(name: str) -> str:
+    path = os.path.join(data_root(), name)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {name} tables")
+    return path
 
 
 def test_schema_drift_of_raw_tables(spark, sf001):
@@ -60,11 +71,13 @@ def _exact_neighbours(ids, x, k=10):
     return out
 
 
-def test_similar_movies_equal_brute_force(spark, sf001):
-    ids, x = _unit_vectors(sf001)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_similar_movies_equal_brute_force(spark, folder):
+    folder = _folder(folder)
+    ids, x = _unit_vectors(folder)
     exact = _exact_neighbours(ids, x)
     got = {}
-    for r in models.similar_movies_by_genome_job(spark, sf001).collect():
+    for r in models.similar_movies_by_genome_job(spark, folder).collect():
         got.setdefault(r["movieId"], []).append((r["rank"], r["other_movieId"], r["similarity"]))
     assert set(got) == set(exact)
     for m, neighbours in exact.items():
@@ -90,8 +103,10 @@ def test_indexed_neighbours_recall(spark, sf001):
             assert abs(s - sims[(m, o)]) <= 1e-9 * max(1.0, abs(sims[(m, o)]))
 
 
-def test_late_arrivals_match_running_maximum(spark, sf001):
-    table = pq.read_table(f"{sf001}/ratings.parquet").to_pylist()
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_late_arrivals_match_running_maximum(spark, folder):
+    folder = _folder(folder)
+    table = pq.read_table(f"{folder}/ratings.parquet").to_pylist()
     newest, expected = None, 0
     for r in table:
         ts = r["timestamp"]
@@ -100,7 +115,7 @@ def test_late_arrivals_match_running_maximum(spark, sf001):
         if newest is not None and ts < newest - 86400:
             expected += 1
         newest = ts if newest is None else max(newest, ts)
-    assert streams.streaming_late_arrivals_job(spark, sf001).count() == expected
+    assert streams.streaming_late_arrivals_job(spark, folder).count() == expected
 
 
 def test_personalized_picks_laws(spark, sf001):
