@@ -12,7 +12,12 @@
   a day is emitted once the watermark passes its end, and rows later than the
   allowed lateness are dropped.
 - `stream_late_arrivals`: events far behind the newest event time already seen
-  in the stream, found per micro-batch with a distributed running maximum.
+  in the stream, found per micro-batch with a distributed running maximum in
+  arrival order (file time, file, row index from the file source's metadata).
+
+The key monitor's state holds one entry per distinct rating key, since a late
+row must still join its key group; `reelgrid.session` selects the RocksDB state
+store, which keeps such state on disk.
 """
 
 from __future__ import annotations
