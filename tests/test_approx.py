@@ -1,9 +1,23 @@
 """Approximate aggregates against exact answers computed by DuckDB."""
 
+import os
+
+import pytest
+
 from reelgrid.plans import analytics
+from tests.conftest import data_root
+
+
+@pytest.fixture(params=["sf0.01", "odd"])
+def folder(request):
+    path = os.path.join(data_root(), request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
 
 
-def test_approx_distinct_raters_error_bounds(spark, sf001, duck_views):
+def test_approx_distinct_raters_error_bounds(spark, folder, duck_views):
+    sf001 = folder
     got = {r["movieId"]: (r["rating_count"], r["approx_user_count"]) for r in analytics.approx_distinct_raters_job(spark, sf001).collect()}
     exact = duck_views(sf001).execute(
         "SELECT movieId, count(rating), count(DISTINCT userId) FROM ratings WHERE movieId IS NOT NULL GROUP BY movieId"
@@ -34,7 +48,8 @@ def test_approx_monthly_distinct_users(spark, sf001, duck_views):
         assert abs(approx - users) <= max(0.15 * users, 0) or users <= 1 and approx == users
 
 
-def test_approx_rating_quantiles_ranks(spark, sf001, duck_views):
+def test_approx_rating_quantiles_ranks(spark, folder, duck_views):
+    sf001 = folder
     got = {r["movieId"]: r for r in analytics.approx_rating_quantiles_job(spark, sf001).collect()}
     con = duck_views(sf001)
     values = {}
@@ -56,7 +71,8 @@ def test_approx_rating_quantiles_ranks(spark, sf001, duck_views):
         assert row["p10"] <= row["median"] <= row["p90"]
 
 
-def test_approx_most_rated_bounds(spark, sf001, duck_views):
+def test_approx_most_rated_bounds(spark, folder, duck_views):
+    sf001 = folder
     got = {r["movieId"]: r["approx_count"] for r in analytics.approx_most_rated_job(spark, sf001).collect()}
     con = duck_views(sf001)
     n = con.execute("SELECT count(*) FROM ratings WHERE movieId IS NOT NULL").fetchall()[0][0]
