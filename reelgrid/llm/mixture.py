@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelgrid.llm.common import uniform
+from reelgrid.llm.common import broadcast_if_small, cut, uniform
 
 # A mean above this is the sum of several independent draws with smaller means, so
 # that exp(-mean) stays far from zero and the table of the distribution stays short.
@@ -83,6 +83,8 @@ def mix_sources(
     rates = repetition_rates(docs, targets, epochs, source, text).select(
         F.col("source").alias("_source"), F.col("draws").alias("_draws"), F.col("sums").alias("_sums")
     )
+    # A source takes about 400 bytes here. Where there are too many to broadcast, texts are shuffled to meet them.
+    rates = broadcast_if_small(cut(rates), max_rows=200_000)
     key = F.xxhash64(F.col(doc_id), F.col(text))
 
     def drawn(total: Column, draw: Column) -> Column:
