@@ -119,8 +119,10 @@ class Bands:
             sketch[filled] = np.bitwise_xor.reduceat(members, edges[filled])
             number = np.arange(lanes, dtype=np.uint64) + np.uint64(band << 32)
             keys = _scrambled(sketch + _scrambled(number))
-            # A set with as many empty lanes as there are spare ones might meet another in those alone.
-            out.append(keys if lanes - filled.sum() >= spare else keys[filled])
+            # With `spare` equal lanes, at most `empty` of them empty, the last ones can be left out: one of the
+            # others is still equal. A set with more empty lanes might meet another in those alone and keeps them.
+            empty = lanes - int(filled.sum())
+            out.append(keys[: lanes - (spare - 1 - empty)][filled[: lanes - (spare - 1 - empty)]] if empty < spare else keys)
         return np.concatenate(out)
 
 
@@ -255,7 +257,8 @@ def link_documents(docs: DataFrame, n: int = 5, percent: int = 80, doc_id: str =
     met = cut(keys.join(shared, "lane").join(nodes.select("doc_id", "node"), "doc_id").select("lane", "node").distinct())
 
     pivots = met.groupBy("lane").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).where("pivot < last").select("lane", "pivot")
-    with_pivot = met.join(pivots, "lane").where("node <> pivot").select("pivot", "node").distinct()
+    others = cut(met.join(pivots, "lane").where("node <> pivot").select("lane", "pivot", "node"))
+    with_pivot = others.select("pivot", "node").distinct()
     screened = (
         with_pivot.join(sets.toDF("pivot", "x"), "pivot").join(sets.toDF("node", "y"), "node")
         .where(_can_link(percent, "x", "y"))
@@ -264,9 +267,10 @@ def link_documents(docs: DataFrame, n: int = 5, percent: int = 80, doc_id: str =
     links = cut(verified(screened, known, n, percent).union(versions))
 
     grouped = components(links)
-    at = met.join(grouped, "node", "left").select("lane", "node", F.coalesce("component", "node").alias("component"))
+    # A lane's pivot is done with. The others still meet each other where they are not yet in one component.
+    at = others.join(grouped, "node", "left").select("lane", "node", F.coalesce("component", "node").alias("component"))
     apart = at.groupBy("lane").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("lane")
-    rest = cut(at.join(apart, "lane").join(sets, "node"))
+    rest = at.join(apart, "lane").join(sets, "node")
     x, y = rest.select("lane", "node", "component", "set").alias("l"), rest.select("lane", "node", "component", "set").alias("r")
     across = (
         x.join(y, (F.col("l.lane") == F.col("r.lane")) & (F.col("l.node") < F.col("r.node")) & (F.col("l.component") != F.col("r.component")) & _can_link(percent, "l.set", "r.set"))
