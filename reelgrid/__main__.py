@@ -45,10 +45,17 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in jobs:
         parser.error(f"unknown job {args.job!r}; see `python -m reelgrid list`")
 
+    from reelgrid.plans.refresh import ContractViolation, strict_refresh
     from reelgrid.session import build_session
 
     spark = build_session(f"reelgrid-{args.job}", master=args.master, checkpoint_dir=args.checkpoint_dir)
-    result = jobs[args.job](spark, args.source)
+    try:
+        # On the command line a strict refresh reports a failed check by its exit code too.
+        result = (strict_refresh if args.job == "refresh_fail_fast" else jobs[args.job])(spark, args.source)
+    except ContractViolation as failed:
+        failed.report.show(200, truncate=False)
+        print(failed, file=sys.stderr)
+        return 1
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:

@@ -21,7 +21,8 @@ def event_time(col: Column | str, dtype: T.DataType | None = None) -> Column:
     if isinstance(dtype, T.StringType):
         return F.try_to_timestamp(c)
     if isinstance(dtype, T.TimestampNTZType):
-        return F.to_utc_timestamp(c, "UTC").cast("timestamp")
+        # The distance between two wall-clock times does not depend on the session's time zone.
+        return F.timestamp_seconds(F.lit(0)) + (c - F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
     return c.cast("timestamp")
 
 

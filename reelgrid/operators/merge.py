@@ -2,7 +2,7 @@
 
 Without a transactional table format, a merge builds the next snapshot (current
 rows plus the batch, one row per key) and swaps it in with
-`reelgrid.sources.catalog.replace_table`. One row per key is chosen with an
+`reelgrid.sources.catalog.publish`. One row per key is chosen with an
 aggregation (`max_by` over a batch priority), which combines map-side, so a
 key repeated many times never lands in one task as a whole.
 """
@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelgrid.sources.catalog import read_fresh, recover_swap, replace_table, table_exists
+from reelgrid.sources.catalog import publish, read_fresh, recover_swap, table_exists
 
 _PRIORITY = "__merge_priority"
 
@@ -58,7 +58,7 @@ def merge_into(
     merged = one_row_per_key(batch, keys, _PRIORITY).select(*columns)
     if partition_by:
         merged = merged.hint("rebalance", *partition_by)
-    replace_table(merged, table, database, partition_by)
+    publish(merged, table, database, partition_by)
     return read_fresh(spark, table, database).select(*columns)
 
 

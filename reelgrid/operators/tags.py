@@ -72,17 +72,6 @@ def december_share_by_bucket(tags: DataFrame, ratings: DataFrame, tag: str = DEF
     )
 
 
-def _normalize(text: str) -> str:
-    import unicodedata
-
-    return " ".join(unicodedata.normalize("NFKC", text).split()).lower()
-
-
-def normalize_tag_text(text: str | None) -> str | None:
-    """NFKC, outer white space removed, inner runs of white space as one space, lower case."""
-    return None if text is None else _normalize(text)
-
-
 def normalize_tags_udf():
     """Vectorized (Arrow-batched) tag normalization; Spark has no NFKC function.
 

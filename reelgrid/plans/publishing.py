@@ -88,7 +88,7 @@ def ratings_quarantine_job(spark: SparkSession, source_dir: str) -> DataFrame:
     columns = RATINGS_CONTRACT.schema.fieldNames()
     accepted = classified.where(F.col("status") == "accepted").select(*columns)
     rejected = classified.where(F.col("status") == "rejected").select(*columns, "reason")
-    publish_product(accepted, "ratings", owner, database)
+    publish_ratings_by_month(spark, accepted, owner, database)
     publish(rejected, quarantine_table(owner), database)
     classified.unpersist()
     kept = read_product(spark, "ratings", owner, database).select(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +25,9 @@ def dq_null_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dq_schema_diff_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Schema drift of each raw table against the contract of the curated table it feeds."""
-    sources = read_sources(spark, source_dir)
-    raw = {"movies": sources.movies, "ratings": sources.ratings, "genomes": sources.genome_scores}
+    files = {"movies": "movies", "ratings": "ratings", "genomes": "genome_scores"}
+    # The schema that the files have, not the one declared for them.
+    raw = {name: spark.read.parquet(os.path.join(source_dir, f"{file}.parquet")) for name, file in files.items()}
     parts = [schema_diff(raw[c.dataset], c.schema).select(F.lit(c.dataset).alias("dataset"), "*") for c in CONTRACTS]
     return union_all(parts)
 

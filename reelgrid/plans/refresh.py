@@ -10,16 +10,23 @@ carries the report to the caller.
 from __future__ import annotations
 
 from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelgrid.contracts import CONTRACTS
 from reelgrid.operators.quality import PASS, union_all, validate
 from reelgrid.operators.seasonal import seasonal_picks
 from reelgrid.plans.curation import RATINGS_PARTITIONS, curated_sources, log_report, product_name
-from reelgrid.sources.catalog import current_owner, publish_product, read_product, workspace_database
+from reelgrid.sources.catalog import current_owner, publish, publish_product, read_product, shared_dir, workspace_database
 from reelgrid.sources.tables import read_sources
 
 
+def report_table(owner: str) -> str:
+    """Table with the contract report of the owner's last refresh."""
+    return f"{owner}_contract_report"
+
+
 class ContractViolation(RuntimeError):
     """A strict refresh found failing checks; nothing was published."""
 
@@ -67,23 +74,27 @@ def refresh(
         raise ValueError("on_failure must be 'report' or 'raise'")
     owner = owner if owner is not None else current_owner(spark)
     database = database if database is not None else workspace_database(spark, scope=source_dir)
+    shared_dir(spark)
     curated = curated_sources(read_sources(spark, source_dir))
     names: dict[str, str] = {}
 
     if on_failure == "raise":
-        report = union_all([validate(curated[c.dataset], c) for c in CONTRACTS]).cache()
+        report = union_all([validate(curated[c.dataset], c) for c in CONTRACTS]).checkpoint()
         rows = log_report(report)
         failures = sum(1 for r in rows if r["result"] != PASS)
         if failures:
             raise ContractViolation(report, failures)
+        # A relevance outside its range fails here, before anything is replaced.
+        curated["genomes"].agg(F.max("relevance_bucket")).collect()
         for c in CONTRACTS:
             names[c.dataset] = _publish(curated, c, owner, database, ratings_partition_by)
     else:
         for c in CONTRACTS:
             names[c.dataset] = _publish(curated, c, owner, database, ratings_partition_by)
         published = {c.dataset: read_product(spark, product_name(c), owner, database) for c in CONTRACTS}
-        report = union_all([validate(published[c.dataset], c) for c in CONTRACTS])
+        report = union_all([validate(published[c.dataset], c) for c in CONTRACTS]).checkpoint()
         log_report(report)
+    names["report"] = publish(report, report_table(owner), database)
 
     tables = {
         c.dataset: read_product(spark, product_name(c), owner, database).select(*c.schema.fieldNames()) for c in CONTRACTS
@@ -97,10 +108,15 @@ def refresh_and_recommend_job(spark: SparkSession, source_dir: str) -> DataFrame
     return refresh(spark, source_dir).picks
 
 
+def strict_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Strict refresh that raises `ContractViolation` when a check fails."""
+    return refresh(spark, source_dir, on_failure="raise").picks
+
+
 def refresh_fail_fast_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Strict refresh: when any check fails, return the contract report and publish
     nothing; when all pass, return the seasonal picks."""
     try:
-        return refresh(spark, source_dir, on_failure="raise").picks
+        return strict_refresh(spark, source_dir)
     except ContractViolation as failed:
         return failed.report

@@ -98,13 +98,20 @@ def publish(
     database: str | None = None,
     partition_by: Sequence[str] = (),
 ) -> str:
-    """Write `df` as a managed table, replacing any earlier snapshot; returns its name."""
-    name = qualified(table, database)
+    """Write `df` as a managed table, replacing any earlier snapshot; returns its name.
+
+    The new snapshot is fully written to a staging table first and only then takes the
+    table's name, so a write that fails leaves the earlier snapshot as it was, and `df`
+    may read from the table that it replaces.
+    """
+    spark = df.sparkSession
+    recover_swap(spark, table, database)
     writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
-    return name
+    writer.saveAsTable(qualified(staging_name(table), database))
+    _promote(spark, table, database)
+    return qualified(table, database)
 
 
 def publish_product(
@@ -139,10 +146,11 @@ def _partition_columns(spark: SparkSession, table: str, database: str | None) ->
 def _promote(spark: SparkSession, table: str, database: str | None) -> None:
     """Make the complete staging snapshot the current `table` (a metadata swap).
 
-    A staging table exists in the catalog only once its data is fully written.
-    The old table is dropped and the staging table renamed into place; for a
-    partitioned table the partitions are then re-discovered under the new
-    location, since a rename does not move partition locations in every catalog.
+    A staging table exists in the catalog only once its data is fully written. The old
+    table is dropped and the staging table renamed into place; a partitioned table's
+    partitions are then re-discovered under the new location, since a rename does not
+    move them in every catalog (which is also why the old table is not renamed away:
+    dropping it later would delete the partitions of the new one).
     """
     staging = staging_name(table)
     partitioned = bool(_partition_columns(spark, staging, database))
@@ -154,30 +162,14 @@ def _promote(spark: SparkSession, table: str, database: str | None) -> None:
 
 
 def recover_swap(spark: SparkSession, table: str, database: str | None = None) -> None:
-    """Finish a swap that a stop interrupted: a staging table that still exists is
-    complete, so it is promoted before anything else happens."""
+    """Clear up after a stop: a staging table is promoted if the stop fell inside the swap,
+    when the table itself is missing. Otherwise the table is as new or newer, and the staging
+    table is dropped."""
     if table_exists(spark, staging_name(table), database):
-        _promote(spark, table, database)
-
-
-def replace_table(
-    df: DataFrame,
-    table: str,
-    database: str | None = None,
-    partition_by: Sequence[str] = (),
-) -> str:
-    """Replace `table` with `df`, even when `df` reads from `table`.
-
-    The new snapshot is fully written to a staging table first and only then
-    promoted (see `_promote`). A stop while writing leaves the old snapshot
-    intact; a stop during the promotion is finished by `recover_swap` on the
-    next run.
-    """
-    spark = df.sparkSession
-    recover_swap(spark, table, database)
-    publish(df, staging_name(table), database, partition_by)
-    _promote(spark, table, database)
-    return qualified(table, database)
+        if table_exists(spark, table, database):
+            spark.sql(f"DROP TABLE {qualified(staging_name(table), database)}")
+        else:
+            _promote(spark, table, database)
 
 
 def read_fresh(spark: SparkSession, table: str, database: str | None = None) -> DataFrame:

@@ -31,7 +31,7 @@ def rating_stream(
     reader = spark.readStream.schema(RAW_RATINGS).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isfile(path):
+    if is_file(spark, path):
         folder, name = os.path.split(path)
         reader = reader.option("basePath", folder)
         path = os.path.join(folder, f"{name[:-1]}[{name[-1]}]")
@@ -46,6 +46,13 @@ def rating_stream(
     return events
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is a single file, on any file system that Spark reaches."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.exists(target) and files.getFileStatus(target).isFile()
+
+
 def checkpoint_location(spark: SparkSession, database: str, name: str) -> str:
     """Checkpoint folder of one stream query in the shared folder."""
     return os.path.join(shared_dir(spark), "streams", database, name)

@@ -6,6 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from reelgrid.functions.binning import bucket_index, relevance_bucket
+from reelgrid.functions.events import event_time
 from reelgrid.operators.curate import curate_movies, curate_ratings
 from reelgrid.sources.catalog import owner_prefix
 
@@ -161,3 +162,13 @@ def test_title_rules_match_python_regex(spark, titles):
     got = {r["movieId"]: (r["title"], r["year"]) for r in curate_movies(df).collect()}
     for i, t in enumerate(titles):
         assert got[i] == _python_curation(t), repr(t)
+
+
+def test_wall_clock_times_are_utc_in_any_session_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        row = spark.sql("SELECT TIMESTAMP_NTZ'2010-12-01 00:00:00' AS t")
+        assert row.select(F.unix_seconds(event_time("t", row.schema["t"].dataType))).first()[0] == 1291161600
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

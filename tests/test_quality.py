@@ -88,3 +88,15 @@ def test_validate_report(spark):
         ("schema", "*"): (0, "Pass"),
         ("primary_key", "userId,movieId,timestamp"): (2, "Fail"),
     }
+
+
+def test_schema_drift_is_that_of_the_files(spark, sf0001, tmp_path):
+    from reelgrid.plans.quality import dq_schema_diff_job
+
+    for name in ("movies", "ratings", "genome_scores"):
+        table = spark.read.parquet(f"{sf0001}/{name}.parquet").limit(5)
+        if name == "movies":
+            table = table.selectExpr("cast(movieId as string) as movieId", "title", "2000 as year", "'x' as extra")
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+    found = {(r.column_name, r.issue) for r in dq_schema_diff_job(spark, str(tmp_path)).where("dataset = 'movies'").collect()}
+    assert found == {("movieId", "type_mismatch"), ("genres", "missing"), ("extra", "additional")}

@@ -138,3 +138,47 @@ def test_partitioned_merge_keeps_partitions_and_rows(spark):
     assert out.columns == list(RATINGS_CONTRACT.schema.fieldNames())
     parts = sorted(r[0] for r in spark.sql(f"SHOW PARTITIONS {db}.pm").collect())
     assert parts == ["year=2010/month=12", "year=2011/month=1"]
+
+
+def test_failed_publish_keeps_the_earlier_snapshot(spark):
+    db = workspace_database(spark, "tests_failed_publish")
+    publish(spark.createDataFrame([(1,), (2,)], "x bigint"), "kept", db)
+    broken = spark.range(10).selectExpr("if(id = 9, raise_error('stopped'), id) as x")
+    with pytest.raises(Exception, match="stopped"):
+        publish(broken, "kept", db)
+    assert sorted(r.x for r in spark.read.table(qualified("kept", db)).collect()) == [1, 2]
+    publish(spark.read.table(qualified("kept", db)).selectExpr("x + 1 as x"), "kept", db)
+    assert sorted(r.x for r in spark.read.table(qualified("kept", db)).collect()) == [2, 3]
+
+
+def test_stale_staging_table_never_replaces_a_newer_one(spark):
+    db = workspace_database(spark, "tests_stale")
+    stale, newer = (spark.createDataFrame([(k, v)], "k bigint, v string") for k, v in ((1, "old"), (1, "new")))
+    stale.write.saveAsTable(qualified("t__staging", db))
+    publish(newer, "other", db)
+    newer.write.saveAsTable(qualified("t", db))
+    merge_into(spark, spark.createDataFrame([(2, "b")], "k bigint, v string"), "t", ["k"], db)
+    assert sorted(tuple(r) for r in spark.read.table(qualified("t", db)).collect()) == [(1, "new"), (2, "b")]
+
+
+def test_strict_refresh_checks_the_relevance_range_first(spark, sf0001, tmp_path):
+    for name in ("movies", "ratings", "genome_tags", "genome_scores"):
+        table = spark.read.parquet(f"{sf0001}/{name}.parquet")
+        if name == "genome_scores":
+            table = table.dropDuplicates(["movieId", "tagId"]).where("relevance is not null").selectExpr("movieId", "tagId", "if(tagId = 57, 1.5D, relevance) as relevance")
+        elif name == "ratings":
+            table = table.dropna().dropDuplicates(["userId", "movieId", "timestamp"])
+        elif name == "movies":
+            table = table.dropna().dropDuplicates(["movieId"])
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+    db = workspace_database(spark, "tests_range")
+    publish(spark.createDataFrame([(1,)], "x bigint"), product_table("movies", "eve"), db)
+    with pytest.raises(Exception):
+        refresh.refresh(spark, str(tmp_path), owner="eve", database=db, on_failure="raise")
+    assert spark.read.table(qualified(product_table("movies", "eve"), db)).columns == ["x"]
+
+
+def test_refresh_stores_its_report(spark, sf0001):
+    db = workspace_database(spark, "tests_report")
+    result = refresh.refresh(spark, sf0001, owner="dan", database=db)
+    assert spark.read.table(result.tables["report"]).count() == result.report.count() > 0
