@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelgrid.sources.catalog import publish, read_fresh, recover_swap, table_exists
+from reelgrid.sources.catalog import publish, read_fresh, table_exists
 
 _PRIORITY = "__merge_priority"
 
@@ -49,7 +49,6 @@ def merge_into(
     Merging the same rows again, in any split or order, leaves the same keys
     and no duplicates. Returns the merged table as stored.
     """
-    recover_swap(spark, table, database)
     columns = updates.columns
     batch = non_null_keys(updates, keys).withColumn(_PRIORITY, F.lit(1))
     if table_exists(spark, table, database):

@@ -16,7 +16,7 @@ from reelgrid.sources.catalog import (
     product_table,
     publish,
     publish_product,
-    qualified,
+    read_fresh,
     read_product,
     workspace_database,
 )
@@ -65,7 +65,7 @@ def publish_ratings_by_month(
     balanced = ratings.hint("rebalance", "year", "month")
     name = product_table("ratings", owner)
     publish(balanced, name, database, partition_by=("year", "month"))
-    return spark.read.table(qualified(name, database)).select(*RATINGS_CONTRACT.schema.fieldNames())
+    return read_fresh(spark, name, database).select(*RATINGS_CONTRACT.schema.fieldNames())
 
 
 def publish_ratings_by_month_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -82,22 +82,17 @@ def ratings_quarantine_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish usable ratings as `<owner>_processed_ratings` and the rest, with a reason,
     as `<owner>_quarantine_ratings`; return every row with its status and reason."""
     s = read_sources(spark, source_dir)
-    # Both writes read one classification; a lost cached block is recomputed.
-    classified = classify_ratings(curate_ratings(s.ratings), s.movies).persist()
     owner, database = current_owner(spark), workspace_database(spark, scope=source_dir)
     columns = RATINGS_CONTRACT.schema.fieldNames()
+    # Stored once by status, so that each table reads only its own rows of one classification.
+    table = f"{owner}_classified_ratings"
+    publish(classify_ratings(curate_ratings(s.ratings), s.movies), table, database, partition_by=("status",))
+    classified = read_fresh(spark, table, database)
     accepted = classified.where(F.col("status") == "accepted").select(*columns)
     rejected = classified.where(F.col("status") == "rejected").select(*columns, "reason")
     publish_ratings_by_month(spark, accepted, owner, database)
     publish(rejected, quarantine_table(owner), database)
-    classified.unpersist()
-    kept = read_product(spark, "ratings", owner, database).select(
-        *columns, F.lit("accepted").alias("status"), F.lit(None).cast("string").alias("reason")
-    )
-    held = spark.read.table(qualified(quarantine_table(owner), database)).select(
-        *columns, F.lit("rejected").alias("status"), "reason"
-    )
-    return kept.unionByName(held)
+    return classified
 
 
 def ratings_upsert_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -18,7 +18,16 @@ from reelgrid.contracts import CONTRACTS
 from reelgrid.operators.quality import PASS, union_all, validate
 from reelgrid.operators.seasonal import seasonal_picks
 from reelgrid.plans.curation import RATINGS_PARTITIONS, curated_sources, log_report, product_name
-from reelgrid.sources.catalog import current_owner, publish, publish_product, read_product, shared_dir, workspace_database
+from reelgrid.sources.catalog import (
+    current_owner,
+    product_table,
+    promote,
+    publish,
+    read_product,
+    shared_dir,
+    stage,
+    workspace_database,
+)
 from reelgrid.sources.tables import read_sources
 
 
@@ -44,15 +53,16 @@ class RefreshResult:
 
 
 
-
-def _publish(curated: dict[str, DataFrame], contract, owner: str, database: str, ratings_partition_by) -> str:
-    df = curated[contract.dataset]
-    if contract.dataset == "ratings" and ratings_partition_by:
-        # Rebalance by the partition columns: hot months are split into several
-        # tasks and small ones merged, so each month gets a few well-sized files.
-        df = df.hint("rebalance", *ratings_partition_by)
-        return publish_product(df, product_name(contract), owner, database, tuple(ratings_partition_by))
-    return publish_product(df, product_name(contract), owner, database)
+def _publish_together(curated: dict[str, DataFrame], owner: str, database: str, ratings_partition_by) -> dict[str, str]:
+    """Write all three tables, and only then let readers see them."""
+    staged = {}
+    for c in CONTRACTS:
+        df, parts = curated[c.dataset], tuple(ratings_partition_by) if c.dataset == "ratings" else ()
+        if parts:
+            # Hot months are split into several tasks and small ones merged, so each month gets a few well-sized files.
+            df = df.hint("rebalance", *parts)
+        staged[c.dataset] = stage(df, product_table(product_name(c), owner), database, parts)
+    return {dataset: promote(snapshot) for dataset, snapshot in staged.items()}
 
 
 def refresh(
@@ -76,7 +86,6 @@ def refresh(
     database = database if database is not None else workspace_database(spark, scope=source_dir)
     shared_dir(spark)
     curated = curated_sources(read_sources(spark, source_dir))
-    names: dict[str, str] = {}
 
     if on_failure == "raise":
         report = union_all([validate(curated[c.dataset], c) for c in CONTRACTS]).checkpoint()
@@ -86,11 +95,9 @@ def refresh(
             raise ContractViolation(report, failures)
         # A relevance outside its range fails here, before anything is replaced.
         curated["genomes"].agg(F.max("relevance_bucket")).collect()
-        for c in CONTRACTS:
-            names[c.dataset] = _publish(curated, c, owner, database, ratings_partition_by)
+        names = _publish_together(curated, owner, database, ratings_partition_by)
     else:
-        for c in CONTRACTS:
-            names[c.dataset] = _publish(curated, c, owner, database, ratings_partition_by)
+        names = _publish_together(curated, owner, database, ratings_partition_by)
         published = {c.dataset: read_product(spark, product_name(c), owner, database) for c in CONTRACTS}
         report = union_all([validate(published[c.dataset], c) for c in CONTRACTS]).checkpoint()
         log_report(report)

@@ -1,23 +1,38 @@
 """Publishing curated tables under an owner prefix and reading them back.
 
 Each owner publishes `<owner>_processed_<name>`, where the owner prefix is the
-session user without its e-mail domain. Tables live in a workspace database
-whose files sit in the cluster's shared folder (`spark.checkpoint.dir`), so
-every executor reads and writes the same storage.
+session user without its e-mail domain. A table is a view over its newest
+published snapshot, a Parquet folder in the cluster's shared folder
+(`spark.checkpoint.dir`). A snapshot counts once a marker file is in it, and the
+markers are all that a later application needs to find the tables again:
+
+    <shared folder>/workspaces/<database>/<table>/<snapshot>/_PUBLISHED
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 import tempfile
 import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from reelgrid.sources import files
 
 _NON_IDENTIFIER = re.compile(r"[^A-Za-z0-9_]")
-_WORKSPACES: dict[str, str] = {}
+# In a published snapshot; holds the columns that the table's view selects.
+_MARKER = "_PUBLISHED"
+# The one folder of a table that grows in place instead of being replaced.
+_GROWING = "rows"
+# Snapshots written by this process, by table folder, oldest first.
+_WRITTEN: dict[str, list[str]] = {}
+# The snapshot that each view of an application shows.
+_ATTACHED: dict[tuple[str, str], str] = {}
 
 
 def owner_prefix(user: str) -> str:
@@ -64,54 +79,125 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or local
 
 
-def _session_key(spark: SparkSession) -> str:
-    return spark.sparkContext.applicationId
-
-
 def workspace_database(spark: SparkSession, name: str = "reelgrid", scope: str | None = None) -> str:
-    """A database for published tables, created once per Spark application and scope.
+    """The database of published tables for a name and scope, the same in every application.
 
     The scope (for jobs, the source folder they read) keeps the tables and stream
-    checkpoints of different inputs apart within one application. The location
-    is a new folder under the shared folder, so tables from an earlier
-    application never collide with this one's.
+    checkpoints of different inputs apart. When the catalog does not know the
+    database yet, the tables that earlier applications published there are attached.
     """
-    key = f"{_session_key(spark)}:{name}:{scope}"
-    db = _WORKSPACES.get(key)
-    if db is not None and spark.catalog.databaseExists(db):
-        return db
-    run = uuid.uuid4().hex[:12]
-    db = f"{name}_{run}"
-    location = os.path.join(shared_dir(spark), "warehouse", db)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{location}'")
-    _WORKSPACES[key] = db
+    db = f"{name}_{hashlib.sha256((scope or '').rstrip('/').encode()).hexdigest()[:12]}"
+    if not spark.catalog.databaseExists(db):
+        location = os.path.join(shared_dir(spark), "workspaces", db)
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{location}'")
+        for table in files.folder_names(spark, location):
+            attach(spark, table, db)
     return db
 
 
+def database_folder(spark: SparkSession, database: str | None = None) -> str:
+    return spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+
+
 def qualified(table: str, database: str | None) -> str:
     return f"`{database}`.`{table}`" if database else f"`{table}`"
 
 
-def publish(
-    df: DataFrame,
-    table: str,
-    database: str | None = None,
-    partition_by: Sequence[str] = (),
-) -> str:
-    """Write `df` as a managed table, replacing any earlier snapshot; returns its name.
+def _table_folder(spark: SparkSession, table: str, database: str | None) -> str:
+    return os.path.join(database_folder(spark, database), table)
 
-    The new snapshot is fully written to a staging table first and only then takes the
-    table's name, so a write that fails leaves the earlier snapshot as it was, and `df`
-    may read from the table that it replaces.
-    """
+
+@dataclass(frozen=True)
+class Staged:
+    """A complete snapshot that readers do not see yet."""
+
+    spark: SparkSession
+    table: str
+    database: str | None
+    path: str
+    columns: str
+
+
+def _view_columns(schema: StructType, partition_by: Sequence[str]) -> str:
+    """Select list of a table; the types of partition columns are not in the files, so they are stated."""
+    return ", ".join(
+        f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" if f.name in partition_by else f"`{f.name}`"
+        for f in schema
+    )
+
+
+def stage(df: DataFrame, table: str, database: str | None = None, partition_by: Sequence[str] = ()) -> Staged:
+    """Write `df` as the next snapshot of `table`, to be shown by `promote`."""
     spark = df.sparkSession
-    recover_swap(spark, table, database)
-    writer = df.write.mode("overwrite").format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(qualified(staging_name(table), database))
-    _promote(spark, table, database)
-    return qualified(table, database)
+    folder = _table_folder(spark, table, database)
+    numbers = [int(name[1:10]) for name in files.folder_names(spark, folder) if name.startswith("v")]
+    path = os.path.join(folder, f"v{max(numbers, default=0) + 1:09d}-{uuid.uuid4().hex[:8]}")
+    try:
+        df.write.partitionBy(*partition_by).parquet(path)
+        if partition_by and not files.folder_names(spark, path):
+            # No partition, so no file to take the schema from.
+            df.limit(0).write.mode("append").parquet(path)
+    except Exception:
+        files.delete_folder(spark, path)
+        raise
+    _WRITTEN.setdefault(folder, []).append(path)
+    return Staged(spark, table, database, path, _view_columns(df.schema, partition_by))
+
+
+def promote(staged: Staged) -> str:
+    """Make a staged snapshot the current one; returns the table's name.
+
+    The view moves in one catalog call, so readers always find a table. Of the snapshots
+    written by this process the newest two stay, so that a query planned on the earlier
+    one can finish; those of other processes are never deleted.
+    """
+    spark = staged.spark
+    files.write_text(spark, os.path.join(staged.path, _MARKER), staged.columns)
+    attach(spark, staged.table, staged.database)
+    written = _WRITTEN[_table_folder(spark, staged.table, staged.database)]
+    while len(written) > 2:
+        files.delete_folder(spark, written.pop(0))
+    return qualified(staged.table, staged.database)
+
+
+def publish(df: DataFrame, table: str, database: str | None = None, partition_by: Sequence[str] = ()) -> str:
+    """Write `df` as the new snapshot of `table`; returns the table's name.
+
+    A write that fails leaves the earlier snapshot as it was, and `df` may read from the
+    table that it replaces.
+    """
+    return promote(stage(df, table, database, partition_by))
+
+
+def attach(spark: SparkSession, table: str, database: str | None = None) -> bool:
+    """Let the table's name show its newest published snapshot; False when there is none."""
+    folder = _table_folder(spark, table, database)
+    for name in reversed(files.folder_names(spark, folder)):
+        path = os.path.join(folder, name)
+        marker = os.path.join(path, _MARKER)
+        if files.exists(spark, marker):
+            key = (spark.sparkContext.applicationId, qualified(table, database))
+            if _ATTACHED.get(key) != path or not spark.catalog.tableExists(key[1]):
+                columns = files.read_text(spark, marker)
+                spark.sql(f"CREATE OR REPLACE VIEW {key[1]} AS SELECT {columns} FROM parquet.`{path}`")
+                _ATTACHED[key] = path
+            return True
+    return False
+
+
+def growing_folder(spark: SparkSession, table: str, database: str | None = None) -> str:
+    """Folder of a table that streams add to; shown as a table by `attach_growing`."""
+    return os.path.join(_table_folder(spark, table, database), _GROWING)
+
+
+def attach_growing(
+    spark: SparkSession, table: str, schema: StructType, database: str | None = None, partition_by: Sequence[str] = ()
+) -> None:
+    """Show the files in a table's growing folder under its name, from now on and in later applications."""
+    marker = os.path.join(growing_folder(spark, table, database), _MARKER)
+    if not files.exists(spark, marker):
+        files.write_text(spark, marker, _view_columns(schema, partition_by))
+    attach(spark, table, database)
 
 
 def publish_product(
@@ -127,60 +213,17 @@ def publish_product(
 
 def read_product(spark: SparkSession, name: str, owner: str, database: str | None = None) -> DataFrame:
     """Read an owner's processed product by its derived table name."""
-    return spark.read.table(qualified(product_table(name, owner), database))
+    return read_fresh(spark, product_table(name, owner), database)
 
 
 def table_exists(spark: SparkSession, table: str, database: str | None = None) -> bool:
-    return spark.catalog.tableExists(f"{database}.{table}" if database else table)
-
-
-def staging_name(table: str) -> str:
-    return f"{table}__staging"
-
-
-def _partition_columns(spark: SparkSession, table: str, database: str | None) -> list[str]:
-    name = f"{database}.{table}" if database else table
-    return [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
-
-
-def _promote(spark: SparkSession, table: str, database: str | None) -> None:
-    """Make the complete staging snapshot the current `table` (a metadata swap).
-
-    A staging table exists in the catalog only once its data is fully written. The old
-    table is dropped and the staging table renamed into place; a partitioned table's
-    partitions are then re-discovered under the new location, since a rename does not
-    move them in every catalog (which is also why the old table is not renamed away:
-    dropping it later would delete the partitions of the new one).
-    """
-    staging = staging_name(table)
-    partitioned = bool(_partition_columns(spark, staging, database))
-    spark.sql(f"DROP TABLE IF EXISTS {qualified(table, database)}")
-    spark.sql(f"ALTER TABLE {qualified(staging, database)} RENAME TO {qualified(table, database)}")
-    if partitioned:
-        spark.sql(f"ALTER TABLE {qualified(table, database)} RECOVER PARTITIONS")
-    spark.catalog.refreshTable(qualified(table, database))
-
-
-def recover_swap(spark: SparkSession, table: str, database: str | None = None) -> None:
-    """Clear up after a stop: a staging table is promoted if the stop fell inside the swap,
-    when the table itself is missing. Otherwise the table is as new or newer, and the staging
-    table is dropped."""
-    if table_exists(spark, staging_name(table), database):
-        if table_exists(spark, table, database):
-            spark.sql(f"DROP TABLE {qualified(staging_name(table), database)}")
-        else:
-            _promote(spark, table, database)
+    return attach(spark, table, database) or spark.catalog.tableExists(f"{database}.{table}" if database else table)
 
 
 def read_fresh(spark: SparkSession, table: str, database: str | None = None) -> DataFrame:
-    """Read a table after refreshing its cached file listing.
-
-    Stream writers (`foreachBatch`) replace tables through the stream's own
-    session, so a reader session must drop what it cached about the table.
-    """
-    name = qualified(table, database)
-    spark.catalog.refreshTable(name)
-    return spark.read.table(name)
+    """The newest snapshot of a table, also when another application published it."""
+    attach(spark, table, database)
+    return spark.read.table(qualified(table, database))
 
 
 def register_sources(spark: SparkSession, source_dir: str, database: str, names: Sequence[str]) -> dict[str, str]:

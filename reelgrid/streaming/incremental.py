@@ -25,7 +25,8 @@ from reelgrid.operators.seasonal import (
     min_support,
     movie_rating_totals,
 )
-from reelgrid.sources.catalog import qualified, read_fresh, shared_dir, table_exists
+from reelgrid.sources.catalog import read_fresh, table_exists
+from reelgrid.sources.files import delete_folder
 from reelgrid.streaming.pipelines import summary_from_totals, write_batch_partition
 
 
@@ -45,12 +46,7 @@ class IncrementalSeasonalSummary:
         self.database = database
         self.month = month
         self.since_year = since_year
-        self._written: list[int] = []
-        shared_dir(spark)  # checkpoints of state snapshots go to the shared folder
-
-    @property
-    def _name(self) -> str:
-        return qualified(self.state_table, self.database)
+        self._written: dict[int, str] = {}
 
     @property
     def log_table(self) -> str:
@@ -88,17 +84,14 @@ class IncrementalSeasonalSummary:
         totals = movie_rating_totals(season)
         before = self._snapshot_before(batch_id)
         if before is not None:
-            # Cut the snapshot's lineage from the table it overwrites a partition of.
-            before = before.checkpoint(eager=True)
             totals = (
                 before.unionByName(totals)
                 .groupBy("movieId")
                 .agg(F.sum("rating_sum").alias("rating_sum"), F.sum("rating_count").alias("rating_count"))
             )
-        write_batch_partition(totals, self.state_table, self.database, batch_id)
+        self._written[batch_id] = write_batch_partition(totals, self.state_table, self.database, batch_id)
         applied = totals.sparkSession.range(1).select(F.current_timestamp().alias("applied_at"))
         write_batch_partition(applied, self.log_table, self.database, batch_id)
-        self._written.append(batch_id)
         self._drop_superseded(totals.sparkSession)
 
     def _drop_superseded(self, spark: SparkSession, keep: int = 2) -> None:
@@ -107,10 +100,8 @@ class IncrementalSeasonalSummary:
         Only snapshots written by this object in this run are removed; the batch
         log keeps every applied batch id.
         """
-        newest = sorted(self._written)
-        for old in newest[:-keep]:
-            spark.sql(f"ALTER TABLE {self._name} DROP IF EXISTS PARTITION (batch_id = {int(old)})")
-            self._written.remove(old)
+        for old in sorted(self._written)[:-keep]:
+            delete_folder(spark, self._written.pop(old))
 
     def totals(self) -> DataFrame | None:
         """Per-movie totals after the newest applied batch."""

@@ -6,8 +6,8 @@
   the state store; after each micro-batch the current summary (totals joined to
   the curated catalog) replaces a summary table.
 - `stream_dq_monitor`: running null counts, plus a keyed count per rating key
-  in update mode whose failing keys (count above 1) are merged into a small
-  table, so the key check covers the whole stream without rescanning it.
+  in update mode whose failing keys (count above 1) are written batch by batch,
+  so the key check covers the whole stream without rescanning it.
 - `stream_daily_rating_counts`: per-movie counts per UTC day with a watermark;
   a day is emitted once the watermark passes its end, and rows later than the
   allowed lateness are dropped.
@@ -24,11 +24,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
 from reelgrid.contracts import RATINGS_CONTRACT
 from reelgrid.functions.events import utc_date
 from reelgrid.operators.curate import curate_ratings
-from reelgrid.operators.merge import merge_into
 from reelgrid.operators.quality import FAIL, PASS
 from reelgrid.operators.seasonal import (
     DEFAULT_MIN_COUNT,
@@ -39,7 +39,8 @@ from reelgrid.operators.seasonal import (
     min_support,
     movie_rating_totals,
 )
-from reelgrid.sources.catalog import publish, qualified, read_fresh, table_exists
+from reelgrid.sources.catalog import attach_growing, growing_folder, publish, read_fresh, table_exists
+from reelgrid.sources.files import exists
 from reelgrid.streaming.source import ARRIVAL_COLUMNS, checkpoint_location, run_available
 
 
@@ -49,9 +50,17 @@ def stream_curated_ratings(spark: SparkSession, events: DataFrame, table: str, d
     The file sink commits each micro-batch once in its metadata log, so rows
     are neither lost nor written twice across stops and restarts.
     """
-    name = qualified(table, database)
-    writer = curate_ratings(events).writeStream.format("parquet").outputMode("append")
-    run_available(writer, checkpoint_location(spark, database, f"{table}_append"), start=lambda w: w.toTable(name))
+    return _append_to_table(spark, curate_ratings(events), table, database, f"{table}_append")
+
+
+def _append_to_table(spark: SparkSession, rows: DataFrame, table: str, database: str, checkpoint: str) -> DataFrame:
+    """Append streamed rows to `table` until none are left; returns the table as stored."""
+    folder = growing_folder(spark, table, database)
+    writer = rows.writeStream.format("parquet").outputMode("append")
+    run_available(writer, checkpoint_location(spark, database, checkpoint), start=lambda w: w.start(folder))
+    if not exists(spark, f"{folder}/_spark_metadata/0"):
+        return spark.createDataFrame([], rows.schema)
+    attach_growing(spark, table, rows.schema, database)
     return read_fresh(spark, table, database)
 
 
@@ -87,21 +96,18 @@ def stream_seasonal_summary(
     State is one (sum, count) per movie, so it is bounded by the catalog, and no
     watermark is set: late rows are always counted. After each micro-batch the
     complete totals are joined to the static curated catalog and replace
-    `table`, which therefore holds every group; groups below `min_count` are
-    filtered when the summary is read.
+    `table`.
     """
     totals = movie_rating_totals(in_season(curate_ratings(events), month, since_year))
-    name = qualified(table, database)
 
     def write_summary(batch: DataFrame, batch_id: int) -> None:
-        publish(summary_from_totals(batch, movies), table, database)
+        publish(min_support(summary_from_totals(batch, movies), min_count), table, database)
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(write_summary)
     run_available(writer, checkpoint_location(spark, database, f"{table}_summary"))
     if not table_exists(spark, table, database):
         return spark.createDataFrame([], "movieId bigint, title string, year int, average_rating double, rating_count bigint")
-    summary = min_support(read_fresh(spark, table, database), min_count)
-    return best_first(summary, tie_breakers=("movieId", "title", "year"))
+    return best_first(read_fresh(spark, table, database), tie_breakers=("movieId", "title", "year"))
 
 
 def stream_dq_monitor(spark: SparkSession, events: DataFrame, prefix: str, database: str) -> DataFrame:
@@ -126,15 +132,11 @@ def stream_dq_monitor(spark: SparkSession, events: DataFrame, prefix: str, datab
 
     key_counts = curated.where(F.col(keys[0]).isNotNull()).groupBy(*keys).agg(F.count(keys[0]).alias("key_count"))
 
-    def merge_failing(batch: DataFrame, batch_id: int) -> None:
-        # Counts only grow, so an updated key's count replaces the stored one. The
-        # key columns are merged as one struct, which is never NULL and compares
-        # NULL fields as equal, as the key check does.
-        failing = batch.where(F.col("key_count") > 1).select(F.struct(*keys).alias("key"), "key_count")
-        merge_into(batch.sparkSession, failing, keys_table, ["key"], database)
+    def write_failing(batch: DataFrame, batch_id: int) -> None:
+        write_batch_partition(batch.where(F.col("key_count") > 1), keys_table, database, batch_id)
 
     run_available(
-        key_counts.writeStream.outputMode("update").foreachBatch(merge_failing),
+        key_counts.writeStream.outputMode("update").foreachBatch(write_failing),
         checkpoint_location(spark, database, keys_table),
     )
 
@@ -143,9 +145,9 @@ def stream_dq_monitor(spark: SparkSession, events: DataFrame, prefix: str, datab
     else:
         nulls = spark.createDataFrame([(c, 0) for c in null_cols], "subject string, violations bigint")
     if table_exists(spark, keys_table, database):
-        failing = read_fresh(spark, keys_table, database).agg(
-            F.coalesce(F.sum("key_count"), F.lit(0)).cast("bigint").alias("violations")
-        )
+        # Counts only grow, so a key's highest count is its newest.
+        newest = read_fresh(spark, keys_table, database).groupBy(*keys).agg(F.max("key_count").alias("key_count"))
+        failing = newest.agg(F.coalesce(F.sum("key_count"), F.lit(0)).cast("bigint").alias("violations"))
     else:
         failing = spark.range(1).select(F.lit(0).cast("bigint").alias("violations"))
     report = nulls.select(
@@ -173,10 +175,7 @@ def stream_daily_rating_counts(
     spark: SparkSession, events: DataFrame, table: str, database: str, lateness: str = "7 days"
 ) -> DataFrame:
     """Append closed days of per-movie daily counts to `table`; returns the table as stored."""
-    name = qualified(table, database)
-    writer = daily_rating_counts(curate_ratings(events), lateness).writeStream.format("parquet").outputMode("append")
-    run_available(writer, checkpoint_location(spark, database, f"{table}_daily"), start=lambda w: w.toTable(name))
-    return read_fresh(spark, table, database)
+    return _append_to_table(spark, daily_rating_counts(curate_ratings(events), lateness), table, database, f"{table}_daily")
 
 
 # Rows per segment of a file when computing running maxima in arrival order.
@@ -273,16 +272,10 @@ def stream_late_arrivals(
     return read_fresh(spark, late_table, database)
 
 
-def write_batch_partition(df: DataFrame, table: str, database: str, batch_id: int) -> None:
-    """Write `df` as partition `batch_id` of `table`, replacing only that partition."""
+def write_batch_partition(df: DataFrame, table: str, database: str, batch_id: int) -> str:
+    """Write `df` as partition `batch_id` of `table`, replacing only that partition; returns its folder."""
     spark = df.sparkSession
-    name = qualified(table, database)
-    if not table_exists(spark, table, database):
-        out = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        out.write.format("parquet").partitionBy("batch_id").saveAsTable(name)
-        return
-    columns = [c for c in read_fresh(spark, table, database).columns if c != "batch_id"]
-    view = f"batch_{table}_{batch_id}"
-    df.select(*columns).createOrReplaceTempView(view)
-    spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (batch_id = {int(batch_id)}) SELECT * FROM `{view}`")
-    spark.catalog.dropTempView(view)
+    folder = f"{growing_folder(spark, table, database)}/batch_id={int(batch_id)}"
+    df.write.mode("overwrite").parquet(folder)
+    attach_growing(spark, table, StructType(df.schema.fields).add("batch_id", LongType()), database, ["batch_id"])
+    return folder

@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reelgrid.contracts import RAW_RATINGS
-from reelgrid.sources.catalog import shared_dir
+from reelgrid.sources.catalog import database_folder
+from reelgrid.sources.files import is_file
 
+# Bytes of input files that one micro-batch takes, so that a first run over a long
+# history is cut into steps that can be resumed.
+BATCH_BYTES = 64 * 1024**3
 
 # Columns that place a streamed row in arrival order: file time, file, row in file.
 ARRIVAL_COLUMNS = ("__file_time", "__file", "__row")
@@ -23,7 +27,8 @@ def rating_stream(
 
     `path` is a folder that receives Parquet files, or one Parquet file (read
     through a one-file pattern of its folder, since a file stream watches
-    folders). `max_files_per_trigger` bounds the size of each micro-batch.
+    folders). A micro-batch takes `max_files_per_trigger` files, or by default
+    files of about `BATCH_BYTES` together.
     With `with_arrival`, each row also carries `ARRIVAL_COLUMNS` from the file
     source's metadata: the file's modification time, its path and the row's
     index in the file.
@@ -31,6 +36,8 @@ def rating_stream(
     reader = spark.readStream.schema(RAW_RATINGS).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(BATCH_BYTES))
     if is_file(spark, path):
         folder, name = os.path.split(path)
         reader = reader.option("basePath", folder)
@@ -46,16 +53,9 @@ def rating_stream(
     return events
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
-    """Whether `path` is a single file, on any file system that Spark reaches."""
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
-    return files.exists(target) and files.getFileStatus(target).isFile()
-
-
 def checkpoint_location(spark: SparkSession, database: str, name: str) -> str:
-    """Checkpoint folder of one stream query in the shared folder."""
-    return os.path.join(shared_dir(spark), "streams", database, name)
+    """Checkpoint folder of one stream query, beside the tables of its database."""
+    return os.path.join(database_folder(spark, database), "_streams", name)
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str, start=None) -> StreamingQuery:

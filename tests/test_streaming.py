@@ -176,8 +176,26 @@ def test_incremental_keeps_two_newest_snapshots(spark, sf001):
         # Consecutive slices of event time stand in for batches here.
         lo_s, hi_s = (int(dt.datetime(y, 1, 1, tzinfo=dt.timezone.utc).timestamp()) for y in (lo, hi))
         inc.apply(raw.where((F.col("timestamp") >= lo_s) & (F.col("timestamp") < hi_s)), i)
-    parts = [r[0] for r in spark.sql(f"SHOW PARTITIONS {db}.kept_state").collect()]
+    parts = sorted({f.split("/")[-2] for f in spark.read.table(f"{db}.kept_state").inputFiles()})
     assert parts == ["batch_id=2", "batch_id=3"]
     assert inc.applied_batches() == [0, 1, 2, 3]
     dated = raw.where(F.col("timestamp").isNotNull())
     assert inc.summary(movies).collect() == seasonal_summary(curate_ratings(dated), movies).collect()
+
+
+def test_daily_counts_drop_rows_that_are_too_late(spark):
+    from reelgrid.streaming.pipelines import stream_daily_rating_counts
+
+    folder = tempfile.mkdtemp(prefix="feed-")
+    day = 86400
+    # Made-up files, one micro-batch each: the third brings a row 39 days behind the newest event.
+    files = [[(1, 1, 4.0, 10), (1, 2, 4.0, 30 * day)], [(1, 3, 4.0, 40 * day)], [(2, 1, 4.0, 20), (2, 2, 4.0, 35 * day)], [(1, 9, 4.0, 60 * day)]]
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, "userId bigint, movieId bigint, rating double, timestamp bigint").coalesce(1).write.parquet(os.path.join(folder, f"part{i}"))
+        _add_files(folder, [f"part{i}"])
+        os.utime(os.path.join(folder, f"part{i}.parquet"), (1_000_000 + i * 100, 1_000_000 + i * 100))
+    db = workspace_database(spark, "tests_too_late")
+    out = stream_daily_rating_counts(spark, rating_stream(spark, folder, 1), "daily", db).collect()
+    start = dt.date(1970, 1, 1)
+    got = {(r["movieId"], (r["day"] - start).days): r["row_count"] for r in out}
+    assert got == {(1, 0): 1, (2, 30): 1, (2, 35): 1, (3, 40): 1}

@@ -1,5 +1,8 @@
 """Publishing, refresh, merges and quarantine: the laws of each write."""
 
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +11,7 @@ from reelgrid.contracts import RATINGS_CONTRACT
 from reelgrid.operators.curate import curate_movies, curate_ratings
 from reelgrid.operators.merge import classify_ratings, merge_into
 from reelgrid.plans import publishing, refresh, seasonal
-from reelgrid.sources.catalog import product_table, publish, qualified, read_product, workspace_database
+from reelgrid.sources.catalog import product_table, publish, qualified, read_product, stage, workspace_database
 from reelgrid.sources.tables import read_sources
 from tests.helpers import multiset
 
@@ -73,15 +76,57 @@ def test_merge_is_idempotent_in_any_split(spark):
     assert ratings[(1, 1)] in (3.0, 4.0) and ratings[(1, 2)] == 5.0 and ratings[(2, 1)] == 1.0
 
 
-def test_merge_recovers_from_stop_between_drop_and_rename(spark):
+def test_merge_ignores_a_snapshot_that_was_never_published(spark):
     db = workspace_database(spark, "tests_swap")
-    keys = ["k"]
-    merge_into(spark, spark.createDataFrame([(1, "a")], "k bigint, v string"), "t", keys, db)
-    # Simulate a stop after the old table was dropped: only the staging copy is left.
-    publish(spark.createDataFrame([(1, "a"), (2, "b")], "k bigint, v string"), "t__staging", db)
-    spark.sql(f"DROP TABLE {qualified('t', db)}")
-    merge_into(spark, spark.createDataFrame([(3, "c")], "k bigint, v string"), "t", keys, db)
-    assert sorted(tuple(r) for r in spark.read.table(qualified("t", db)).collect()) == [(1, "a"), (2, "b"), (3, "c")]
+    merge_into(spark, spark.createDataFrame([(1, "a")], "k bigint, v string"), "t", ["k"], db)
+    stage(spark.createDataFrame([(1, "a"), (2, "b")], "k bigint, v string"), "t", db)
+    merge_into(spark, spark.createDataFrame([(3, "c")], "k bigint, v string"), "t", ["k"], db)
+    assert sorted(tuple(r) for r in spark.read.table(qualified("t", db)).collect()) == [(1, "a"), (3, "c")]
+
+
+def test_tables_are_found_again_when_the_catalog_forgot_them(spark):
+    db = workspace_database(spark, "tests_forgotten")
+    publish(spark.createDataFrame([(1, "a")], "k bigint, v string"), "t", db, partition_by=["v"])
+    spark.sql(f"DROP VIEW {qualified('t', db)}")
+    merge_into(spark, spark.createDataFrame([(2, "b")], "k bigint, v string"), "t", ["k"], db)
+    assert sorted(tuple(r) for r in spark.read.table(qualified("t", db)).collect()) == [(1, "a"), (2, "b")]
+
+
+def test_an_empty_partitioned_table_keeps_its_columns(spark):
+    db = workspace_database(spark, "tests_empty")
+    publish(spark.createDataFrame([], "k bigint, v string"), "t", db, partition_by=["v"])
+    table = spark.read.table(qualified("t", db))
+    assert table.columns == ["k", "v"] and table.count() == 0
+
+
+SECOND_APPLICATION = """
+import sys
+from pyspark.sql import SparkSession
+from reelgrid.plans.publishing import movies_upsert_job
+from reelgrid.plans.streams import streaming_curated_ratings_job
+from reelgrid.sources.catalog import product_table, qualified, workspace_database
+shared, source = sys.argv[1:]
+spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").config("spark.sql.shuffle.partitions", "2")
+         .config("spark.checkpoint.dir", shared).config("spark.sql.session.timeZone", "UTC").getOrCreate())
+db = workspace_database(spark, scope=source)
+found = spark.read.table(qualified(product_table("notes", "ann"), db)).count() if spark.catalog.tableExists(f"{db}.ann_processed_notes") else 0
+if not found:
+    from reelgrid.sources.catalog import publish_product
+    publish_product(spark.range(3), "notes", "ann", db)
+print("RESULT", found, movies_upsert_job(spark, source).count(), streaming_curated_ratings_job(spark, source).count())
+"""
+
+
+def test_a_second_application_finds_tables_and_resumes_streams(sf0001, tmp_path):
+    def run():
+        command = [sys.executable, "-c", SECOND_APPLICATION, str(tmp_path), sf0001]
+        done = subprocess.run(command, capture_output=True, text=True, timeout=300, cwd=Path(__file__).parents[1])
+        assert done.returncode == 0, done.stderr[-3000:]
+        return next(line.split()[1:] for line in done.stdout.splitlines() if line.startswith("RESULT"))
+
+    first, second = run(), run()
+    assert (first[0], second[0]) == ("0", "3")
+    assert first[1:] == second[1:] and int(first[2]) > 0
 
 
 def test_quarantine_laws(spark):
@@ -136,7 +181,7 @@ def test_partitioned_merge_keeps_partitions_and_rows(spark):
     got = sorted((r["userId"], r["movieId"], r["rating"]) for r in out.collect())
     assert got == [(1, 1, 2.0), (1, 2, 3.0), (2, 1, 5.0)]
     assert out.columns == list(RATINGS_CONTRACT.schema.fieldNames())
-    parts = sorted(r[0] for r in spark.sql(f"SHOW PARTITIONS {db}.pm").collect())
+    parts = sorted({"/".join(f.split("/")[-3:-1]) for f in out.inputFiles()})
     assert parts == ["year=2010/month=12", "year=2011/month=1"]
 
 
@@ -154,9 +199,8 @@ def test_failed_publish_keeps_the_earlier_snapshot(spark):
 def test_stale_staging_table_never_replaces_a_newer_one(spark):
     db = workspace_database(spark, "tests_stale")
     stale, newer = (spark.createDataFrame([(k, v)], "k bigint, v string") for k, v in ((1, "old"), (1, "new")))
-    stale.write.saveAsTable(qualified("t__staging", db))
-    publish(newer, "other", db)
-    newer.write.saveAsTable(qualified("t", db))
+    stage(stale, "t", db)
+    publish(newer, "t", db)
     merge_into(spark, spark.createDataFrame([(2, "b")], "k bigint, v string"), "t", ["k"], db)
     assert sorted(tuple(r) for r in spark.read.table(qualified("t", db)).collect()) == [(1, "new"), (2, "b")]
 
