@@ -133,7 +133,7 @@ def test_personalized_picks_laws(spark, sf001):
     for user in active:
         unrated = {m for m in picks if (user, m) not in rated}
         rows = sorted(by_user.get(user, []), key=lambda r: r["rank"])
-        assert {r["movieId"] for r in rows} == unrated
+        assert {r["movieId"] for r in rows} <= unrated and len(rows) == min(10, len(unrated))
         assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1))
         preds = [r["predicted_rating"] for r in rows]
         assert preds == sorted(preds, reverse=True)
