@@ -14,10 +14,13 @@ from reelgrid.sources.catalog import (
     current_owner,
     owner_prefix,
     product_table,
+    promote,
     publish,
     publish_product,
     read_fresh,
     read_product,
+    stage,
+    stage_part,
     workspace_database,
 )
 from reelgrid.sources.tables import read_sources
@@ -84,15 +87,15 @@ def ratings_quarantine_job(spark: SparkSession, source_dir: str) -> DataFrame:
     s = read_sources(spark, source_dir)
     owner, database = current_owner(spark), workspace_database(spark, scope=source_dir)
     columns = RATINGS_CONTRACT.schema.fieldNames()
-    # Stored once by status, so that each table reads only its own rows of one classification.
+    # Written once; the two tables are its parts.
+    rows = classify_ratings(curate_ratings(s.ratings), s.movies).hint("rebalance", "status", *RATINGS_PARTITIONS)
     table = f"{owner}_classified_ratings"
-    publish(classify_ratings(curate_ratings(s.ratings), s.movies), table, database, partition_by=("status",))
-    classified = read_fresh(spark, table, database)
-    accepted = classified.where(F.col("status") == "accepted").select(*columns)
-    rejected = classified.where(F.col("status") == "rejected").select(*columns, "reason")
-    publish_ratings_by_month(spark, accepted, owner, database)
-    publish(rejected, quarantine_table(owner), database)
-    return classified
+    classified = stage(rows, table, database, partition_by=("status", *RATINGS_PARTITIONS))
+    accepted = stage_part(classified, product_table("ratings", owner), columns, "status = 'accepted'")
+    rejected = stage_part(classified, quarantine_table(owner), [*columns, "reason"], "status = 'rejected'")
+    for snapshot in (classified, accepted, rejected):
+        promote(snapshot)
+    return read_fresh(spark, table, database)
 
 
 def ratings_upsert_job(spark: SparkSession, source_dir: str) -> DataFrame:

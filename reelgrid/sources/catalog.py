@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from reelgrid.sources import files
 
 _NON_IDENTIFIER = re.compile(r"[^A-Za-z0-9_]")
-# In a published snapshot; holds the columns that the table's view selects.
+# In a published snapshot; holds the query that the table's view shows.
 _MARKER = "_PUBLISHED"
 # The one folder of a table that grows in place instead of being replaced.
 _GROWING = "rows"
@@ -115,7 +115,7 @@ class Staged:
     table: str
     database: str | None
     path: str
-    columns: str
+    query: str
 
 
 def _view_columns(schema: StructType, partition_by: Sequence[str]) -> str:
@@ -126,12 +126,18 @@ def _view_columns(schema: StructType, partition_by: Sequence[str]) -> str:
     )
 
 
-def stage(df: DataFrame, table: str, database: str | None = None, partition_by: Sequence[str] = ()) -> Staged:
-    """Write `df` as the next snapshot of `table`, to be shown by `promote`."""
-    spark = df.sparkSession
+def _next_snapshot(spark: SparkSession, table: str, database: str | None) -> str:
     folder = _table_folder(spark, table, database)
     numbers = [int(name[1:10]) for name in files.folder_names(spark, folder) if name.startswith("v")]
     path = os.path.join(folder, f"v{max(numbers, default=0) + 1:09d}-{uuid.uuid4().hex[:8]}")
+    _WRITTEN.setdefault(folder, []).append(path)
+    return path
+
+
+def stage(df: DataFrame, table: str, database: str | None = None, partition_by: Sequence[str] = ()) -> Staged:
+    """Write `df` as the next snapshot of `table`, to be shown by `promote`."""
+    spark = df.sparkSession
+    path = _next_snapshot(spark, table, database)
     try:
         df.write.partitionBy(*partition_by).parquet(path)
         if partition_by and not files.folder_names(spark, path):
@@ -139,9 +145,16 @@ def stage(df: DataFrame, table: str, database: str | None = None, partition_by:
             df.limit(0).write.mode("append").parquet(path)
     except Exception:
         files.delete_folder(spark, path)
+        _WRITTEN[_table_folder(spark, table, database)].remove(path)
         raise
-    _WRITTEN.setdefault(folder, []).append(path)
-    return Staged(spark, table, database, path, _view_columns(df.schema, partition_by))
+    return Staged(spark, table, database, path, f"SELECT {_view_columns(df.schema, partition_by)} FROM parquet.`{path}`")
+
+
+def stage_part(whole: Staged, table: str, columns: Sequence[str], condition: str) -> Staged:
+    """The rows of a staged snapshot that meet a SQL condition, as a table of their own without a second copy."""
+    path = _next_snapshot(whole.spark, table, whole.database)
+    names = ", ".join(f"`{c}`" for c in columns)
+    return Staged(whole.spark, table, whole.database, path, f"SELECT {names} FROM ({whole.query}) WHERE {condition}")
 
 
 def promote(staged: Staged) -> str:
@@ -152,7 +165,7 @@ def promote(staged: Staged) -> str:
     one can finish; those of other processes are never deleted.
     """
     spark = staged.spark
-    files.write_text(spark, os.path.join(staged.path, _MARKER), staged.columns)
+    files.write_text(spark, os.path.join(staged.path, _MARKER), staged.query)
     attach(spark, staged.table, staged.database)
     written = _WRITTEN[_table_folder(spark, staged.table, staged.database)]
     while len(written) > 2:
@@ -178,8 +191,7 @@ def attach(spark: SparkSession, table: str, database: str | None = None) -> bool
         if files.exists(spark, marker):
             key = (spark.sparkContext.applicationId, qualified(table, database))
             if _ATTACHED.get(key) != path or not spark.catalog.tableExists(key[1]):
-                columns = files.read_text(spark, marker)
-                spark.sql(f"CREATE OR REPLACE VIEW {key[1]} AS SELECT {columns} FROM parquet.`{path}`")
+                spark.sql(f"CREATE OR REPLACE VIEW {key[1]} AS {files.read_text(spark, marker)}")
                 _ATTACHED[key] = path
             return True
     return False
@@ -194,9 +206,10 @@ def attach_growing(
     spark: SparkSession, table: str, schema: StructType, database: str | None = None, partition_by: Sequence[str] = ()
 ) -> None:
     """Show the files in a table's growing folder under its name, from now on and in later applications."""
-    marker = os.path.join(growing_folder(spark, table, database), _MARKER)
+    folder = growing_folder(spark, table, database)
+    marker = os.path.join(folder, _MARKER)
     if not files.exists(spark, marker):
-        files.write_text(spark, marker, _view_columns(schema, partition_by))
+        files.write_text(spark, marker, f"SELECT {_view_columns(schema, partition_by)} FROM parquet.`{folder}`")
     attach(spark, table, database)
 
 

@@ -140,6 +140,19 @@ def test_quarantine_laws(spark):
     assert len(accepted) == len(set(accepted)) and all(None not in a for a in accepted)
 
 
+def test_quarantine_publishes_both_parts(spark, sf0001):
+    from reelgrid.sources.catalog import current_owner
+
+    rows = publishing.ratings_quarantine_job(spark, sf0001).collect()
+    db, owner = workspace_database(spark, scope=sf0001), current_owner(spark)
+    accepted = read_product(spark, "ratings", owner, db)
+    rejected = spark.read.table(qualified(publishing.quarantine_table(owner), db))
+    assert multiset(accepted.collect()) == multiset([tuple(r)[:6] for r in rows if r["status"] == "accepted"])
+    assert multiset(rejected.select("reason").collect()) == multiset([(r["reason"],) for r in rows if r["status"] == "rejected"])
+    plan = accepted.where("month = 12")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(" in plan and "= 12)" in plan.split("PartitionFilters")[1].split("]")[0]
+
+
 def test_owner_roundtrip_name(spark, sf001):
     back = publishing.owner_product_roundtrip_job(spark, sf001)
     db = workspace_database(spark, scope=sf001)
