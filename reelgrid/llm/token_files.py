@@ -28,7 +28,8 @@ from tokenizers import Tokenizer
 from reelgrid.sources.catalog import shared_dir
 
 BLOCK_TOKENS = 1 << 18
-_CACHED_WORDS = 3_000_000
+# About 200 MB in each Python worker.
+_CACHED_WORDS = 1_000_000
 BLOCKS = "part int, block int, doc_ids array<long>, lengths array<int>, control binary, data binary"
 # Length in bytes (1 to 4) of each of the four numbers that a control byte describes.
 LENGTHS = 1 + (np.arange(256, dtype=np.uint8)[:, None] >> np.array([0, 2, 4, 6], dtype=np.uint8) & 3)
