@@ -6,18 +6,21 @@ which keeps the length of the longest run of item words ending at each word. A
 run as long as a window means that every one of its words is part of a benchmark
 passage. So the cost per document follows its length, however many items there are.
 
-The automaton is the only thing sent to the executors. Benchmarks have a bounded
-size, which is checked before anything is read: a benchmark above `max_bytes` has to
-be passed in parts, each removing its own passages.
+The automaton is the only thing sent to the executors. A benchmark of more than
+`part_bytes` becomes several automata, and a worker holds one of them at a time: the
+texts pass through each, and what the automata find in a text is united before
+anything is decided about it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +28,7 @@ from pyspark.sql import functions as F
 # every byte's place, so word positions in it are positions in the text.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
 # An automaton takes about 150 bytes of memory per byte of benchmark text.
-MAX_BYTES = 2_000_000
+PART_BYTES = 2_000_000
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -153,32 +156,85 @@ def without_words(text: str, spans: list[tuple[int, int]]) -> str:
     return b"".join([*out, raw[at:]]).decode("utf-8", "surrogatepass")
 
 
-def build_automaton(benchmark: DataFrame, window: int, item_id: str = "item_id", text: str = "text", max_bytes: int = MAX_BYTES) -> ItemAutomaton:
-    """The automaton of a benchmark's items. Null texts have no words; an item without an id is found but not named."""
+def pieces(words: list[bytes], window: int, part_bytes: int) -> Iterator[list[bytes]]:
+    """An item's words in runs of about `part_bytes` at most. Runs share words, so that each window is whole in one of them."""
+    start = size = 0
+    for at, word in enumerate(words):
+        size += len(word) + 1
+        if size > part_bytes and at - start >= window:
+            yield words[start:at]
+            start = at - window + 1
+            size = sum(len(own) + 1 for own in words[start : at + 1])
+    yield words[start:]
+
+
+def item_parts(items: Iterable[tuple[object, str]], window: int, part_bytes: int) -> Iterator[list[tuple[object, list[bytes]]]]:
+    """Items with their words, in parts of about `part_bytes` at most; one empty part when there are no items."""
+    part: list[tuple[object, list[bytes]]] = []
+    size = 0
+    for item, text in items:
+        for words in pieces(words_of(text), window, part_bytes):
+            own = sum(map(len, words)) + len(words)
+            if part and size + own > part_bytes:
+                yield part
+                part, size = [], 0
+            part.append((item, words))
+            size += own
+    yield part
+
+
+def share_automata(benchmark: DataFrame, window: int, part_bytes: int, item_id: str = "item_id", text: str = "text") -> list[Broadcast]:
+    """The automata of a benchmark's items, built and sent one by one. Null texts have no words; an item without an id is found but not named."""
     items = benchmark.select(F.col(item_id).alias("item"), F.col(text).alias("text")).where(F.col("text").isNotNull())
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > max_bytes:
-        raise ValueError(f"the benchmark has {size} bytes of text, more than {max_bytes}: pass it in parts")
-    return ItemAutomaton(((row["item"], words_of(row["text"])) for row in items.distinct().collect()), window)
+    # Many items come partition by partition, so that the driver never holds them all.
+    rows = items.distinct().collect() if size <= part_bytes else items.distinct().toLocalIterator()
+    context = benchmark.sparkSession.sparkContext
+    return [context.broadcast(ItemAutomaton(part, window)) for part in item_parts(rows, window, part_bytes)]
 
 
-def passages(docs: DataFrame, automaton: ItemAutomaton) -> Callable[[Column], Column]:
-    """A function of a text column: struct (n_words, spans of hit words, items as sorted strings)."""
-    shared = docs.sparkSession.sparkContext.broadcast(automaton)
+def _matches(automaton: ItemAutomaton, words: list[bytes], starts: Iterable[int] | None, ends: Iterable[int] | None) -> tuple[list[tuple[int, int]], set]:
+    """What the automaton finds, its spans united with the earlier ones from `starts` to `ends`."""
+    spans, items = automaton.matches(words)
+    return (spans if starts is None else joined([*spans, *zip(map(int, starts), map(int, ends), strict=True)])), items
+
+
+def passages(shared: Broadcast) -> Callable[..., Column]:
+    """A function of a text column and of earlier spans' starts and ends: struct (n_words, spans of hit words, items as sorted strings)."""
 
     @F.pandas_udf("n_words long, spans array<struct<start:int,end:int>>, items array<string>")
-    def found(texts: pd.Series) -> pd.DataFrame:
+    def found(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
         rows = []
-        for text in texts:
+        for text, *earlier in zip(texts, starts, ends, strict=True):
             words = words_of(text)
-            spans, items = shared.value.matches(words)
+            spans, items = _matches(shared.value, words, *earlier)
             rows.append((len(words), [{"start": a, "end": b} for a, b in spans], sorted(str(item) for item in items if item is not None)))
         return pd.DataFrame(rows, columns=["n_words", "spans", "items"])
 
     return found
 
 
-def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def _with_earlier(docs: DataFrame, automata: list[Broadcast], text: str) -> DataFrame:
+    """`docs` with what `automata` find in each text as `_starts`, `_ends` and `_items`, null where they find nothing.
+
+    Each automaton reads the texts in tasks of its own. Findings are brought back to the
+    rows by the texts' digests, so rows that repeat a text or an id get theirs too.
+    """
+    nothing = {"_starts": "array<int>", "_ends": "array<int>", "_items": "array<string>"}
+    if not automata:
+        return docs.withColumns({name: F.lit(None).cast(kind) for name, kind in nothing.items()})
+    digest, none = F.sha2(F.col(text).cast("binary"), 256), F.lit(None).cast("array<int>")
+    each = [docs.select(digest.alias("_digest"), passages(shared)(F.col(text), none, none).alias("_found")) for shared in automata]
+    hits = reduce(DataFrame.union, each).where(F.size("_found.spans") > 0)
+    # Copies of a text have equal findings, which are combined before the shuffle.
+    united = hits.groupBy("_digest").agg(F.flatten(F.collect_set("_found.spans")).alias("_spans"), F.array_distinct(F.flatten(F.collect_set("_found.items"))).alias("_items"))
+    united = united.select("_digest", F.col("_spans.start").alias("_starts"), F.col("_spans.end").alias("_ends"), "_items")
+    return docs.withColumn("_digest", digest).join(united, "_digest", "left").drop("_digest")
+
+
+def find_passages(
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, doc_id: str = "doc_id", text: str = "text", part_bytes: int = PART_BYTES
+) -> DataFrame:
     """Per row of `docs`: (doc_id, n_words, spans, items).
 
     A window is `window` consecutive words of an item, or a shorter item as a whole.
@@ -186,8 +242,11 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, doc_i
     (start, end) from 0 with `end` left out; `items` are the ids of the items whose
     windows occur, sorted as strings. Null and empty texts have no words.
     """
-    found = passages(docs, build_automaton(benchmark, window))
-    return docs.select(F.col(doc_id), found(F.col(text)).alias("_found")).select(doc_id, "_found.*")
+    *others, last = share_automata(benchmark, window, part_bytes)
+    rows = _with_earlier(docs.select(F.col(doc_id), F.col(text).alias("_text")), others, "_text")
+    found = rows.select(doc_id, passages(last)("_text", "_starts", "_ends").alias("_found"), "_items")
+    items = F.when(F.col("_items").isNull(), F.col("_found.items")).otherwise(F.array_sort(F.array_union("_found.items", "_items")))
+    return found.select(doc_id, "_found.n_words", "_found.spans", items.alias("items"))
 
 
 def remove_passages(
@@ -197,6 +256,7 @@ def remove_passages(
     max_coverage: float = 0.5,
     text: str = "text",
     n_chars: str = "n_chars",
+    part_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """`docs` without benchmark passages; same columns.
 
@@ -204,19 +264,19 @@ def remove_passages(
     A document is dropped when such runs cover more than `max_coverage` of its words.
     Column `n_chars`, if there, follows a changed text. Other rows stay as they are.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(build_automaton(benchmark, window))
+    *others, last = share_automata(benchmark, window, part_bytes)
 
     @F.pandas_udf("coverage double, text string")
-    def clean(texts: pd.Series) -> pd.DataFrame:
+    def clean(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
         rows = []
-        for value in texts:
+        for value, *earlier in zip(texts, starts, ends, strict=True):
             words = words_of(value)
-            spans, _ = shared.value.matches(words)
+            spans, _ = _matches(last.value, words, *earlier)
             share = sum(end - start for start, end in spans) / max(1, len(words))
             rows.append((share, without_words(value, spans) if 0 < share <= max_coverage else None))
         return pd.DataFrame(rows, columns=["coverage", "text"])
 
-    cleaned = docs.withColumn("_clean", clean(F.col(text))).where(F.col("_clean.coverage") <= max_coverage)
+    cleaned = _with_earlier(docs, others, text).withColumn("_clean", clean(F.col(text), "_starts", "_ends")).where(F.col("_clean.coverage") <= max_coverage)
     changed = F.col("_clean.coverage") > 0
     columns = {text: F.when(changed, F.col("_clean.text")).otherwise(F.col(text))}
     if n_chars in docs.columns:

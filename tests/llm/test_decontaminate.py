@@ -56,6 +56,33 @@ def test_passages_are_found_and_removed(spark):
     assert remove_passages(docs, benchmark).count() == docs.count() - 1
 
 
+def test_a_benchmark_in_parts_counts_as_one(spark):
+    """Items of several parts, one of them longer than a part, cover a text together."""
+    rng = random.Random(4)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(6))
+    items = [(i, " ".join(word() for _ in range(n))) for i, n in enumerate([12, 14, 200, 3, 11, 12])]
+    first, second, long = (items[i][1] for i in (0, 1, 2))
+    plain = " ".join(word() for _ in range(30))
+    # Two items make up most of the third text, either alone less than half.
+    texts = [long, f"{plain} {first}", f"{first} {plain[:139]} {second}", f"{plain} {items[3][1]} {plain} {items[5][1]}", plain, *[f"{plain} {second}"] * 3, *odd_texts()]
+    docs = documents(spark, texts)
+    benchmark = spark.createDataFrame([*items, (None, items[4][1]), (9, None)], "item_id long, text string")
+    ordered = lambda df: sorted(map(repr, df.collect()))
+    whole, parts = (ordered(find_passages(docs, benchmark, part_bytes=size)) for size in (10**6, 300))
+    assert whole == parts and len(parts) == len(texts)
+    found = {r.doc_id: (r.spans, r.items) for r in find_passages(docs.where("doc_id < 5"), benchmark, part_bytes=300).collect()}
+    assert found[0] == ([(0, 200)], ["2"]) and found[2] == ([(0, 12), (32, 46)], ["0", "1"]) and found[4] == ([], [])
+    whole, parts = (remove_passages(docs, benchmark, part_bytes=size) for size in (10**6, 300))
+    assert ordered(whole) == ordered(parts) and parts.columns == docs.columns
+    assert parts.where("doc_id in (0, 2)").count() == 0
+
+
+def test_a_benchmark_above_two_megabytes_is_taken(spark):
+    item = "Which of the seven small planets turns the other way around the sun"
+    benchmark = spark.createDataFrame([(1, item), (2, "filler" * 350_000)], "item_id long, text string")
+    assert [r.items for r in find_passages(documents(spark, [item]), benchmark).collect()] == [["1"]]
+
+
 def test_empty_tables(spark):
     docs, nothing = documents(spark, ["some text"]), spark.createDataFrame([], "item_id long, text string")
     assert remove_passages(docs, nothing).collect() == docs.collect()
