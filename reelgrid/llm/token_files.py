@@ -52,13 +52,18 @@ class WordTokenizer:
 
     def word_ids(self, word: str) -> list[int]:
         letters = word.rstrip(string.punctuation)
-        if letters and letters != word and letters.isalpha():
+        # Normalising can end a word with a mark, as in Turkish capitals, which the tokenizer joins with the punctuation.
+        if letters != word and letters.isalpha() and (letters.isascii() or self.normalised(letters).isalpha()):
             return [*self.known(letters), *self.known(word[len(letters) :])]
         if word.isascii() and word.isalpha():
             # Nothing but lower-casing happens to such a word before the model sees it.
             return [token.id for token in self.tokenizer.model.tokenize(word.lower())]
         return self.tokenizer.encode(word, add_special_tokens=False).ids
 
+    def normalised(self, word: str) -> str:
+        normalizer = self.tokenizer.normalizer
+        return normalizer.normalize_str(word) if normalizer else word
+
     def known(self, word: str) -> array:
         at = self.index[word]
         return self.ids[self.ends[at] : self.ends[at + 1]]
