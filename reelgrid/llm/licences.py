@@ -15,27 +15,61 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Names of licences in notices, normalised, by the identifier of a notice with them.
+_GPL = ("gnu general public license version {}", "gnu general public license v{}", "gnu general public license {} 0", "gnu general public license v{} 0", "gnu gpl version {}", "gnu gpl v{}", "gnu gplv{}", "gnu gpl {} 0", "gpl version {}", "gpl v{}", "gplv{}", "gpl {}", "gpl {} 0", "gpl v{} 0")
+_LATER = (" or later", " or later version", " or any later version", " or at your option any later version")
+_NAMES = {
+    "mit-notice": ("mit", "mit open source", "mit expat", "expat"),
+    "apache-notice": ("apache 2", "apache 2 0", "apache v2", "apache v2 0", "apache version 2 0", "apache license 2 0", "apache license v2 0", "apache license version 2", "apache license version 2 0", "apache software license version 2 0"),
+    "bsd2-notice": ("bsd 2 clause", "2 clause bsd", "two clause bsd", "simplified bsd", "bsd 2 clause simplified"),
+    "bsd3-notice": ("bsd 3 clause", "3 clause bsd", "three clause bsd", "new bsd", "modified bsd", "revised bsd", "bsd 3 clause new or revised"),
+    "gpl3-notice": (*(name.format(3) for name in _GPL), *(name.format(3) + " only" for name in _GPL)),
+    "gpl3-or-later": tuple(name.format(3) + later for name in _GPL for later in _LATER),
+    "gpl2-or-later": tuple(name.format(2) + later for name in _GPL for later in _LATER),
+    "cc-by-notice": ("cc by 4 0", "cc by 4 0 international", "creative commons attribution 4 0", "creative commons attribution 4 0 international"),
+    "cc-by-nc-notice": ("cc by nc 4 0", "cc by nc 4 0 international", "creative commons attribution noncommercial 4 0", "creative commons attribution noncommercial 4 0 international"),
+}
+_NOTICES = {
+    f"{verb} under {article}{name}{noun}": identifier
+    for identifier, names in _NAMES.items()
+    for name in names
+    for verb in ("licensed", "released", "distributed", "published", "available", "made available", "provided")
+    for article in ("", "the ", "a ", "an ", "the terms of the ")
+    for noun in ("", " license", " licence")
+}
+_SPDX = {
+    "mit": "mit-notice", "apache 2 0": "apache-notice", "bsd 2 clause": "bsd2-notice", "bsd 3 clause": "bsd3-notice", "gpl 3 0 only": "gpl3-notice", "gpl 3 0": "gpl3-notice",
+    "gpl 3 0 or later": "gpl3-or-later", "gpl 2 0 or later": "gpl2-or-later", "cc by 4 0": "cc-by-notice", "cc by nc 4 0": "cc-by-nc-notice",
+}
+_GPL_GRANT = "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation"
+_ENDORSE = "may be used to endorse or promote products derived from this software without specific prior written permission"
+
 # Known sentences, normalised, and their identifiers.
 SENTENCES = {
-    "released under the mit license": "mit-notice",
-    "licensed under the mit license": "mit-notice",
-    "this project is licensed under the mit license": "mit-notice",
+    **_NOTICES,
+    **{f"spdx license identifier {name}": identifier for name, identifier in _SPDX.items()},
     "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions": "mit-grant",
     "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software": "mit-condition",
-    "licensed under the apache license version 2 0": "apache-notice",
     "licensed under the apache license version 2 0 the license": "apache-notice",
+    "the asf licenses this file to you under the apache license version 2 0 the license": "apache-notice",
     "you may not use this file except in compliance with the license": "apache-condition",
-    "this work is licensed under the gnu general public license version 3": "gpl3-notice",
-    "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version": "gpl3-or-later",
-    "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version": "gpl2-or-later",
-    "licensed under cc by nc 4 0": "cc-by-nc-notice",
-    "licensed under cc by 4 0": "cc-by-notice",
-    "this work is licensed under a creative commons attribution 4 0 international license": "cc-by-notice",
-    "this work is licensed under a creative commons attribution noncommercial 4 0 international license": "cc-by-nc-notice",
+    # A notice separates the version by a comma or by a semicolon, which ends a sentence here.
+    _GPL_GRANT: "gpl-grant",
+    "version 3 of the license": "gpl3-version",
+    f"{_GPL_GRANT} version 3": "gpl3-notice",
+    f"{_GPL_GRANT} version 3 of the license": "gpl3-notice",
+    **{f"either version {n}{of} or at your option any later version": f"gpl{n}-later-version" for n in (2, 3) for of in ("", " of the license")},
+    **{f"{_GPL_GRANT} either version {n}{of} or at your option any later version": f"gpl{n}-or-later" for n in (2, 3) for of in ("", " of the license")},
+    **{
+        f"by exercising the licensed rights defined below you accept and agree to be bound by the terms and conditions of this creative commons {name} 4 0 international public license public license": identifier
+        for name, identifier in (("attribution", "cc-by-notice"), ("attribution noncommercial", "cc-by-nc-notice"))
+    },
     "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met": "bsd-grant",
     "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer": "bsd-source",
     "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution": "bsd-binary",
-    "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission": "bsd-endorsement",
+    **{f"neither the name of the {holder} nor the names of its contributors {_ENDORSE}": "bsd-endorsement" for holder in ("copyright holder", "copyright owner", "author", "university", "organization", "project")},
+    # The end of the sentence after a holder such as 'Example Inc.'
+    f"nor the names of its contributors {_ENDORSE}": "bsd-endorsement",
     "all rights reserved": "rights-reserved",
 }
 
@@ -48,21 +82,31 @@ RULES = {
     ("apache-notice", "apache-condition"): ("Apache-2.0", "permissive"),
     ("bsd-grant", "bsd-source", "bsd-binary"): ("BSD-2-Clause", "permissive"),
     ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorsement"): ("BSD-3-Clause", "permissive"),
+    ("bsd2-notice",): ("BSD-2-Clause", "permissive"),
+    ("bsd3-notice",): ("BSD-3-Clause", "permissive"),
     ("gpl3-notice",): ("GPL-3.0-only", "copyleft"),
     ("gpl3-or-later",): ("GPL-3.0-or-later", "copyleft"),
     ("gpl2-or-later",): ("GPL-2.0-or-later", "copyleft"),
+    ("gpl-grant", "gpl3-version"): ("GPL-3.0-only", "copyleft"),
+    ("gpl-grant", "gpl3-later-version"): ("GPL-3.0-or-later", "copyleft"),
+    ("gpl-grant", "gpl2-later-version"): ("GPL-2.0-or-later", "copyleft"),
     ("cc-by-notice",): ("CC-BY-4.0", "permissive"),
     ("cc-by-nc-notice",): ("CC-BY-NC-4.0", "non-commercial"),
     ("rights-reserved",): ("LicenseRef-all-rights-reserved", "reserved"),
 }
 
-_SENTENCE_END = re.compile(r"(?<=[.!?:;])\s+|\n\s*\n")
+_SENTENCE_END = re.compile(r"(?<=[.!?:;])(?<!SPDX-License-Identifier:)\s+|\n\s*\n")
+# What a notice may say before and after the licence: 'This project is', 'see the LICENSE file for details'.
+_FRAME = re.compile(
+    r"^(?:(?:this|the|our) (?:source |sample )?(?:project|software|program|library|package|module|tool|code|repository|repo|file|work|material|document|content|dataset|data|app|application|plugin|article|book|text) is |it is )"
+    r"|(?: please)? (?:see|refer to) (?:the )?(?:accompanying |included )?(?:license|licence|copying)(?: md| txt| rst)?(?: file)?(?: for [a-z ]{1,40})?$"
+)
 _NOT_WORDS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
 
 
 def normalised(sentence: str) -> str:
-    """Lower-case words with one space between them."""
-    return b" ".join(sentence.encode("utf-8", "surrogatepass").translate(_NOT_WORDS).split()).decode("utf-8", "surrogatepass")
+    """Lower-case words with one space between them. A plus sign, as in 'GPLv3+', stands for later versions."""
+    return b" ".join(sentence.replace("+", " or later ").encode("utf-8", "surrogatepass").translate(_NOT_WORDS).split()).decode("utf-8", "surrogatepass")
 
 
 class LicenceRules:
@@ -73,6 +117,11 @@ class LicenceRules:
         self.longest = max(map(len, self.sentences), default=0) * 2
         self.rules = sorted(rules.items(), key=lambda rule: (-len(rule[0]), rule[0]))
 
+    def identifier(self, sentence: str) -> str | None:
+        """Identifier of a known sentence, which a notice may frame by its subject and a pointer to the licence file."""
+        words = normalised(sentence)
+        return self.sentences.get(words) or (self.sentences.get(_FRAME.sub("", words)) if " under " in words else None)
+
     def identifiers(self, text: str | None) -> list[str]:
         """Identifiers of the known sentences in the order of the text. A sentence may wrap over lines or share them with others."""
         found = []
@@ -81,10 +130,10 @@ class LicenceRules:
             for i, line in enumerate(lines):
                 # A line break may end a heading or wrap a sentence: a known sentence is a line, or runs on to the end.
                 rest = "\n".join(lines[i:]) if sum(map(len, lines[i:])) <= self.longest else ""
-                if name := self.sentences.get(normalised(rest)):
+                if name := self.identifier(rest):
                     found.append(name)
                     break
-                if name := self.sentences.get(normalised(line)):
+                if name := self.identifier(line):
                     found.append(name)
         return found
 

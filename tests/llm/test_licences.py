@@ -1,3 +1,5 @@
+import pytest
+
 from reelgrid.llm.licences import RULES, SENTENCES, LicenceRules, scan_licences
 from tests.llm.helpers import documents, odd_texts
 
@@ -12,6 +14,84 @@ The above copyright notice and this permission notice shall be included in all
 copies or substantial portions of the Software."""
 
 
+APACHE = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at"""
+
+BSD_2 = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+
+BSD_3 = f"""{BSD_2}
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+
+GPL_2 = """    This program is free software; you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation; either version 2 of the License, or
+    (at your option) any later version.
+
+    This program is distributed in the hope that it will be useful,"""
+
+GPL_3 = """    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version.
+"""
+
+NOTICES = {
+    ("mit-notice",): "This project is licensed under the MIT License - see the LICENSE.md file for details.",
+    ("mit-grant", "mit-condition"): MIT,
+    ("apache-notice",): "Licensed under the Apache License, Version 2.0.",
+    ("apache-notice", "apache-condition"): APACHE,
+    ("bsd-grant", "bsd-source", "bsd-binary"): BSD_2,
+    ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorsement"): BSD_3,
+    ("bsd2-notice",): "Released under the BSD 2-Clause License.",
+    ("bsd3-notice",): "This software is distributed under the 3-clause BSD license. See LICENSE.",
+    ("gpl3-notice",): "This work is licensed under the GNU General Public License, version 3.",
+    ("gpl3-or-later",): GPL_3,
+    ("gpl2-or-later",): GPL_2.replace("Foundation;", "Foundation,"),
+    ("gpl-grant", "gpl3-version"): GPL_2.replace("either version 2 of the License, or\n    (at your option) any later version", "version 3 of the License"),
+    ("gpl-grant", "gpl3-later-version"): GPL_2.replace("version 2", "version 3"),
+    ("gpl-grant", "gpl2-later-version"): GPL_2,
+    ("cc-by-notice",): "This work is licensed under the Creative Commons Attribution 4.0 International License. To view a copy of this license, visit",
+    ("cc-by-nc-notice",): "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    ("rights-reserved",): "Some text. All rights reserved.",
+}
+
+
+@pytest.mark.parametrize("rule", RULES, ids="+".join)
+def test_every_rule_finds_its_notice(rule):
+    rules = LicenceRules(SENTENCES, RULES)
+    found = rules.identifiers(f"A heading\n\n{NOTICES[rule]}\n\nMore text.")
+    assert tuple(found) == rule and rules.match(found) == [RULES[rule]]
+
+
+@pytest.mark.parametrize("text, licence", [
+    ("The code is released under the Apache 2.0 license, see LICENSE for details.", ["Apache-2.0"]),
+    ("// SPDX-License-Identifier: MIT\n#include <stdio.h>", ["MIT"]),
+    ("/* SPDX-License-Identifier: GPL-2.0+ */", ["GPL-2.0-or-later"]),
+    ("Licensed under the GPLv3+.", ["GPL-3.0-or-later"]),
+    ("It is available under the terms of the GNU General Public License v2.0 or later.", ["GPL-2.0-or-later"]),
+    (BSD_3.replace("the copyright holder", "Example Inc."), ["BSD-3-Clause"]),
+    ("This project is not licensed under the MIT License.", []),
+    ("Licensed under the GNU Lesser General Public License, version 3.", []),
+    ("Der Film\nmit\nMusik", []),
+])
+def test_usual_wordings(text, licence):
+    rules = LicenceRules(SENTENCES, RULES)
+    assert [name for name, _ in rules.match(rules.identifiers(text))] == licence
+
+
 def test_licences_are_found_in_order(spark):
     texts = [
         f"A heading\n{MIT}\n", "Some text.\nLicensed under the Apache License, Version 2.0.\nMore text.", "A title\nLicensed under CC BY-NC 4.0.\nfollows. All rights reserved.",
