@@ -114,8 +114,8 @@ def _probes(classifier: PartClassifier, vectors: np.ndarray, neighbours: np.ndar
     return int(np.quantile(needed, coverage, method="higher")) + 1
 
 
-def usable_vectors(table: DataFrame, vec_id: str, vector: str) -> DataFrame:
-    """(vec_id, v) of finite vectors other than zero, one per id and all of the commonest length.
+def usable_vectors(table: DataFrame, vec_id: str, vector: str, length: int | None = None) -> DataFrame:
+    """(vec_id, v) of finite vectors other than zero, one per id and all of the given length, or else of the commonest.
 
     Of rows that repeat an id the one with the smallest vector in array order counts.
     """
@@ -124,6 +124,8 @@ def usable_vectors(table: DataFrame, vec_id: str, vector: str) -> DataFrame:
     rows = table.select(F.col(vec_id).cast("long").alias("vec_id"), F.col(vector).cast("array<double>").alias("v")).where(
         F.col("vec_id").isNotNull() & v.isNotNull() & F.coalesce(whole, F.lit(False)) & F.exists(v, lambda x: x != 0)
     )
+    if length is not None:
+        return rows.where(F.size("v") == length).groupBy("vec_id").agg(F.min("v").alias("v"))
     rows = cut(rows.groupBy("vec_id").agg(F.min("v").alias("v")))
     common = rows.groupBy(F.size("v").alias("length")).count().orderBy(F.desc("count"), F.desc("length")).first()
     return rows.where(F.size("v") == (common["length"] if common else 0))
@@ -168,7 +170,7 @@ def search(
     smallest hashes of their ids, and holds every row. Each query visits so many parts
     that `coverage` of the neighbours within the sample are reached, and more if those
     hold fewer than k rows. Vectors that are null, zero, not finite or of an unusual
-    length take no part, neither as rows nor as queries.
+    length take no part as rows, nor as queries those of another length than the rows.
     """
     spark = table.sparkSession
     rows = usable_vectors(table, vec_id, vector)
@@ -195,7 +197,7 @@ def search(
     sizes = dict(indexed.groupBy("part").count().collect())
     size_of = F.array(*[F.lit(sizes.get(part, 0)) for part in range(parts)])
 
-    asked = usable_vectors(queries, vec_id, vector).where(F.size("v") == vectors.shape[1]).withColumn("order", ranked_parts("v"))
+    asked = usable_vectors(queries, vec_id, vector, vectors.shape[1]).withColumn("order", ranked_parts("v"))
     reached = F.transform("order", lambda part, i: F.aggregate(F.slice("order", 1, i), F.lit(0).cast("long"), lambda total, p: total + F.get(size_of, p)))
     visits = F.arrays_zip(F.col("order").alias("part"), reached.alias("before"))
     asked = asked.select("vec_id", "v", F.posexplode(visits).alias("place", "visit")).where((F.col("place") < probes) | (F.col("visit.before") <= k))

@@ -39,6 +39,13 @@ def test_odd_rows(spark):
     assert search(table.limit(0), table.limit(0)).collect() == []
 
 
+def test_queries_follow_the_length_of_the_table(spark):
+    """Most queries have another length than the rows."""
+    table = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(5)], "vec_id long, embedding array<double>")
+    queries = spark.createDataFrame([(0, [0.0, 1.0]), (1, [1.0]), (2, [2.0])], table.schema)
+    assert [tuple(r) for r in search(queries, table, k=1).collect()] == [(0, 1, 1, 1.0)]
+
+
 def test_parts_are_balanced_and_keep_neighbours_together():
     rng = np.random.default_rng(8)
     vectors = rng.normal(size=(1200, 2))
