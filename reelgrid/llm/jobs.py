@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reelgrid.llm import (
     decontaminate,
+    importance,
     licences,
     line_dedup,
     mixture,
@@ -22,6 +23,7 @@ from reelgrid.llm import (
     placement,
     quality,
     token_files,
+    toxicity,
     url_rules,
 )
 from reelgrid.sources.catalog import shared_dir
@@ -112,3 +114,17 @@ def mix_sources_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The corpus with its sources tempered towards equal shares: every document as often as drawn, shuffled."""
     docs = read_source(spark, source_dir, "documents")
     return mixture.mix_sources(docs, mixture.tempered_weights(docs))
+
+
+def draw_like_benchmark_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Importance of every document for resembling the benchmark's texts, and the rank of the tenth that is drawn."""
+    docs, benchmark = read_source(spark, source_dir, "documents"), read_source(spark, source_dir, "benchmark")
+    return importance.rank_by_importance(docs, benchmark, percent=10, n=1, buckets=10_000, min_words=20, seed=2024)
+
+
+def score_toxicity_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity score and decision of every document, learned from the labels that are not held out."""
+    docs = read_source(spark, source_dir, "documents").select("doc_id", "text")
+    labels = read_source(spark, source_dir, "labels").where(~held_out(F.col("doc_id")))
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels))
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
