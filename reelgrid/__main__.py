@@ -9,9 +9,9 @@ from __future__ import annotations
 import argparse
 import sys
 
-from reelgrid.plans import analytics, curation, models, publishing, quality, refresh, seasonal, steps, streams
+from reelgrid.plans import analytics, curation, models, publishing, quality, refresh, seasonal, steps, streams, teams
 
-_MODULES = (curation, seasonal, quality, analytics, publishing, refresh, streams, models, steps)
+_MODULES = (curation, seasonal, quality, analytics, publishing, refresh, streams, models, steps, teams)
 
 
 def available_jobs() -> dict:

@@ -2,8 +2,8 @@
 
 Without a transactional table format, a merge builds the next snapshot (current
 rows plus the batch, one row per key) and swaps it in with
-`reelgrid.sources.catalog.publish`. Of a partitioned table only the partitions
-that the batch touches are read and written. One row per key is chosen with an
+`reelgrid.sources.catalog.publish`. So a merge costs one read and one write of
+the whole table, and a failed one leaves the table as it was. One row per key is chosen with an
 aggregation (`max_by` over a batch priority), which combines map-side, so a
 key repeated many times never lands in one task as a whole.
 """
@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelgrid.sources.catalog import in_partitions, partition_names, publish, read_fresh, replace_partitions, table_exists
+from reelgrid.sources.catalog import publish, read_fresh, table_exists
 
 _PRIORITY = "__merge_priority"
 
@@ -48,26 +48,17 @@ def merge_into(
     take the batch's values. Rows with a NULL key are not merged.
 
     Merging the same rows again, in any split or order, leaves the same keys
-    and no duplicates. `partition_by` are integer columns that follow from the key, as
-    year and month follow from a time, so that a key never changes its partition.
-    Returns the merged table as stored.
+    and no duplicates. Rows of the current table without a key, which only another
+    writer can have left there, go. Returns the merged table as stored.
     """
     columns = updates.columns
-    batch = non_null_keys(updates, keys).withColumn(_PRIORITY, F.lit(1))
-    exists = table_exists(spark, table, database)
-    touched = partition_names(batch, partition_by) if exists and partition_by else []
-    if exists:
-        current = non_null_keys(read_fresh(spark, table, database).select(*columns), keys)
-        if partition_by:
-            current = current.where(in_partitions(partition_by, touched))
-        batch = current.withColumn(_PRIORITY, F.lit(0)).unionByName(batch)
-    merged = one_row_per_key(batch, keys, _PRIORITY).select(*columns)
+    batch = updates.withColumn(_PRIORITY, F.lit(1))
+    if table_exists(spark, table, database):
+        batch = read_fresh(spark, table, database).select(*columns).withColumn(_PRIORITY, F.lit(0)).unionByName(batch)
+    merged = one_row_per_key(non_null_keys(batch, keys), keys, _PRIORITY).select(*columns)
     if partition_by:
         merged = merged.hint("rebalance", *partition_by)
-    if touched:
-        replace_partitions(merged, table, database, partition_by, touched)
-    elif not (exists and partition_by):
-        publish(merged, table, database, partition_by)
+    publish(merged, table, database, partition_by)
     return read_fresh(spark, table, database).select(*columns)
 
 

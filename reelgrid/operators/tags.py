@@ -1,16 +1,18 @@
 """Tag relevance views: theme profiles per movie, best movies per tag, label
-distributions and near-duplicate tag texts."""
+distributions, drift over the decades and near-duplicate tag texts."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelgrid.functions.binning import RELEVANCE_LABELS, UNKNOWN_LABEL
 from reelgrid.operators.profiles import top_k
-from reelgrid.operators.seasonal import DEFAULT_TAG
+from reelgrid.operators.seasonal import DEFAULT_BUCKETS, DEFAULT_TAG
 
 
 def scored_tags(tags: DataFrame) -> DataFrame:
@@ -97,3 +99,21 @@ def tag_near_duplicates(tags: DataFrame) -> DataFrame:
         .withColumn("tag_count", F.size("tag_ids").cast("bigint"))
         .where(F.col("tag_count") >= 2)
     )
+
+
+def tag_relevance_drift(tags: DataFrame, movies: DataFrame, buckets: Sequence[str] = DEFAULT_BUCKETS) -> DataFrame:
+    """Per tag and release decade, the mean relevance of its strongly tied movies and the change since the tag's decade before.
+
+    A movie counts once per tag and decade, and in each decade that the catalog lists it with.
+    The decade before is the nearest earlier one with such movies, across gaps.
+    """
+    strong = tags.where(F.col("relevance_bucket").isin(*buckets)).dropDuplicates(["movieId", "tagId"])
+    decades = movies.where(F.col("year").isNotNull()).select("movieId", (F.floor(F.col("year") / 10) * 10).cast("int").alias("decade")).distinct()
+    means = (
+        strong.join(decades, "movieId")
+        .groupBy("tagId", "tag_names", "decade")
+        .agg(F.count(F.lit(1)).alias("movie_count"), F.avg("relevance").alias("average_relevance"))
+    )
+    # A tag has one row per decade.
+    before = F.lag("average_relevance").over(Window.partitionBy("tagId").orderBy("decade"))
+    return means.withColumn("change_ratio", F.col("average_relevance") / before)

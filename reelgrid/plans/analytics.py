@@ -5,9 +5,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelgrid.operators import approx, integrity, profiles, tags
+from reelgrid.operators import approx, coviewing, films, integrity, profiles, tag_tastes, tags
 from reelgrid.operators.curate import curate_movies, curate_ratings, curate_tags, titles_without_year
 from reelgrid.plans.curation import CURATED_MOVIES_SQL, CURATED_RATINGS_SQL, CURATED_TAGS_SQL
+from reelgrid.sources.catalog import shared_dir
 from reelgrid.sources.tables import read_sources
 
 
@@ -66,6 +67,31 @@ def tag_top_movies_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return tags.tag_top_movies(curate_tags(s.genome_scores, s.genome_tags), curate_movies(s.movies))
 
 
+def tag_relevance_drift_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How strongly each tag marks its movies, decade by decade of release."""
+    s = read_sources(spark, source_dir)
+    return tags.tag_relevance_drift(curate_tags(s.genome_scores, s.genome_tags), curate_movies(s.movies))
+
+
+def user_tag_profile_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten tags that mark the movies each active user rates highest."""
+    shared_dir(spark)
+    s = read_sources(spark, source_dir)
+    return tag_tastes.user_tag_profile(s.ratings, curate_tags(s.genome_scores, s.genome_tags))
+
+
+def also_liked_movies_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each frequently rated movie, the ten movies most liked by the same viewers."""
+    shared_dir(spark)
+    return coviewing.also_liked_movies(read_sources(spark, source_dir).ratings)
+
+
+def merged_movie_ratings_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ratings of each film over all ids that the catalog lists it under."""
+    s = read_sources(spark, source_dir)
+    return films.merged_movie_ratings(s.ratings, curate_movies(s.movies))
+
+
 def tag_bucket_distribution_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows per relevance label of every tag, one wide row per tag."""
     s = read_sources(spark, source_dir)
@@ -338,3 +364,26 @@ SELECT userId, rating_count, CAST(month_count AS BIGINT) AS month_count, month_c
        (month_count / rating_count) / (SELECT share FROM o) AS lift
 FROM u WHERE rating_count >= 20
 """
+
+# DuckDB SQL of each tag's mean relevance by release decade, and its change since the decade before.
+TAG_RELEVANCE_DRIFT_SQL = f"""
+WITH strong AS (SELECT DISTINCT movieId, tagId, tag_names, relevance FROM ({CURATED_TAGS_SQL}) WHERE relevance_bucket IN ('Very High', 'Excellent')),
+decades AS (SELECT DISTINCT movieId, CAST(floor(year / 10) * 10 AS INT) AS decade FROM ({CURATED_MOVIES_SQL}) WHERE year IS NOT NULL),
+means AS (SELECT tagId, tag_names, decade, count(*) AS movie_count, avg(relevance) AS average_relevance
+          FROM strong JOIN decades USING (movieId) GROUP BY ALL)
+SELECT *, average_relevance / lag(average_relevance) OVER (PARTITION BY tagId ORDER BY decade) AS change_ratio FROM means
+"""
+
+# DuckDB SQL of the ten movies most liked by the same viewers, for each frequently rated movie.
+ALSO_LIKED_MOVIES_SQL = """
+WITH frequent AS (SELECT movieId FROM ratings WHERE movieId IS NOT NULL AND rating IS NOT NULL GROUP BY movieId HAVING count(*) >= 100),
+liked AS (SELECT DISTINCT userId, movieId FROM ratings JOIN frequent USING (movieId) WHERE userId IS NOT NULL AND rating >= 4.0),
+fans AS (SELECT movieId, count(*) AS n FROM liked GROUP BY movieId),
+pairs AS (SELECT a.movieId, b.movieId AS other_movieId, count(*) AS common_users
+          FROM liked a JOIN liked b ON a.userId = b.userId AND a.movieId <> b.movieId GROUP BY ALL),
+scored AS (SELECT pairs.*, common_users / (x.n + y.n - common_users) AS similarity
+           FROM pairs JOIN fans x ON x.movieId = pairs.movieId JOIN fans y ON y.movieId = other_movieId)
+SELECT movieId, CAST(row_number() OVER (PARTITION BY movieId ORDER BY similarity DESC, other_movieId) AS INT) AS rank,
+       other_movieId, common_users, similarity
+FROM scored QUALIFY rank <= 10
+"""

@@ -12,7 +12,6 @@ markers are all that a later application needs to find the tables again:
 from __future__ import annotations
 
 import hashlib
-import json
 import os
 import re
 import tempfile
@@ -20,21 +19,16 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from reelgrid.sources import files
 
 _NON_IDENTIFIER = re.compile(r"[^A-Za-z0-9_]")
 # In a published snapshot; holds the query that the table's view shows.
 _MARKER = "_PUBLISHED"
-# In a snapshot that replaces partitions of an earlier one; says where each partition lies.
-_PARTITIONS = "_PARTITIONS"
 # The one folder of a table that grows in place instead of being replaced.
 _GROWING = "rows"
-# Folder of replaced partitions, one subfolder per snapshot that wrote some.
-_REPLACED = "replaced"
 # Snapshots written by this process, by table folder, oldest first.
 _WRITTEN: dict[str, list[str]] = {}
 # The snapshot that each view of an application shows.
@@ -169,88 +163,35 @@ def stage_part(whole: Staged, table: str, columns: Sequence[str], condition: str
     return Staged(whole.spark, table, whole.database, path, f"SELECT {names} FROM ({whole.query}) WHERE {condition}")
 
 
-def _partition_name(partition_by: Sequence[str]) -> str:
-    """SQL of a partition's name: its values with '/' between them."""
-    return "concat_ws('/', " + ", ".join(f"coalesce(string(`{c}`), '')" for c in partition_by) + ")"
-
-
-def _any_of(names: Sequence[str]) -> str:
-    return "(" + ", ".join(f"'{name}'" for name in sorted(names)) + ")"
-
-
-def partition_names(df: DataFrame, partition_by: Sequence[str]) -> list[str]:
-    """Names of the partitions that `df` has rows of; as many as a table has partitions, whatever its size."""
-    return [row[0] for row in df.select(F.expr(_partition_name(partition_by))).distinct().collect()]
-
-
-def in_partitions(partition_by: Sequence[str], names: Sequence[str]) -> Column:
-    """Whether a row belongs to one of the named partitions; Spark skips the files of the others."""
-    return F.expr(f"{_partition_name(partition_by)} IN {_any_of(names)}") if names else F.lit(False)
-
-
-def replace_partitions(
-    df: DataFrame, table: str, database: str | None, partition_by: Sequence[str], names: Sequence[str]
-) -> str:
-    """Publish a snapshot in which `df` replaces the named partitions of the current one.
-
-    Only those partitions are written; the table shows all others from the files they are
-    in. `partition_by` are integer columns and `df` has the table's columns.
-    """
-    if not all(isinstance(df.schema[c].dataType, IntegralType) for c in partition_by):
-        raise ValueError("partitions are replaced by integer columns only")
-    spark, folder = df.sparkSession, _table_folder(df.sparkSession, table, database)
-    current = _newest(spark, folder)
-    if current is None:
-        return publish(df, table, database, partition_by)
-    known = os.path.join(current, _PARTITIONS)
-    if files.exists(spark, known):
-        layout = json.loads(files.read_text(spark, known))
-    else:
-        layout = {"whole": files.read_text(spark, os.path.join(current, _MARKER)), "partitions": {}}
-    path = _next_snapshot(spark, table, database)
-    snapshot, replaced = os.path.basename(path), os.path.join(folder, _REPLACED)
-    df.write.partitionBy(*partition_by).parquet(os.path.join(replaced, f"snapshot={snapshot}"))
-    layout["partitions"] |= dict.fromkeys(names, snapshot)
-    files.write_text(spark, os.path.join(path, _PARTITIONS), json.dumps(layout))
-    columns = ", ".join(f"`{c}`" for c in df.columns)
-    moved = [f"{snapshot}/{name}" for name, snapshot in layout["partitions"].items()]
-    query = (
-        f"SELECT {columns} FROM ({layout['whole']}) WHERE {_partition_name(partition_by)} NOT IN {_any_of(layout['partitions'])} "
-        f"UNION ALL SELECT {_view_columns(df.schema, partition_by)} FROM parquet.`{replaced}` "
-        f"WHERE {_partition_name(['snapshot', *partition_by])} IN {_any_of(moved)}"
-    )
-    return promote(Staged(spark, table, database, path, query))
-
-
-def promote(staged: Staged) -> str:
+def promote(staged: Staged, keep: int = 2) -> str:
     """Make a staged snapshot the current one; returns the table's name.
 
     The view moves in one catalog call, so readers always find a table. Of the snapshots
-    written by this process the newest two stay, so that a query planned on the earlier
-    one can finish, and so do those that these two show partitions of; snapshots of other
-    processes are never deleted.
+    written by this process the newest `keep` stay: two let a query that was planned on the
+    earlier one finish. Snapshots of other processes are never deleted.
     """
     spark, folder = staged.spark, _table_folder(staged.spark, staged.table, staged.database)
-    before = _newest(spark, folder)
-    shown = staged.query + (files.read_text(spark, os.path.join(before, _MARKER)) if before else "")
     files.write_text(spark, os.path.join(staged.path, _MARKER), staged.query)
     attach(spark, staged.table, staged.database)
-    for path in _WRITTEN[folder][:-2]:
-        snapshot = os.path.basename(path)
-        if snapshot not in shown:
-            files.delete_folder(spark, path)
-            files.delete_folder(spark, os.path.join(folder, _REPLACED, f"snapshot={snapshot}"))
-            _WRITTEN[folder].remove(path)
+    for path in _WRITTEN[folder][:-keep]:
+        files.delete_folder(spark, path)
+        _WRITTEN[folder].remove(path)
     return qualified(staged.table, staged.database)
 
 
-def publish(df: DataFrame, table: str, database: str | None = None, partition_by: Sequence[str] = ()) -> str:
+def publish(df: DataFrame, table: str, database: str | None = None, partition_by: Sequence[str] = (), keep: int = 2) -> str:
     """Write `df` as the new snapshot of `table`; returns the table's name.
 
     A write that fails leaves the earlier snapshot as it was, and `df` may read from the
-    table that it replaces.
+    table that it replaces. See `promote` for `keep`.
     """
-    return promote(stage(df, table, database, partition_by))
+    return promote(stage(df, table, database, partition_by), keep)
+
+
+def snapshots(spark: SparkSession, table: str, database: str | None = None) -> list[str]:
+    """Folders of all snapshots of a table on the shared storage, oldest first, whoever wrote them."""
+    folder = _table_folder(spark, table, database)
+    return [os.path.join(folder, name) for name in files.folder_names(spark, folder) if name.startswith("v")]
 
 
 def attach(spark: SparkSession, table: str, database: str | None = None) -> bool:
@@ -292,9 +233,16 @@ def publish_product(
     return publish(df, product_table(name, owner), database, partition_by)
 
 
+class ProductNotFound(LookupError):
+    """An owner has not published a product of this name."""
+
+
 def read_product(spark: SparkSession, name: str, owner: str, database: str | None = None) -> DataFrame:
-    """Read an owner's processed product by its derived table name."""
-    return read_fresh(spark, product_table(name, owner), database)
+    """The newest complete version of an owner's processed product, found by owner and name."""
+    table = product_table(name, owner)
+    if not table_exists(spark, table, database):
+        raise ProductNotFound(f"'{owner}' has not published '{name}' (no table {table})")
+    return read_fresh(spark, table, database)
 
 
 def table_exists(spark: SparkSession, table: str, database: str | None = None) -> bool:

@@ -3,7 +3,7 @@ running that SQL over the same raw tables, at sf0.01 and on the odd tables."""
 
 import pytest
 
-from reelgrid.plans import analytics, curation, publishing, quality, refresh, seasonal, steps, streams
+from reelgrid.plans import analytics, curation, publishing, quality, refresh, seasonal, steps, streams, teams
 from tests.conftest import odd_dir
 from tests.helpers import assert_same_rows
 
@@ -57,6 +57,9 @@ CASES = {
     "publish_overwrite": (steps.publish_overwrite_job, steps.PUBLISH_OVERWRITE_SQL),
     "derive_columns": (steps.derive_columns_job, steps.DERIVE_COLUMNS_SQL),
     "rename_column": (steps.rename_column_job, steps.RENAME_COLUMN_SQL),
+    "tag_relevance_drift": (analytics.tag_relevance_drift_job, analytics.TAG_RELEVANCE_DRIFT_SQL),
+    "also_liked_movies": (analytics.also_liked_movies_job, analytics.ALSO_LIKED_MOVIES_SQL),
+    "cross_team_picks": (teams.cross_team_picks_job, seasonal.SEASONAL_PICKS_SQL),
     "drop_columns": (steps.drop_columns_job, steps.DROP_COLUMNS_SQL),
     "select_columns": (steps.select_columns_job, steps.SELECT_COLUMNS_SQL),
     "season_filter": (steps.season_filter_job, steps.SEASON_FILTER_SQL),

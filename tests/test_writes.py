@@ -198,32 +198,16 @@ def test_partitioned_merge_keeps_partitions_and_rows(spark):
     assert parts == ["year=2010/month=12", "year=2011/month=1"]
 
 
-def test_partitioned_merge_leaves_other_partitions_alone(spark):
-    db = workspace_database(spark, "tests_touched_partitions")
+def test_merge_drops_rows_without_a_key_that_another_writer_published(spark):
+    db = workspace_database(spark, "tests_merge_after_publish")
     keys, by = RATINGS_CONTRACT.keys, ("year", "month")
-    december, january, march = 1291161600, 1293840000, 1299000000
-
-    def merge(*rows):
-        out = merge_into(spark, _rows(spark, list(rows)), "t", keys, db, partition_by=by)
-        found = {}
-        for (file,) in out.select(F.input_file_name()).distinct().collect():
-            found.setdefault("/".join(file.split("/")[-3:-1]), set()).add(file)
-        return {(r["userId"], r["movieId"]): r["rating"] for r in out.collect()}, found
-
-    merge((1, 1, 4.0, december), (1, 2, 3.0, january), (1, 3, 3.5, march))
-    _, first = merge((2, 1, 5.0, december))
-    # More merges than the number of snapshots that are kept.
-    for rating in (1.0, 1.5, 2.0, 2.5):
-        rows, later = merge((1, 2, rating, january))
-    assert rows == {(1, 1): 4.0, (1, 2): 2.5, (1, 3): 3.5, (2, 1): 5.0}
-    assert later["year=2011/month=3"] == first["year=2011/month=3"]
-    assert later["year=2010/month=12"] == first["year=2010/month=12"]
-    assert later["year=2011/month=1"].isdisjoint(first["year=2011/month=1"])
-    assert merge()[0] == rows
+    december, march = 1291161600, 1299000000
+    publish(_rows(spark, [(1, 1, 4.0, december), (1, 2, 3.0, None), (None, 3, 3.0, march)]), "t", db, partition_by=by)
+    for rating in (1.0, 1.5, 2.0):
+        out = merge_into(spark, _rows(spark, [(2, 2, rating, march), (5, 5, 5.0, None)]), "t", keys, db, partition_by=by)
+    assert sorted((r["userId"], r["movieId"], r["rating"]) for r in out.collect()) == [(1, 1, 4.0), (2, 2, 2.0)]
     plan = spark.read.table(qualified("t", db)).where("month = 12")._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("PartitionFilters: [") == 2 and "PartitionFilters: []" not in plan
-    publish(_rows(spark, [(9, 9, 1.0, march)]), "t", db, partition_by=by)
-    assert merge((9, 8, 2.0, march))[0] == {(9, 9): 1.0, (9, 8): 2.0}
+    assert "PartitionFilters: [" in plan and "PartitionFilters: []" not in plan
 
 
 def test_failed_publish_keeps_the_earlier_snapshot(spark):
