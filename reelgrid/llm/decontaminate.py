@@ -168,12 +168,17 @@ def pieces(words: list[bytes], window: int, part_bytes: int) -> Iterator[list[by
     yield words[start:]
 
 
-def item_parts(items: Iterable[tuple[object, str]], window: int, part_bytes: int) -> Iterator[list[tuple[object, list[bytes]]]]:
-    """Items with their words, in parts of about `part_bytes` at most; one empty part when there are no items."""
+def item_parts(items: Iterable[tuple[object, str]], window: int, part_bytes: int, short_items: bool = True) -> Iterator[list[tuple[object, list[bytes]]]]:
+    """Items with their words, in parts of about `part_bytes` at most; one empty part when there are no items.
+
+    Without `short_items`, those of fewer words than a window are left out.
+    """
     part: list[tuple[object, list[bytes]]] = []
     size = 0
     for item, text in items:
         for words in pieces(words_of(text), window, part_bytes):
+            if not short_items and len(words) < window:
+                continue
             own = sum(map(len, words)) + len(words)
             if part and size + own > part_bytes:
                 yield part
@@ -183,14 +188,14 @@ def item_parts(items: Iterable[tuple[object, str]], window: int, part_bytes: int
     yield part
 
 
-def share_automata(benchmark: DataFrame, window: int, part_bytes: int, item_id: str = "item_id", text: str = "text") -> list[Broadcast]:
+def share_automata(benchmark: DataFrame, window: int, part_bytes: int, short_items: bool = True, item_id: str = "item_id", text: str = "text") -> list[Broadcast]:
     """The automata of a benchmark's items, built and sent one by one. Null texts have no words; an item without an id is found but not named."""
     items = benchmark.select(F.col(item_id).alias("item"), F.col(text).alias("text")).where(F.col("text").isNotNull())
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     # Many items come partition by partition, so that the driver never holds them all.
     rows = items.distinct().collect() if size <= part_bytes else items.distinct().toLocalIterator()
     context = benchmark.sparkSession.sparkContext
-    return [context.broadcast(ItemAutomaton(part, window)) for part in item_parts(rows, window, part_bytes)]
+    return [context.broadcast(ItemAutomaton(part, window)) for part in item_parts(rows, window, part_bytes, short_items)]
 
 
 def _matches(automaton: ItemAutomaton, words: list[bytes], starts: Iterable[int] | None, ends: Iterable[int] | None) -> tuple[list[tuple[int, int]], set]:
@@ -260,11 +265,12 @@ def remove_passages(
 ) -> DataFrame:
     """`docs` without benchmark passages; same columns.
 
-    Every run of `window` or more words that an item has too is cut out of the text.
+    Every run of `window` or more words that an item has too is cut out of the text. Items
+    of fewer words are too common to be cut out.
     A document is dropped when such runs cover more than `max_coverage` of its words.
     Column `n_chars`, if there, follows a changed text. Other rows stay as they are.
     """
-    *others, last = share_automata(benchmark, window, part_bytes)
+    *others, last = share_automata(benchmark, window, part_bytes, short_items=False)
 
     @F.pandas_udf("coverage double, text string")
     def clean(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:

@@ -8,10 +8,14 @@ similar documents meet in an equi-join on single lanes, within bands of set size
 that share a K. No similar pair is missed, and two different lanes are equal only
 by a 64-bit accident.
 
-Pairs that meet are screened by a second sketch of 512 parity bits, whose Hamming
-distance is also a lower bound of the difference, and then verified on the sets.
+Pairs that meet are screened by a second sketch of parity bits, as many as the set has
+members or more. Its Hamming distance is also a lower bound of the difference, and it
+tells most pairs apart that are not similar. The others are verified on the sets.
 
-Groups never expand into all their pairs. Documents with equal sets count as one.
+Texts are turned into n-grams once: sketches and join keys are written to the shared folder.
+
+Groups never expand into all their pairs. Documents with equal sets count as one, and
+lanes that hold the same documents count as one.
 In each lane, all members are first compared with one pivot only; documents that
 this links are then one component, and only pairs that are still in different
 components and pass the screen are verified afterwards.
@@ -20,6 +24,8 @@ components and pass the screen are verified afterwards.
 from __future__ import annotations
 
 import math
+import os
+import uuid
 from bisect import bisect_right
 from collections.abc import Iterator
 
@@ -30,8 +36,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgrid.llm.common import LOWER_ASCII, broadcast_if_small, cut
+from reelgrid.operators.components import components
+from reelgrid.sources.catalog import shared_dir
 
-SCREEN_WORDS = 8  # 64-bit words of the screening sketch
+SCREEN_WORDS = 8  # fewest 64-bit words of a screening sketch
 EMPTY = np.uint64(0x9E3779B97F4A7C15)  # stands for a lane without members
 _CACHED_WORDS = 2_000_000
 
@@ -127,9 +135,12 @@ class Bands:
 
 
 def screen(members: np.ndarray) -> np.ndarray:
-    """512 parity bits: each member flips the bit that its hash names."""
-    bits = np.bincount((members >> np.uint64(7)).astype(np.int64) & (64 * SCREEN_WORDS - 1), minlength=64 * SCREEN_WORDS) & 1
-    return np.packbits(bits.astype(np.uint8)).view(np.int64)
+    """Parity bits: each member flips the bit that its hash names. Twice as many bits hold the same sketch in two halves."""
+    bits = 64 * SCREEN_WORDS
+    while bits < len(members):
+        bits *= 2
+    flips = np.bincount((members >> np.uint64(7)).astype(np.int64) & (bits - 1), minlength=bits) & 1
+    return np.packbits(flips.astype(np.uint8)).view(np.int64)
 
 
 def _list_column(rows: list[np.ndarray]) -> pa.Array:
@@ -146,35 +157,35 @@ def _sets(n: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Record
         yield batch, [shingles(text, n, hashes) for text in batch.column("text").to_pylist()]
 
 
-def summaries(docs: DataFrame, n: int) -> DataFrame:
-    """(doc_id, size, set_1, set_2, bits) per document: set size, 128-bit hash of the set and its screening sketch."""
-
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, sets in _sets(n, batches):
-            whole = np.array([np.frombuffer(xxhash.xxh3_128_digest(members.tobytes()), dtype=np.int64) for members in sets]).reshape(-1, 2)
-            sizes = pa.array([len(members) for members in sets], pa.int64())
-            bits = _list_column([screen(members) for members in sets])
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), sizes, pa.array(whole[:, 0]), pa.array(whole[:, 1]), bits], ["doc_id", "size", "set_1", "set_2", "bits"])
-
-    return docs.mapInArrow(summarise, "doc_id long, size long, set_1 long, set_2 long, bits array<long>")
-
+def sketches(docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """Per document: (doc_id, size, set_1, set_2, bits, lanes), written to the shared folder.
 
-def lane_keys(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """(lane, doc_id): the join keys of every document. Texts that a task has seen already add none: equal texts have equal sets."""
+    These are its set's size, 128-bit hash, screening sketch and join keys. Keys are cut to
+    about a million times as many values as there are documents, which keeps them short and
+    lets hardly any unequal lanes meet. Documents without an id have none, nor has a text that its task has seen already: equal texts
+    have equal sets.
+    """
+    shift = np.uint64(max(0, 64 - 20 - max(1, docs.count()).bit_length()))
+    kinds = {"size": pa.int64(), "set_1": pa.int64(), "set_2": pa.int64()}
 
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bands, seen = Bands(percent), set()
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bands, seen, none = Bands(percent), set(), np.empty(0, dtype=np.int64)
         for batch, sets in _sets(n, batches):
-            ids, keys = [], []
+            rows, bits, lanes = [], [], []
             for doc_id, members in zip(batch.column("doc_id").to_pylist(), sets, strict=True):
-                if len(members) and (whole := xxhash.xxh3_128_digest(members.tobytes())) not in seen:
+                whole = xxhash.xxh3_128_digest(members.tobytes())
+                fresh = doc_id is not None and len(members) > 0 and whole not in seen
+                if fresh:
                     seen.add(whole)
-                    keys.append(bands.keys(members).view(np.int64))
-                    ids.append(np.full(len(keys[-1]), doc_id, dtype=np.int64))
-            if keys:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(np.concatenate(ids))], ["lane", "doc_id"])
+                rows.append((len(members), *np.frombuffer(whole, dtype=np.int64).tolist()))
+                bits.append(screen(members))
+                lanes.append((bands.keys(members) >> shift).view(np.int64) if fresh else none)
+            columns = [pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds.values())]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns, _list_column(bits), _list_column(lanes)], ["doc_id", *kinds, "bits", "lanes"])
 
-    return docs.mapInArrow(emit, "lane long, doc_id long")
+    path = os.path.join(shared_dir(docs.sparkSession), f"sketches-{uuid.uuid4().hex}")
+    docs.mapInArrow(sketch, "doc_id long, size long, set_1 long, set_2 long, bits array<long>, lanes array<long>").write.option("compression", "zstd").parquet(path)
+    return docs.sparkSession.read.parquet(path)
 
 
 def members_of(docs: DataFrame, n: int) -> DataFrame:
@@ -187,33 +198,21 @@ def members_of(docs: DataFrame, n: int) -> DataFrame:
     return docs.mapInArrow(emit, "doc_id long, members array<long>")
 
 
-def components(links: DataFrame) -> DataFrame:
-    """(node, component): each linked node with the smallest node it reaches. `links` holds (a, b).
-
-    Alternates two steps until nothing changes: every node's larger neighbours are
-    linked to its smallest neighbour, then its smaller ones. Paths shrink by half and
-    more per round, and all links of a node are never in one task at once.
-    """
-    edges = cut(links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).where("high <> low").distinct())
-    state = None
-    while True:
-        both = edges.union(edges.select("low", "high"))
-        least = both.groupBy("high").agg(F.least(F.min("low"), F.col("high")).alias("to")).withColumnRenamed("high", "node")
-        larger = edges.join(least, edges["low"] == least["node"]).select("high", F.col("to").alias("low")).distinct()
-        least = larger.groupBy("high").agg(F.min("low").alias("to"))
-        smaller = larger.join(least, "high").where("low <> to").select(F.col("low").alias("high"), F.col("to").alias("low"))
-        edges = cut(smaller.union(least.select("high", "to")).distinct())
-        now = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("high", "low"))).first()
-        if now == state:
-            return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
-        state = now
+def _apart(x: Column, y: Column) -> Column:
+    """Hamming distance of two screening sketches; the longer one is folded to the length of the other."""
+    words = F.least(F.size(x), F.size(y))
+    fold = lambda bits: F.when(F.size(bits) > words, F.zip_with(F.slice(bits, 1, words), F.slice(bits, words + 1, words), lambda a, b: a.bitwiseXOR(b))).otherwise(bits)
+    long = F.aggregate(F.zip_with(fold(x), fold(y), lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda total, bits: total + bits)
+    short = sum((F.bit_count(F.get(x, F.lit(i)).bitwiseXOR(F.get(y, F.lit(i)))) for i in range(SCREEN_WORDS)), F.lit(0))
+    return F.when(F.greatest(F.size(x), F.size(y)) == SCREEN_WORDS, short).otherwise(long)
 
 
 def _can_link(percent: int, a: str, b: str) -> Column:
     """Whether two sets' sizes and screening sketches allow the wanted similarity."""
     sizes = F.col(f"{a}.size") + F.col(f"{b}.size")
-    apart = sum((F.bit_count(F.get(f"{a}.bits", F.lit(i)).bitwiseXOR(F.get(f"{b}.bits", F.lit(i)))) for i in range(SCREEN_WORDS)), F.lit(0))
-    return (100 * F.least(f"{a}.size", f"{b}.size") >= percent * F.greatest(f"{a}.size", f"{b}.size")) & (apart * (100 + percent) <= sizes * (100 - percent))
+    near = 100 * F.least(f"{a}.size", f"{b}.size") >= percent * F.greatest(f"{a}.size", f"{b}.size")
+    # Sets of similar sizes have sketches of equal length or twice that.
+    return F.when(near, _apart(F.col(f"{a}.bits"), F.col(f"{b}.bits")) * (100 + percent) <= sizes * (100 - percent)).otherwise(F.lit(False))
 
 
 def verified(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
@@ -241,22 +240,29 @@ def link_documents(docs: DataFrame, n: int = 5, percent: int = 80, doc_id: str =
     without an id are linked with nothing and have no component.
     """
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    rows = cut(summaries(texts, n))
+    rows = sketches(texts, n, percent)
     named = rows.where(F.col("doc_id").isNotNull() & (F.col("size") > 0))
     same = ["size", "set_1", "set_2"]
-    first = named.groupBy(*same).agg(F.min("doc_id").alias("node"))
+    repeated = cut(named.groupBy(*same).agg(F.min("doc_id").alias("node"), F.count(F.lit(1)).alias("times")).where("times > 1").drop("times"))
     # One node per distinct set; `nodes` leads from ids to nodes. A repeated id can lead to several.
-    nodes = cut(named.select("doc_id", *same, "bits").join(first, same).select("doc_id", "node", "size", "bits").distinct())
+    nodes = named.select("doc_id", *same, "bits").join(broadcast_if_small(repeated), same, "left").withColumn("node", F.coalesce("node", "doc_id"))
+    nodes = cut(nodes.select("doc_id", "node", "size", "bits").distinct())
     home = nodes.groupBy("doc_id").agg(F.min("node").alias("node"))
     versions = nodes.join(home.toDF("doc_id", "home"), "doc_id").where("node <> home").select(F.col("node").alias("a"), F.col("home").alias("b"))
     sets = nodes.where("doc_id = node").select("node", F.struct("size", "bits").alias("set"))
 
     known = texts.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
-    keys = lane_keys(known, n, percent)
+    keys = named.select(F.explode("lanes").alias("lane"), "doc_id")
     shared = keys.groupBy("lane").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("lane")
-    met = cut(keys.join(shared, "lane").join(nodes.select("doc_id", "node"), "doc_id").select("lane", "node").distinct())
+    ids = cut(nodes.select("doc_id", "node"))
+    met = cut(keys.join(shared, "lane").join(broadcast_if_small(ids), "doc_id").select("lane", "node").distinct())
 
-    pivots = met.groupBy("lane").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).where("pivot < last").select("lane", "pivot")
+    lanes = met.groupBy("lane").agg(
+        F.min("node").alias("pivot"), F.max("node").alias("last"), F.count(F.lit(1)).alias("nodes"),
+        F.bit_xor(F.xxhash64("node")).alias("nodes_1"), F.bit_xor(F.xxhash64(F.lit(1), "node")).alias("nodes_2"),
+    )
+    # Of the lanes that hold the same nodes one is enough.
+    pivots = lanes.where("pivot < last").groupBy("pivot", "nodes", "nodes_1", "nodes_2").agg(F.min("lane").alias("lane")).select("lane", "pivot")
     others = cut(met.join(pivots, "lane").where("node <> pivot").select("lane", "pivot", "node"))
     with_pivot = others.select("pivot", "node").distinct()
     screened = (

@@ -87,3 +87,13 @@ def test_empty_tables(spark):
     docs, nothing = documents(spark, ["some text"]), spark.createDataFrame([], "item_id long, text string")
     assert remove_passages(docs, nothing).collect() == docs.collect()
     assert find_passages(documents(spark, []), nothing).collect() == []
+
+
+def test_short_items_are_found_but_not_cut_out(spark):
+    """Made-up texts. The item "the" is in most of them."""
+    long = "one two three four five six seven eight nine ten eleven"
+    docs = documents(spark, ["The cat met the dog near the old mill.", f"Before it the words {long} and after it some more of the words that stay here for good."])
+    benchmark = spark.createDataFrame([(1, "the"), (2, "cat met the"), (3, long)], "item_id int, text string")
+    assert [row["items"] for row in find_passages(docs, benchmark).orderBy("doc_id").collect()] == [["1", "2"], ["1", "3"]]
+    kept = [row.text for row in remove_passages(docs, benchmark).orderBy("doc_id").collect()]
+    assert kept == ["The cat met the dog near the old mill.", "Before it the words  and after it some more of the words that stay here for good."]

@@ -5,7 +5,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from reelgrid.llm.near_duplicates import Bands, components, keep_one_per_group, link_documents
+from reelgrid.llm.near_duplicates import SCREEN_WORDS, Bands, keep_one_per_group, link_documents, screen
+from reelgrid.operators.components import components
 from tests.llm.helpers import documents, odd_texts, rows
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -74,3 +75,31 @@ def test_components_follow_long_paths(spark):
     path = list(zip(order, order[1:], strict=False)) + [(100, 101), (102, 101)]
     found = dict(rows(components(spark.createDataFrame(path, "a long, b long"))))
     assert found == {i: 0 for i in range(1, 60)} | {101: 100, 102: 100}
+
+
+def test_sketches_bound_the_difference():
+    """Also of sets whose sketches have different lengths, after the longer one is folded."""
+    rng = np.random.default_rng(5)
+    for size, change in [(500, 20), (520, 40), (1_030, 90), (5_000, 300)]:
+        a = np.unique(rng.integers(0, 2**63, size, dtype=np.uint64))
+        b = np.unique(a[change:])
+        x, y = screen(a), screen(b)
+        while len(x) > len(y):
+            x = x[: len(x) // 2] ^ x[len(x) // 2 :]
+        apart = sum(int(word).bit_count() for word in (x ^ y).view(np.uint64))
+        assert len(screen(a)) >= max(SCREEN_WORDS, len(a) // 64) and change * 0.7 <= apart <= change
+
+
+def test_filled_in_forms_are_told_apart(spark):
+    """Made-up forms: 1,500 with one text and different fillings, of which every tenth has a near copy."""
+    rng = random.Random(9)
+    word = lambda: "".join(rng.choices("abcdefghij", k=6))
+    fixed = [word() for _ in range(60)]
+    texts = []
+    for i in range(1_500):
+        filled = [word() for _ in range(40)]
+        texts.append(" ".join([*fixed[:30], *filled, *fixed[30:]]))
+        if i % 10 == 0:
+            texts.append(" ".join([*fixed[:30], *filled, *fixed[30:], word()]))
+    groups = Counter(row.component_id for row in link_documents(documents(spark, texts)).collect())
+    assert Counter(groups.values()) == {1: 1_350, 2: 150}
