@@ -41,7 +41,9 @@ from reelgrid.sources.catalog import shared_dir
 
 SCREEN_WORDS = 8  # fewest 64-bit words of a screening sketch
 EMPTY = np.uint64(0x9E3779B97F4A7C15)  # stands for a lane without members
-_CACHED_WORDS = 2_000_000
+# About 60 MB in each Python worker.
+_CACHED_WORDS = 500_000
+_TEXTS_AT_ONCE = 1_000
 
 
 class _WordHashes(dict):
@@ -152,9 +154,11 @@ def _list_column(rows: list[np.ndarray]) -> pa.Array:
 def _sets(n: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
     hashes = _WordHashes()
     for batch in batches:
-        if len(hashes) > _CACHED_WORDS:
-            hashes.clear()
-        yield batch, [shingles(text, n, hashes) for text in batch.column("text").to_pylist()]
+        for start in range(0, batch.num_rows, _TEXTS_AT_ONCE):
+            if len(hashes) > _CACHED_WORDS:
+                hashes.clear()
+            some = batch.slice(start, _TEXTS_AT_ONCE)
+            yield some, [shingles(text, n, hashes) for text in some.column("text").to_pylist()]
 
 
 def sketches(docs: DataFrame, n: int, percent: int) -> DataFrame:

@@ -28,41 +28,55 @@ from tokenizers import Tokenizer
 from reelgrid.sources.catalog import shared_dir
 
 BLOCK_TOKENS = 1 << 18
-# About 200 MB in each Python worker.
-_CACHED_WORDS = 1_000_000
+# Words of the current and of the last generation, about 200 MB in each Python worker.
+_CACHED_WORDS = 500_000
 BLOCKS = "part int, block int, doc_ids array<long>, lengths array<int>, control binary, data binary"
 # Length in bytes (1 to 4) of each of the four numbers that a control byte describes.
 LENGTHS = 1 + (np.arange(256, dtype=np.uint8)[:, None] >> np.array([0, 2, 4, 6], dtype=np.uint8) & 3)
 
+# The characters that stand for bytes in byte-level vocabularies: printable ones for themselves, the others for 256 and on.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_CHARACTERS = {byte: 256 + i for i, byte in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))}
+# Latin, Greek and Cyrillic letters, up to here, are normalised one by one; those of other scripts can join.
+LAST_LETTER, UNKNOWN = "\u052f", "\0"
+
 
 class WordTokenizer:
-    """Encodes texts word by word, each distinct word once per process.
+    """Encodes texts word by word, each distinct word once per process as long as it is in use.
 
+    Words are kept in two generations. When the current one is full the one before it is
+    dropped, and words that come up again move on, so that common words stay.
     For tokenizers that drop white space and never join letters and punctuation marks
     in one token: there, a text's ids are its words' ids one after another.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.clear()
+        self.spellings = {code: self.spelling(chr(code)) for code in range(ord(LAST_LETTER) + 1) if chr(code).isalpha()}
+        self.index: dict[str, int] = {}
+        self.ids, self.ends = array("I"), array("q", [0])
+        self.next_generation()
 
-    def clear(self) -> None:
-        self.index: dict[str, int] = _Index(self)
+    def next_generation(self) -> None:
+        self.earlier = self.index, self.ids, self.ends
+        self.index = _Index(self)
         self.ids, self.ends = array("I"), array("q", [0])
 
     def word_ids(self, word: str) -> list[int]:
         letters = word.rstrip(string.punctuation)
-        # Normalising can end a word with a mark, as in Turkish capitals, which the tokenizer joins with the punctuation.
-        if letters != word and letters.isalpha() and (letters.isascii() or self.normalised(letters).isalpha()):
+        spelled = letters.lower() if letters.isascii() else letters.translate(self.spellings)
+        if not letters.isalpha() or max(letters) > LAST_LETTER or UNKNOWN in spelled:
+            return self.tokenizer.encode(word, add_special_tokens=False).ids
+        if letters != word:
             return [*self.known(letters), *self.known(word[len(letters) :])]
-        if word.isascii() and word.isalpha():
-            # Nothing but lower-casing happens to such a word before the model sees it.
-            return [token.id for token in self.tokenizer.model.tokenize(word.lower())]
-        return self.tokenizer.encode(word, add_special_tokens=False).ids
+        # Letters alone are one word to the model.
+        return [token.id for token in self.tokenizer.model.tokenize(spelled)]
 
-    def normalised(self, word: str) -> str:
+    def spelling(self, letter: str) -> str:
+        """The characters that stand for a letter's bytes once it is normalised; UNKNOWN when it becomes more than a letter, as capitals with marks can."""
         normalizer = self.tokenizer.normalizer
-        return normalizer.normalize_str(word) if normalizer else word
+        plain = normalizer.normalize_str(letter) if normalizer else letter
+        return plain.encode().decode("latin-1").translate(BYTE_CHARACTERS) if plain.isalpha() else UNKNOWN
 
     def known(self, word: str) -> array:
         at = self.index[word]
@@ -71,7 +85,7 @@ class WordTokenizer:
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts one after another, number of ids of each text)."""
         if len(self.index) > _CACHED_WORDS:
-            self.clear()
+            self.next_generation()
         split = [text.replace("\n", " ").split(" ") for text in texts]
         word = np.concatenate([np.fromiter(map(self.index.__getitem__, words), dtype=np.int64, count=len(words)) for words in split])
         ends = np.frombuffer(self.ends, dtype=np.int64)
@@ -90,7 +104,9 @@ class _Index(dict):
         self.owner = owner
 
     def __missing__(self, word: str) -> int:
-        ids = self.owner.word_ids(word)
+        index, all_ids, ends = self.owner.earlier
+        at = index.get(word)  # does not add it there
+        ids = self.owner.word_ids(word) if at is None else all_ids[ends[at] : ends[at + 1]]
         self.owner.ids.extend(ids)
         self.owner.ends.append(len(self.owner.ids))
         number = self[word] = len(self.owner.ends) - 2
@@ -180,7 +196,9 @@ def write_tokens(
     """
     spark = docs.sparkSession
     encoded = os.path.join(shared_dir(spark), f"token-ids-{uuid.uuid4().hex}")
-    ordered = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).repartitionByRange("doc_id", "text").sortWithinPartitions("doc_id", "text")
+    texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    # Spark samples these keys to find the ranges; the start of a text is enough to part rows that repeat an id.
+    ordered = texts.repartitionByRange("doc_id", F.substring("text", 1, 32)).sortWithinPartitions("doc_id", "text")
     ordered.mapInArrow(_tokenize(tokenizer, end_id), "part int, block int, doc_ids array<long>, lengths array<int>, ids binary").write.option("compression", "zstd").parquet(encoded)
     blocks = spark.read.parquet(encoded)
     # As many rows as the vocabulary has ids, whatever the size of the corpus.
