@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,3 +43,14 @@ def lower_ascii(text: Column) -> Column:
 def uniform(*parts: Column) -> Column:
     """A number strictly between 0 and 1 decided by the hash of `parts`."""
     return (F.shiftrightunsigned(F.xxhash64(*parts), 11).cast("double") + 0.5) / F.lit(float(2**53))
+
+
+def text_pieces(texts: pa.Array, size: int) -> Iterator[pa.Array]:
+    """The texts in runs of about `size` bytes, so that memory follows the longest text, not the batch."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    start = 0
+    while start < len(texts):
+        before = int(ends[start - 1]) if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + size, side="right")))
+        yield texts.slice(start, stop - start)
+        start = stop

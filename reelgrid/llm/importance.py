@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelgrid.llm.common import cut
+from reelgrid.llm.common import cut, text_pieces
 from reelgrid.llm.placement import number_rows
 
 # Words are runs of letters, digits and characters outside ASCII; A-Z are lower-cased first.
@@ -32,17 +32,6 @@ SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 PIECE_BYTES = 8_000_000
 
 
-def pieces(texts: pa.Array) -> Iterator[pa.Array]:
-    """The texts in runs of about PIECE_BYTES, so that memory follows the longest text, not the batch."""
-    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
-    start = 0
-    while start < len(texts):
-        before = int(ends[start - 1]) if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, before + PIECE_BYTES, side="right")))
-        yield texts.slice(start, stop - start)
-        start = stop
-
-
 def word_features(texts: pa.Array, n: int, buckets: int) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
     """(words per text, for each size from 1 to n: the text and the bucket of every n-gram)."""
     lists = pc.split_pattern_regex(pc.ascii_lower(pc.fill_null(texts, "")), SEPARATORS)
@@ -71,7 +60,7 @@ def bucket_counts(texts: DataFrame, n: int, buckets: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(buckets, dtype=np.int64)
         for batch in batches:
-            for piece in pieces(batch.column(0)):
+            for piece in text_pieces(batch.column(0), PIECE_BYTES):
                 for _, found in word_features(piece, n, buckets)[1]:
                     total += np.bincount(found, minlength=buckets)
         seen = np.flatnonzero(total)
@@ -98,7 +87,7 @@ def weigh(docs: DataFrame, gains: np.ndarray, n: int = 1, doc_id: str = "doc_id"
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            for piece in pieces(batch.column("text")):
+            for piece in text_pieces(batch.column("text"), PIECE_BYTES):
                 words, grams = word_features(piece, n, len(shared.value))
                 features, weight = np.zeros(len(piece), dtype=np.int64), np.zeros(len(piece), dtype=np.int64)
                 for owner, found in grams:

@@ -41,9 +41,9 @@ from reelgrid.sources.catalog import shared_dir
 
 SCREEN_WORDS = 8  # fewest 64-bit words of a screening sketch
 EMPTY = np.uint64(0x9E3779B97F4A7C15)  # stands for a lane without members
-# About 60 MB in each Python worker.
-_CACHED_WORDS = 500_000
-_TEXTS_AT_ONCE = 1_000
+# About 40 MB in each Python worker.
+_CACHED_WORDS = 300_000
+_TEXTS_AT_ONCE = 500
 
 
 class _WordHashes(dict):

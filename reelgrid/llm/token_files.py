@@ -21,13 +21,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from reelgrid.llm.common import text_pieces
 from reelgrid.sources.catalog import shared_dir
 
 BLOCK_TOKENS = 1 << 18
+PIECE_BYTES = 6_000_000  # text encoded at once
 # Words of the current and of the last generation, about 200 MB in each Python worker.
 _CACHED_WORDS = 500_000
 BLOCKS = "part int, block int, doc_ids array<long>, lengths array<int>, control binary, data binary"
@@ -82,17 +85,20 @@ class WordTokenizer:
         at = self.index[word]
         return self.ids[self.ends[at] : self.ends[at + 1]]
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: list[str] | pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts one after another, number of ids of each text)."""
         if len(self.index) > _CACHED_WORDS:
             self.next_generation()
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        word = np.concatenate([np.fromiter(map(self.index.__getitem__, words), dtype=np.int64, count=len(words)) for words in split])
+        # Arrow splits the texts and numbers their words, so that Python looks up each distinct word once.
+        split = pc.ascii_split_whitespace(texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string()))
+        words = pc.list_flatten(split).dictionary_encode()
+        known = np.fromiter(map(self.index.__getitem__, words.dictionary.to_pylist()), dtype=np.int64, count=len(words.dictionary))
+        word = known[words.indices.to_numpy()]
         ends = np.frombuffer(self.ends, dtype=np.int64)
         starts, lengths = ends[word], ends[word + 1] - ends[word]
         before = np.concatenate(([0], np.cumsum(lengths)))
         ids = np.frombuffer(self.ids, dtype=np.uint32)[np.repeat(starts - before[:-1], lengths) + np.arange(before[-1])] if before[-1] else np.empty(0, np.uint32)
-        text_ends = before[np.cumsum([len(words) for words in split])]
+        text_ends = before[np.cumsum(pc.list_value_length(split).to_numpy())]
         return ids, np.diff(text_ends, prepend=0)
 
 
@@ -153,16 +159,20 @@ def _tokenize(path: str, end_id: int):
         held: list[tuple[int | None, np.ndarray]] = []
 
         def row() -> pa.RecordBatch:
-            values = [[part], [block], [[i for i, _ in held]], [[len(ids) for _, ids in held]], [np.concatenate([ids for _, ids in held]).tobytes()]]
-            kinds = [pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary()]
-            return pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(values, kinds, strict=True)], ["part", "block", "doc_ids", "lengths", "ids"])
+            all_ids = np.concatenate([ids for _, ids in held])
+            times = np.bincount(all_ids)
+            seen = np.flatnonzero(times)
+            values = [[part], [block], [[i for i, _ in held]], [[len(ids) for _, ids in held]], [all_ids.tobytes()], [seen], [times[seen]]]
+            kinds = [pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary(), pa.list_(pa.int32()), pa.list_(pa.int32())]
+            names = ["part", "block", "doc_ids", "lengths", "ids", "tokens", "times"]
+            return pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(values, kinds, strict=True)], names)
 
         size = 0
         for batch in batches:
-            for start in range(0, batch.num_rows, 64):
-                some = batch.slice(start, 64)
-                ids, counts = tokenizer.encode([text or "" for text in some.column("text").to_pylist()])
-                for doc_id, own in zip(some.column("doc_id").to_pylist(), np.split(ids, np.cumsum(counts)[:-1]), strict=True):
+            doc_ids = iter(batch.column("doc_id").to_pylist())
+            for texts in text_pieces(batch.column("text"), PIECE_BYTES):
+                ids, counts = tokenizer.encode(pc.fill_null(texts, ""))
+                for own, doc_id in zip(np.split(ids, np.cumsum(counts)[:-1]), doc_ids):
                     held.append((doc_id, np.append(own, np.uint32(end_id)).astype("<u4")))
                     size += len(own) + 1
                     if size >= BLOCK_TOKENS:
@@ -174,17 +184,6 @@ def _tokenize(path: str, end_id: int):
     return encode
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(0, dtype=np.int64)
-    for batch in batches:
-        for ids in batch.column("ids"):
-            counts = np.bincount(np.frombuffer(ids.as_buffer(), dtype="<u4"), minlength=len(total))
-            counts[: len(total)] += total
-            total = counts
-    seen = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["token", "times"])
-
-
 def write_tokens(
     docs: DataFrame, folder: str, tokenizer: str, end_id: int = 2, doc_id: str = "doc_id", text: str = "text"
 ) -> None:
@@ -199,10 +198,10 @@ def write_tokens(
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     # Spark samples these keys to find the ranges; the start of a text is enough to part rows that repeat an id.
     ordered = texts.repartitionByRange("doc_id", F.substring("text", 1, 32)).sortWithinPartitions("doc_id", "text")
-    ordered.mapInArrow(_tokenize(tokenizer, end_id), "part int, block int, doc_ids array<long>, lengths array<int>, ids binary").write.option("compression", "zstd").parquet(encoded)
+    ordered.mapInArrow(_tokenize(tokenizer, end_id), "part int, block int, doc_ids array<long>, lengths array<int>, ids binary, tokens array<int>, times array<int>").write.parquet(encoded)
     blocks = spark.read.parquet(encoded)
     # As many rows as the vocabulary has ids, whatever the size of the corpus.
-    counts = blocks.select("ids").mapInArrow(_count, "token long, times long").groupBy("token").agg(F.sum("times").alias("times")).collect()
+    counts = blocks.select(F.inline(F.arrays_zip("tokens", "times"))).groupBy(F.col("tokens").alias("token")).agg(F.sum("times").alias("times")).collect()
     by_rank = [row["token"] for row in sorted(counts, key=lambda row: (-row["times"], row["token"]))]
     spark.createDataFrame(list(enumerate(by_rank)), "number int, token int").coalesce(1).write.parquet(os.path.join(folder, "vocabulary"))
     numbers = np.zeros(max(by_rank, default=0) + 1, dtype=np.uint32)
@@ -215,7 +214,7 @@ def write_tokens(
             streams = [pa.array([pair[i] for pair in packed], pa.binary()) for i in (0, 1)]
             yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in ("part", "block", "doc_ids", "lengths")], *streams], ["part", "block", "doc_ids", "lengths", "control", "data"])
 
-    blocks.mapInArrow(compress, BLOCKS).write.parquet(os.path.join(folder, "blocks"))
+    blocks.drop("tokens", "times").mapInArrow(compress, BLOCKS).write.parquet(os.path.join(folder, "blocks"))
     path = spark._jvm.org.apache.hadoop.fs.Path(encoded)
     path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
