@@ -84,10 +84,10 @@ def fingerprints(turns: DataFrame) -> DataFrame:
 
 def _follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each arc's sums up to the end of its run inside this task, where the run leads, and whether a run starts here."""
-    arcs = pa.Table.from_batches(list(batches))
-    if not arcs.num_rows:
+    held = [batch for batch in batches if batch.num_rows]
+    if not held:
         return
-    arcs = arcs.combine_chunks()
+    arcs = pa.Table.from_batches(held).combine_chunks()
     known = ~arcs["to_conv"].is_null().to_numpy()
     conv, step, to_conv, to_step = (arcs[c].fill_null(0).to_numpy() for c in ("conv_id", "step", "to_conv", "to_step"))
     sums = np.stack([arcs[c].to_numpy() for c in ("leaves", "saved")])

@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from reelgrid.llm.prefix_trie import id_list_digests, number_turns, prefix_trie
+from reelgrid.llm.prefix_trie import ARCS, id_list_digests, number_turns, prefix_trie, sums_to_end
 
 SCHEMA = "conv_id long, turn long, role string, text string, depth string, part string"
 
@@ -76,3 +76,12 @@ def test_long_conversations_and_one_common_beginning(spark):
 def test_no_conversations(spark):
     trie = prefix_trie(number_turns(turns(spark, [])))
     assert trie.nodes.count() == 0 and trie.ends.count() == 0
+
+
+def test_empty_partitions_and_arcs_in_any_place(spark):
+    """A list of 40 arcs dealt over more partitions than it has arcs."""
+    arcs = [(i, 0, i + 1 if i < 39 else None, 0 if i < 39 else None, 1, i) for i in range(40)]
+    spread = spark.createDataFrame(arcs, ARCS).repartition(90)
+    for max_runs in (100, 0):
+        found = {row.conv_id: (row.leaves, row.saved) for row in sums_to_end(spread, max_runs).collect()}
+        assert found == {i: (40 - i, sum(range(i, 40))) for i in range(40)}
