@@ -30,9 +30,9 @@ from reelgrid.llm.common import text_pieces
 from reelgrid.sources.catalog import shared_dir
 
 BLOCK_TOKENS = 1 << 18
-PIECE_BYTES = 6_000_000  # text encoded at once
-# Words of the current and of the last generation, about 200 MB in each Python worker.
-_CACHED_WORDS = 500_000
+PIECE_BYTES = 2_000_000  # text encoded at once
+# Words of the current and of the last generation, about 140 MB in each Python worker.
+_CACHED_WORDS = 350_000
 BLOCKS = "part int, block int, doc_ids array<long>, lengths array<int>, control binary, data binary"
 # Length in bytes (1 to 4) of each of the four numbers that a control byte describes.
 LENGTHS = 1 + (np.arange(256, dtype=np.uint8)[:, None] >> np.array([0, 2, 4, 6], dtype=np.uint8) & 3)
