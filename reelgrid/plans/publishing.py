@@ -87,13 +87,15 @@ def ratings_quarantine_job(spark: SparkSession, source_dir: str) -> DataFrame:
     s = read_sources(spark, source_dir)
     owner, database = current_owner(spark), workspace_database(spark, scope=source_dir)
     columns = RATINGS_CONTRACT.schema.fieldNames()
-    # Written once; the two tables are its parts.
-    rows = classify_ratings(curate_ratings(s.ratings), s.movies).hint("rebalance", "status", *RATINGS_PARTITIONS)
-    table = f"{owner}_classified_ratings"
-    classified = stage(rows, table, database, partition_by=("status", *RATINGS_PARTITIONS))
-    accepted = stage_part(classified, product_table("ratings", owner), columns, "status = 'accepted'")
-    rejected = stage_part(classified, quarantine_table(owner), [*columns, "reason"], "status = 'rejected'")
-    for snapshot in (classified, accepted, rejected):
+    classified = classify_ratings(curate_ratings(s.ratings), s.movies)
+    # Written once; the tables are its parts. Accepted rows, which have a time, lie apart by year and month; the few others lie together.
+    months = {c: f"accepted_{c}" for c in RATINGS_PARTITIONS}
+    rows = classified.withColumns({stored: F.when(F.col("status") == "accepted", F.col(c)) for c, stored in months.items()})
+    parts, table = tuple(months.values()), f"{owner}_classified_ratings"
+    stored = stage(rows.hint("rebalance", *parts), f"{table}_by_month", database, partition_by=parts)
+    accepted = stage_part(stored, product_table("ratings", owner), columns, "accepted_month IS NOT NULL", months)
+    rejected = stage_part(stored, quarantine_table(owner), [*columns, "reason"], "accepted_month IS NULL")
+    for snapshot in (stored, stage_part(stored, table, classified.columns), accepted, rejected):
         promote(snapshot)
     return read_fresh(spark, table, database)
 

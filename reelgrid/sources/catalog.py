@@ -16,7 +16,7 @@ import os
 import re
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -156,10 +156,13 @@ def stage(df: DataFrame, table: str, database: str | None = None, partition_by:
     return Staged(spark, table, database, path, f"SELECT {_view_columns(df.schema, partition_by)} FROM parquet.`{path}`")
 
 
-def stage_part(whole: Staged, table: str, columns: Sequence[str], condition: str) -> Staged:
-    """The rows of a staged snapshot that meet a SQL condition, as a table of their own without a second copy."""
+def stage_part(whole: Staged, table: str, columns: Sequence[str], condition: str = "true", stored_as: Mapping[str, str] | None = None) -> Staged:
+    """The rows of a staged snapshot that meet a SQL condition, as a table of their own without a second copy.
+
+    `stored_as` names the stored column of a column that has another name there.
+    """
     path = _next_snapshot(whole.spark, table, whole.database)
-    names = ", ".join(f"`{c}`" for c in columns)
+    names = ", ".join(f"`{(stored_as or {}).get(c, c)}` AS `{c}`" for c in columns)
     return Staged(whole.spark, table, whole.database, path, f"SELECT {names} FROM ({whole.query}) WHERE {condition}")
 
 
