@@ -5,8 +5,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelgrid.operators import approx, coviewing, films, integrity, profiles, tag_tastes, tags
+from reelgrid.operators import adjusted, approx, coviewing, films, history, integrity, profiles, program, tag_tastes, tags
 from reelgrid.operators.curate import curate_movies, curate_ratings, curate_tags, titles_without_year
+from reelgrid.operators.seasonal import raw_season_prefilter
 from reelgrid.plans.curation import CURATED_MOVIES_SQL, CURATED_RATINGS_SQL, CURATED_TAGS_SQL
 from reelgrid.sources.catalog import shared_dir
 from reelgrid.sources.tables import read_sources
@@ -167,6 +168,25 @@ def approx_most_rated_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx.approx_most_rated(read_sources(spark, source_dir).ratings)
 
 
+def ratings_with_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each rating with what was known of its user and movie just before it."""
+    return history.ratings_with_history(read_sources(spark, source_dir).ratings)
+
+
+def rater_adjusted_ratings_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each movie's rating net of how generous or harsh its raters are."""
+    shared_dir(spark)
+    return adjusted.rater_adjusted_ratings(read_sources(spark, source_dir).ratings)
+
+
+def december_program_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten christmas movies that together reach the most December viewers."""
+    shared_dir(spark)
+    s = read_sources(spark, source_dir)
+    ratings = curate_ratings(raw_season_prefilter(s.ratings, 2010, 12))
+    return program.season_program(ratings, curate_movies(s.movies), curate_tags(s.genome_scores, s.genome_tags))
+
+
 # DuckDB SQL of the per-user rating profile.
 USER_ACTIVITY_SQL = f"""
 WITH cr AS ({CURATED_RATINGS_SQL})
@@ -387,3 +407,15 @@ SELECT movieId, CAST(row_number() OVER (PARTITION BY movieId ORDER BY similarity
        other_movieId, common_users, similarity
 FROM scored QUALIFY rank <= 10
 """
+
+# DuckDB SQL of every usable rating with the earlier ratings of its user and movie.
+RATINGS_WITH_HISTORY_SQL = """
+WITH u AS (SELECT DISTINCT userId, movieId, rating, "timestamp" AS t FROM ratings
+           WHERE userId IS NOT NULL AND movieId IS NOT NULL AND rating IS NOT NULL AND "timestamp" IS NOT NULL)
+SELECT userId, movieId, make_timestamp(t * 1000000) AS "timestamp", rating,
+  count(*) OVER by_user AS user_count, avg(rating) OVER by_user AS user_average,
+  count(*) OVER by_movie AS movie_count, avg(rating) OVER by_movie AS movie_average
+FROM u
+WINDOW by_user AS (PARTITION BY userId ORDER BY t RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+  by_movie AS (PARTITION BY movieId ORDER BY t RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""

@@ -59,6 +59,7 @@ CASES = {
     "rename_column": (steps.rename_column_job, steps.RENAME_COLUMN_SQL),
     "tag_relevance_drift": (analytics.tag_relevance_drift_job, analytics.TAG_RELEVANCE_DRIFT_SQL),
     "also_liked_movies": (analytics.also_liked_movies_job, analytics.ALSO_LIKED_MOVIES_SQL),
+    "ratings_with_history": (analytics.ratings_with_history_job, analytics.RATINGS_WITH_HISTORY_SQL),
     "cross_team_picks": (teams.cross_team_picks_job, seasonal.SEASONAL_PICKS_SQL),
     "drop_columns": (steps.drop_columns_job, steps.DROP_COLUMNS_SQL),
     "select_columns": (steps.select_columns_job, steps.SELECT_COLUMNS_SQL),
