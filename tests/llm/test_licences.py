@@ -1,6 +1,8 @@
+import time
+
 import pytest
 
-from reelgrid.llm.licences import RULES, SENTENCES, LicenceRules, scan_licences
+from reelgrid.llm.licences import LICENCES, LicenceRules, scan_licences
 from tests.llm.helpers import documents, odd_texts
 
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of
@@ -48,32 +50,69 @@ GPL_3 = """    This program is free software: you can redistribute it and/or mod
     (at your option) any later version.
 """
 
-NOTICES = {
-    ("mit-notice",): "This project is licensed under the MIT License - see the LICENSE.md file for details.",
-    ("mit-grant", "mit-condition"): MIT,
-    ("apache-notice",): "Licensed under the Apache License, Version 2.0.",
-    ("apache-notice", "apache-condition"): APACHE,
-    ("bsd-grant", "bsd-source", "bsd-binary"): BSD_2,
-    ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorsement"): BSD_3,
-    ("bsd2-notice",): "Released under the BSD 2-Clause License.",
-    ("bsd3-notice",): "This software is distributed under the 3-clause BSD license. See LICENSE.",
-    ("gpl3-notice",): "This work is licensed under the GNU General Public License, version 3.",
-    ("gpl3-or-later",): GPL_3,
-    ("gpl2-or-later",): GPL_2.replace("Foundation;", "Foundation,"),
-    ("gpl-grant", "gpl3-version"): GPL_2.replace("either version 2 of the License, or\n    (at your option) any later version", "version 3 of the License"),
-    ("gpl-grant", "gpl3-later-version"): GPL_2.replace("version 2", "version 3"),
-    ("gpl-grant", "gpl2-later-version"): GPL_2,
-    ("cc-by-notice",): "This work is licensed under the Creative Commons Attribution 4.0 International License. To view a copy of this license, visit",
-    ("cc-by-nc-notice",): "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-    ("rights-reserved",): "Some text. All rights reserved.",
+LGPL = """This library is free software; you can redistribute it and/or
+modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; either
+version 2.1 of the License, or (at your option) any later version."""
+
+ISC = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""
+
+MPL = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+
+CC0 = """To the extent possible under law, the person who associated CC0 with
+this work has waived all copyright and related or neighboring
+rights to this work."""
+
+OFFICIAL = {
+    "MIT": [MIT, f"Copyright (c) 2020 Example. All rights reserved.\n\n{MIT}"],
+    "Apache-2.0": [APACHE],
+    "BSD-2-Clause": [BSD_2, f"Copyright (c) 2020, Example\nAll rights reserved.\n\n{BSD_2}"],
+    "BSD-3-Clause": [BSD_3, f"Copyright (c) 2020, Example\nAll rights reserved.\n\n{BSD_3}", BSD_3.replace("the copyright holder", "Example Inc.")],
+    "GPL-2.0-or-later": [GPL_2, GPL_2.replace("Foundation;", "Foundation,")],
+    "GPL-2.0-only": [GPL_2.replace("either version 2 of the License, or\n    (at your option) any later version", "version 2 of the License")],
+    "GPL-3.0-or-later": [GPL_3],
+    "LGPL-2.1-or-later": [LGPL],
+    "LGPL-3.0-or-later": [LGPL.replace("2.1", "3")],
+    "AGPL-3.0-or-later": [GPL_3.replace("GNU General", "GNU Affero General")],
+    "ISC": [ISC],
+    "0BSD": [ISC.split(", provided")[0] + "."],
+    "MPL-2.0": [MPL],
+    "CC0-1.0": [CC0],
+    "CC-BY-SA-4.0": ["This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
 }
 
 
-@pytest.mark.parametrize("rule", RULES, ids="+".join)
-def test_every_rule_finds_its_notice(rule):
-    rules = LicenceRules(SENTENCES, RULES)
-    found = rules.identifiers(f"A heading\n\n{NOTICES[rule]}\n\nMore text.")
-    assert tuple(found) == rule and rules.match(found) == [RULES[rule]]
+def licences_in(text):
+    rules = LicenceRules()
+    return [name for name, _ in rules.match(rules.identifiers(text))]
+
+
+@pytest.mark.parametrize("licence", OFFICIAL)
+def test_official_notices(licence):
+    for text in OFFICIAL[licence]:
+        assert licences_in(f"A heading\n\n{text}\n\nMore text.") == [licence]
+        # In comments, and indented however far.
+        assert licences_in("\n".join(f" *{' ' * 300}{line}" for line in text.split("\n"))) == [licence]
+
+
+@pytest.mark.parametrize("licence", LICENCES)
+def test_every_licence_is_found_by_its_identifier_and_names(licence):
+    assert licences_in(f"// SPDX-License-Identifier: {licence}\n#include <stdio.h>") == [licence]
+    for name in LICENCES[licence][1]:
+        assert licences_in(f"A heading\nThis project is licensed under the {name} license - see the LICENSE file for details.") == [licence]
+
+
+def test_time_follows_the_length_of_a_text():
+    """Lines that end no sentence, some of them without words."""
+    rules = LicenceRules()
+    start = time.process_time()
+    assert rules.identifiers("a line of words\n***\n" * 100_000 + "Licensed under the MIT License") == ["mit-notice"]
+    assert time.process_time() - start < 10
 
 
 @pytest.mark.parametrize("text, licence", [
@@ -84,12 +123,14 @@ def test_every_rule_finds_its_notice(rule):
     ("It is available under the terms of the GNU General Public License v2.0 or later.", ["GPL-2.0-or-later"]),
     (BSD_3.replace("the copyright holder", "Example Inc."), ["BSD-3-Clause"]),
     ("This project is not licensed under the MIT License.", []),
-    ("Licensed under the GNU Lesser General Public License, version 3.", []),
+    ("Licensed under the GNU Lesser General Public License, version 3.", ["LGPL-3.0-only"]),
+    ("It is distributed under the GPL-2.0 license.", ["GPL-2.0-only"]),
+    ("Licensed under CC BY-SA 4.0", ["CC-BY-SA-4.0"]),
+    ("Licensed under the terms of our agreement.", []),
     ("Der Film\nmit\nMusik", []),
 ])
 def test_usual_wordings(text, licence):
-    rules = LicenceRules(SENTENCES, RULES)
-    assert [name for name, _ in rules.match(rules.identifiers(text))] == licence
+    assert licences_in(text) == licence
 
 
 def test_licences_are_found_in_order(spark):
@@ -105,7 +146,7 @@ def test_licences_are_found_in_order(spark):
 
 
 def test_longer_rules_win():
-    rules = LicenceRules(SENTENCES, RULES)
+    rules = LicenceRules()
     assert rules.match(["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorsement"]) == [("BSD-3-Clause", "permissive")]
     assert rules.match(["bsd-grant", "bsd-source", "bsd-binary", "mit-notice", "mit-notice"]) == [("BSD-2-Clause", "permissive"), ("MIT", "permissive")]
     assert rules.match(["bsd-source", "bsd-grant"]) == []
