@@ -131,6 +131,18 @@ def usable_vectors(table: DataFrame, vec_id: str, vector: str, length: int | Non
     return rows.where(F.size("v") == (common["length"] if common else 0))
 
 
+def hashed_sample(rows: DataFrame, total: int, sample: int) -> pd.DataFrame:
+    """The `sample` of `total` rows whose ids have the smallest hashes.
+
+    Only ids below a bound that about twice as many meet are sorted, so what the tasks send
+    to the driver does not grow with their number.
+    """
+    order = F.xxhash64("vec_id")
+    if total > 2 * sample:
+        rows = rows.where(order < int(-(2**63) + 2**64 * (2 * sample / total)))
+    return rows.orderBy(order, "vec_id").limit(sample).toPandas()
+
+
 def _compare(k: int):
     """Exact nearest vectors of each query within one block."""
 
@@ -157,7 +169,7 @@ def search(
     queries: DataFrame,
     table: DataFrame,
     k: int = 10,
-    parts: int = 32,
+    parts: int | None = None,
     sample: int = 8192,
     coverage: float = 0.98,
     vec_id: str = "vec_id",
@@ -167,18 +179,21 @@ def search(
 
     Rank 1 is the nearest; of equal distances the smaller id comes first. A row is not
     its own neighbour. The index is fitted on at most `sample` vectors, those with the
-    smallest hashes of their ids, and holds every row. Each query visits so many parts
+    smallest hashes of their ids, and holds every row. The number of parts follows the
+    table (a part per BLOCK_ROWS rows, 32 at least) as far as the sample can tell parts
+    apart, unless `parts` is given. Each query visits so many parts
     that `coverage` of the neighbours within the sample are reached, and more if those
     hold fewer than k rows. Vectors that are null, zero, not finite or of an unusual
     length take no part as rows, nor as queries those of another length than the rows.
     """
     spark = table.sparkSession
     rows = usable_vectors(table, vec_id, vector)
-    learned = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).toPandas()
+    total = rows.count()
+    learned = hashed_sample(rows, total, sample)
     if learned.empty:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     vectors = np.stack(learned["v"].to_numpy())
-    parts = max(1, min(parts, len(vectors) // (4 * k)))
+    parts = max(1, min(parts or max(32, total // BLOCK_ROWS), len(vectors) // (4 * k)))
     if parts > 1:
         around = nearest(vectors, k)
         classifier = fit_classifier(vectors, cut_graph(around, parts), parts)

@@ -1,5 +1,7 @@
 import numpy as np
+from pyspark.sql import functions as F
 
+from reelgrid.llm import neighbours
 from reelgrid.llm.neighbours import cut_graph, nearest, search
 
 
@@ -53,3 +55,18 @@ def test_parts_are_balanced_and_keep_neighbours_together():
     part = cut_graph(around, 8)
     assert np.bincount(part, minlength=8).max() <= 1.1 * 150 + 1
     assert (part[around] == part[:, None]).mean() > 0.75
+
+
+def test_clustered_vectors_need_few_parts():
+    """Made-up vectors around 64 centres: the learned parts keep neighbours together, so most parts are skipped."""
+    rng = np.random.default_rng(9)
+    vectors = rng.normal(size=(64, 16))[rng.integers(0, 64, 4000)] + 0.1 * rng.normal(size=(4000, 16))
+    around = neighbours.nearest(vectors, 10)
+    classifier = neighbours.fit_classifier(vectors, neighbours.cut_graph(around, 32), 32)
+    assert neighbours._probes(classifier, vectors, around, 0.9) <= 4
+
+
+def test_sample_has_the_smallest_hashes(spark):
+    rows = spark.range(20_000).selectExpr("id AS vec_id")
+    expected = [row.vec_id for row in rows.orderBy(F.xxhash64("vec_id")).limit(500).collect()]
+    assert neighbours.hashed_sample(rows, 20_000, 500)["vec_id"].tolist() == expected
