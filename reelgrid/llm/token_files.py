@@ -29,7 +29,7 @@ from tokenizers import Tokenizer
 from reelgrid.llm.common import text_pieces
 from reelgrid.sources.catalog import shared_dir
 
-BLOCK_TOKENS = 1 << 18
+BLOCK_TOKENS = 1 << 18  # a block ends with the piece that reaches this
 PIECE_BYTES = 2_000_000  # text encoded at once
 # Words of the current and of the last generation, about 140 MB in each Python worker.
 _CACHED_WORDS = 350_000
@@ -156,28 +156,31 @@ def _tokenize(path: str, end_id: int):
         from pyspark import TaskContext
 
         tokenizer, part, block = word_tokenizer(path), TaskContext.get().partitionId(), 0
-        held: list[tuple[int | None, np.ndarray]] = []
+        doc_ids: list[int | None] = []
+        held: list[np.ndarray] = []
+        lengths: list[np.ndarray] = []
+        kind = np.uint16 if max(tokenizer.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else np.uint32
 
         def row() -> pa.RecordBatch:
-            all_ids = np.concatenate([ids for _, ids in held])
+            all_ids = np.concatenate(held)
             times = np.bincount(all_ids)
             seen = np.flatnonzero(times)
-            values = [[part], [block], [[i for i, _ in held]], [[len(ids) for _, ids in held]], [all_ids.tobytes()], [seen], [times[seen]]]
+            values = [[part], [block], [doc_ids], [np.concatenate(lengths)], [all_ids.tobytes()], [seen], [times[seen]]]
             kinds = [pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary(), pa.list_(pa.int32()), pa.list_(pa.int32())]
             names = ["part", "block", "doc_ids", "lengths", "ids", "tokens", "times"]
             return pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(values, kinds, strict=True)], names)
 
-        size = 0
         for batch in batches:
-            doc_ids = iter(batch.column("doc_id").to_pylist())
+            done = 0
             for texts in text_pieces(batch.column("text"), PIECE_BYTES):
                 ids, counts = tokenizer.encode(pc.fill_null(texts, ""))
-                for own, doc_id in zip(np.split(ids, np.cumsum(counts)[:-1]), doc_ids):
-                    held.append((doc_id, np.append(own, np.uint32(end_id)).astype("<u4")))
-                    size += len(own) + 1
-                    if size >= BLOCK_TOKENS:
-                        yield row()
-                        held, size, block = [], 0, block + 1
+                held.append(np.insert(ids.astype(kind), np.cumsum(counts), end_id))
+                lengths.append(counts + 1)
+                doc_ids += batch.column("doc_id").slice(done, len(texts)).to_pylist()
+                done += len(texts)
+                if sum(map(len, held)) >= BLOCK_TOKENS:
+                    yield row()
+                    doc_ids, held, lengths, block = [], [], [], block + 1
         if held:
             yield row()
 
@@ -210,7 +213,10 @@ def write_tokens(
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            packed = [pack(shared.value[np.frombuffer(ids.as_buffer(), dtype="<u4")]) for ids in batch.column("ids")]
+            totals = [pc.sum(lengths.values).as_py() for lengths in batch.column("lengths")]
+            # Ids of small vocabularies have two bytes each.
+            kinds = [np.dtype(f"<u{len(ids.as_buffer()) // total}") for ids, total in zip(batch.column("ids"), totals, strict=True)]
+            packed = [pack(shared.value[np.frombuffer(ids.as_buffer(), dtype=kind)]) for ids, kind in zip(batch.column("ids"), kinds, strict=True)]
             streams = [pa.array([pair[i] for pair in packed], pa.binary()) for i in (0, 1)]
             yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in ("part", "block", "doc_ids", "lengths")], *streams], ["part", "block", "doc_ids", "lengths", "control", "data"])
 
@@ -240,9 +246,11 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
             for block in batch.to_pylist():
                 lengths = np.array(block["lengths"], dtype=np.int64)
                 ends = np.cumsum(lengths)
-                raw = shared.value[unpack(block["control"], block["data"], int(ends[-1]))].tobytes()
-                ids = [raw[4 * (end - size) : 4 * end] for end, size in zip(ends.tolist(), lengths.tolist(), strict=True)]
-                columns = [pa.array(block["doc_ids"], pa.int64()), pa.array(block["start"] + ends - lengths), pa.array(lengths), pa.array(ids, pa.binary())]
+                raw = shared.value[unpack(block["control"], block["data"], int(ends[-1]))]
+                # One buffer with all documents' ids; a document is the bytes between two bounds.
+                bounds = pa.array(4 * np.concatenate(([0], ends)), pa.int64())
+                ids = pa.Array.from_buffers(pa.large_binary(), len(ends), [None, bounds.buffers()[1], pa.py_buffer(raw)]).cast(pa.binary())
+                columns = [pa.array(block["doc_ids"], pa.int64()), pa.array(block["start"] + ends - lengths), pa.array(lengths), ids]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", "ids"])
 
     return blocks.join(starts, ["part", "block"]).mapInArrow(decode, "doc_id long, start long, n_tokens long, ids binary")
