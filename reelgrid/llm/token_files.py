@@ -16,8 +16,9 @@ from __future__ import annotations
 import os
 import string
 import uuid
-from array import array
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +31,9 @@ from reelgrid.llm.common import text_pieces
 from reelgrid.sources.catalog import shared_dir
 
 BLOCK_TOKENS = 1 << 18  # a block ends with the piece that reaches this
-PIECE_BYTES = 2_000_000  # text encoded at once
-# Words of the current and of the last generation, about 140 MB in each Python worker.
-_CACHED_WORDS = 350_000
+PIECE_BYTES = 4_000_000  # text encoded at once
+# Known words, about 50 MB in each Python worker, and letters or marks that are parts of words.
+_CACHED_WORDS, _CACHED_PARTS = 1_000_000, 100_000
 BLOCKS = "part int, block int, doc_ids array<long>, lengths array<int>, control binary, data binary"
 # Length in bytes (1 to 4) of each of the four numbers that a control byte describes.
 LENGTHS = 1 + (np.arange(256, dtype=np.uint8)[:, None] >> np.array([0, 2, 4, 6], dtype=np.uint8) & 3)
@@ -47,8 +48,9 @@ LAST_LETTER, UNKNOWN = "\u052f", "\0"
 class WordTokenizer:
     """Encodes texts word by word, each distinct word once per process as long as it is in use.
 
-    Words are kept in two generations. When the current one is full the one before it is
-    dropped, and words that come up again move on, so that common words stay.
+    Known words are an Arrow array, which takes a tenth of a Python dictionary's memory and
+    is searched for all words of a piece of text at once. When it is full, the half that
+    was not used for longest goes.
     For tokenizers that drop white space and never join letters and punctuation marks
     in one token: there, a text's ids are its words' ids one after another.
     """
@@ -56,14 +58,11 @@ class WordTokenizer:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.spellings = {code: self.spelling(chr(code)) for code in range(ord(LAST_LETTER) + 1) if chr(code).isalpha()}
-        self.index: dict[str, int] = {}
-        self.ids, self.ends = array("I"), array("q", [0])
-        self.next_generation()
-
-    def next_generation(self) -> None:
-        self.earlier = self.index, self.ids, self.ends
-        self.index = _Index(self)
-        self.ids, self.ends = array("I"), array("q", [0])
+        # Words are often met with several marks behind them.
+        self.part_ids = lru_cache(_CACHED_PARTS)(self.word_ids)
+        self.words = pa.array([], pa.string())
+        self.ids, self.ends = np.empty(0, dtype=np.uint32), np.zeros(1, dtype=np.int64)
+        self.used, self.pieces = np.empty(0, dtype=np.int64), 0
 
     def word_ids(self, word: str) -> list[int]:
         letters = word.rstrip(string.punctuation)
@@ -71,7 +70,7 @@ class WordTokenizer:
         if not letters.isalpha() or max(letters) > LAST_LETTER or UNKNOWN in spelled:
             return self.tokenizer.encode(word, add_special_tokens=False).ids
         if letters != word:
-            return [*self.known(letters), *self.known(word[len(letters) :])]
+            return [*self.part_ids(letters), *self.part_ids(word[len(letters) :])]
         # Letters alone are one word to the model.
         return [token.id for token in self.tokenizer.model.tokenize(spelled)]
 
@@ -81,42 +80,43 @@ class WordTokenizer:
         plain = normalizer.normalize_str(letter) if normalizer else letter
         return plain.encode().decode("latin-1").translate(BYTE_CHARACTERS) if plain.isalpha() else UNKNOWN
 
-    def known(self, word: str) -> array:
-        at = self.index[word]
-        return self.ids[self.ends[at] : self.ends[at + 1]]
+    def numbers(self, words: pa.Array) -> np.ndarray:
+        """Places of distinct words among the known ones, which those not met before join."""
+        found = pc.index_in(words, value_set=self.words)
+        new = words.filter(found.is_null())
+        ids = [self.word_ids(word) for word in new.to_pylist()]
+        places = found.fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
+        places[places < 0] = len(self.words) + np.arange(len(new))
+        self.words = pa.concat_arrays([self.words, new])
+        self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)))))
+        self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(ids), np.uint32)))
+        self.used = np.concatenate((self.used, np.zeros(len(new), dtype=np.int64)))
+        self.pieces += 1
+        self.used[places] = self.pieces
+        return places
+
+    def forget(self) -> None:
+        """Drop the words that were not used for longest, half of them or more."""
+        kept = np.flatnonzero(self.used > np.median(self.used))
+        self.ids, lengths = self.spans(kept)
+        self.words, self.used = self.words.take(pa.array(kept)), self.used[kept]
+        self.ends = np.concatenate(([0], np.cumsum(lengths)))
+
+    def spans(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(ids of the words at `places` one after another, number of ids of each)."""
+        starts, lengths = self.ends[places], self.ends[places + 1] - self.ends[places]
+        before = np.cumsum(lengths) - lengths
+        return self.ids[np.repeat(starts - before, lengths) + np.arange(lengths.sum())], lengths
 
     def encode(self, texts: list[str] | pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts one after another, number of ids of each text)."""
-        if len(self.index) > _CACHED_WORDS:
-            self.next_generation()
-        # Arrow splits the texts and numbers their words, so that Python looks up each distinct word once.
+        if len(self.words) > _CACHED_WORDS:
+            self.forget()
         split = pc.ascii_split_whitespace(texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string()))
         words = pc.list_flatten(split).dictionary_encode()
-        known = np.fromiter(map(self.index.__getitem__, words.dictionary.to_pylist()), dtype=np.int64, count=len(words.dictionary))
-        word = known[words.indices.to_numpy()]
-        ends = np.frombuffer(self.ends, dtype=np.int64)
-        starts, lengths = ends[word], ends[word + 1] - ends[word]
-        before = np.concatenate(([0], np.cumsum(lengths)))
-        ids = np.frombuffer(self.ids, dtype=np.uint32)[np.repeat(starts - before[:-1], lengths) + np.arange(before[-1])] if before[-1] else np.empty(0, np.uint32)
-        text_ends = before[np.cumsum(pc.list_value_length(split).to_numpy())]
-        return ids, np.diff(text_ends, prepend=0)
-
-
-class _Index(dict):
-    """Number of each word, in the order in which they were first seen."""
-
-    def __init__(self, owner: WordTokenizer):
-        super().__init__()
-        self.owner = owner
-
-    def __missing__(self, word: str) -> int:
-        index, all_ids, ends = self.owner.earlier
-        at = index.get(word)  # does not add it there
-        ids = self.owner.word_ids(word) if at is None else all_ids[ends[at] : ends[at + 1]]
-        self.owner.ids.extend(ids)
-        self.owner.ends.append(len(self.owner.ids))
-        number = self[word] = len(self.owner.ends) - 2
-        return number
+        ids, lengths = self.spans(self.numbers(words.dictionary.cast(pa.string()))[words.indices.to_numpy()])
+        ends = np.concatenate(([0], np.cumsum(lengths)))
+        return ids, np.diff(ends[np.cumsum(pc.list_value_length(split).to_numpy())], prepend=0)
 
 
 _TOKENIZERS: dict[str, WordTokenizer] = {}
