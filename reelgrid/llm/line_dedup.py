@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,47 +26,70 @@ HASH = ["h1", "h2"]
 
 
 class LineRuns:
-    """Runs of (h1, h2, first_doc) in a new folder under the shared folder, level by level."""
+    """Runs of (h1, h2, first_doc) in a new folder under the shared folder, level by level.
+
+    Each run is a table with one bucket per shuffle partition, sorted by hash, so a batch is
+    shuffled once and meets every earlier run where that run lies.
+    """
 
     def __init__(self, spark: SparkSession, fanout: int = 4):
         if fanout < 2:
             raise ValueError("fanout must be at least 2")
         self.spark, self.fanout = spark, fanout
-        self.folder = os.path.join(shared_dir(spark), f"line-runs-{uuid.uuid4().hex}")
+        self.name = f"line_runs_{uuid.uuid4().hex}"
+        self.folder = os.path.join(shared_dir(spark), self.name)
+        self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.levels: list[list[str]] = [[]]
         self._written = 0
 
     def _write(self, keys: DataFrame) -> str:
-        path = os.path.join(self.folder, f"run-{self._written:06d}")
+        table = f"{self.name}_{self._written}"
         self._written += 1
-        keys.repartitionByRange(*HASH).sortWithinPartitions(*HASH).write.parquet(path)
-        return path
+        keys.write.bucketBy(self.buckets, *HASH).sortBy(*HASH).option("path", os.path.join(self.folder, table)).saveAsTable(table)
+        return table
+
+    def _delete(self, table: str) -> None:
+        """Remove a run that this object wrote."""
+        self.spark.sql(f"DROP TABLE {table}")
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(os.path.join(self.folder, table))
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
-    def _delete(self, path: str) -> None:
-        """Remove a run that this object wrote and has merged into a larger one."""
-        target = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        target.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(target, True)
+    def _union(self, tables: list[str]) -> DataFrame:
+        return reduce(DataFrame.unionAll, map(self.spark.table, tables))
+
+    def tables(self) -> list[str]:
+        return [table for level in self.levels for table in level]
 
     def read(self) -> DataFrame | None:
         """All keys seen so far, each once; None before the first batch."""
-        paths = [path for level in self.levels for path in level]
-        return self.spark.read.parquet(*paths) if paths else None
+        return self._union(self.tables()) if self.tables() else None
+
+    def unseen(self, keys: DataFrame) -> DataFrame:
+        """The rows of `keys` that no run holds."""
+        for table in self.tables():
+            keys = keys.join(self.spark.table(table).hint("merge"), HASH, "left_anti")
+        return keys
 
     def add(self, keys: DataFrame) -> None:
         """Add a batch's keys (h1, h2, first_doc), each once; keys that an earlier batch brought are left out."""
-        seen = self.read()
-        self.levels[0].append(self._write(keys if seen is None else keys.join(seen, HASH, "left_anti")))
+        self.levels[0].append(self._write(self.unseen(keys)))
         level = 0
         while len(self.levels[level]) >= self.fanout:
             merged = self.levels[level]
             if level + 1 == len(self.levels):
                 self.levels.append([])
-            self.levels[level + 1].append(self._write(self.spark.read.parquet(*merged)))
+            self.levels[level + 1].append(self._write(self._union(merged).repartition(self.buckets, *HASH)))
             self.levels[level] = []
-            for path in merged:
-                self._delete(path)
+            for table in merged:
+                self._delete(table)
             level += 1
 
+    def close(self) -> None:
+        """Remove all runs, once nothing reads them any more."""
+        for table in self.tables():
+            self._delete(table)
+        self.levels = [[]]
+
 
 def line_key(line: Column) -> Column:
     """A line without blanks at both ends and with A-Z lower-cased."""
@@ -116,7 +140,9 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, batches: int = 4,
         .where(~F.col("doc_id").eqNullSafe(F.col("first_doc")))
         .groupBy(F.col("doc_id").alias("_id"), F.col("version").alias("_version"))
         .agg(F.collect_set("position").alias("_dropped"))
+        .checkpoint()
     )
+    runs.close()
     kept = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
     # The lines travel as an array made before the join, so that picking one by its position costs no new split.
     stay = F.array_except(F.sequence(F.lit(0), F.array_size("_lines") - 1), F.col("_dropped"))

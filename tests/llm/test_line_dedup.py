@@ -1,5 +1,7 @@
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
 from reelgrid.llm.line_dedup import LineRuns, drop_repeated_lines
 from tests.llm.helpers import documents, odd_texts
 
@@ -41,3 +43,16 @@ def test_runs_hold_each_key_once_and_merge(spark):
         runs.add(spark.createDataFrame([(k, -k, batch) for k in range(batch, batch + 3)], "h1 long, h2 long, first_doc long"))
     assert sorted((r.h1, r.first_doc) for r in runs.read().collect()) == [(0, 0), (1, 0), (2, 0), (3, 1), (4, 2), (5, 3), (6, 4)]
     assert [len(level) for level in runs.levels] == [1, 0, 1]
+
+
+def test_batches_meet_runs_without_shuffling_them(spark):
+    runs = LineRuns(spark, fanout=3)
+    keys = spark.range(1000).select(F.col("id").alias("h1"), F.col("id").alias("h2"), F.lit(1).alias("first_doc"))
+    for part in range(2):
+        runs.add(keys.where(F.col("h1") % 3 == part).groupBy("h1", "h2").agg(F.min("first_doc").alias("first_doc")))
+    unseen = runs.unseen(keys.groupBy("h1", "h2").agg(F.min("first_doc").alias("first_doc")))
+    plan = unseen._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortMergeJoin") == 2 and plan.count("Exchange hashpartitioning") == 1
+    assert unseen.count() == 333
+    runs.close()
+    assert runs.read() is None and not [table for table in spark.catalog.listTables() if table.name.startswith(runs.name)]
