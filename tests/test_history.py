@@ -38,6 +38,15 @@ def test_history_counts_only_earlier_seconds(spark):
         assert (r.user_count, r.user_average) == before(0, r.userId, r.t) and (r.movie_count, r.movie_average) == before(1, r.movieId, r.t)
 
 
+def test_history_moves_ratings_once_for_users_and_once_for_movies(spark):
+    years = [0, 400 * 86400 - 1, 400 * 86400, 900 * 86400]
+    rows = [(user, movie, float(1 + (user + movie) % 5), time) for time in years for user in range(3) for movie in range(2)]
+    found = ratings_with_history(spark.createDataFrame(rows, RATINGS))
+    # A plan shows a shared shuffle every time it is read.
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") <= 9
+    assert {(r.user_count, r.movie_count) for r in found.collect()} == {(2 * i, 3 * i) for i in range(len(years))}
+
+
 def test_adjusted_ratings_solve_the_equations(spark):
     rows = skewed_ratings(4)
     usable = [row for row in set(rows) if None not in row]
