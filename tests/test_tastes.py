@@ -42,6 +42,13 @@ def test_also_liked_movies_equal_all_pairs_counted(spark, blocks):
     assert {tuple(row) for row in found.collect()} == expected and expected
 
 
+def test_pairs_of_movies_are_not_shuffled(spark):
+    """Only users' lists and the movies themselves move: counts of pairs stay in the task that ranks them."""
+    plan = also_liked_movies(spark.createDataFrame(skewed_ratings(2), RATINGS), min_count=60)._jdf.queryExecution().executedPlan().toString()
+    after_counting = plan.split("FlatMapCoGroupsInPandas")[0]
+    assert "FlatMapCoGroupsInPandas" in plan and "Exchange" not in after_counting
+
+
 def test_no_likes_give_no_rows(spark):
     assert also_liked_movies(spark.createDataFrame([], RATINGS)).collect() == []
 
