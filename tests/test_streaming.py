@@ -199,3 +199,13 @@ def test_daily_counts_drop_rows_that_are_too_late(spark):
     start = dt.date(1970, 1, 1)
     got = {(r["movieId"], (r["day"] - start).days): r["row_count"] for r in out}
     assert got == {(1, 0): 1, (2, 30): 1, (2, 35): 1, (3, 40): 1}
+
+
+def test_state_lies_on_disk_whatever_the_session_says_by_default(spark, tmp_path):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    spark.createDataFrame([(1, 2, 3.0, 4)], "userId long, movieId long, rating double, timestamp long").write.parquet(str(tmp_path / "feed"))
+    before = spark.conf.get(provider, None)
+    counts = rating_stream(spark, str(tmp_path / "feed")).groupBy("movieId").count()
+    run_available(counts.writeStream.outputMode("complete").foreachBatch(lambda batch, _: batch.count()), str(tmp_path / "checkpoint"))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
+    assert spark.conf.get(provider, None) == before
