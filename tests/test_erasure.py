@@ -59,3 +59,11 @@ def test_snapshots_of_other_applications_are_reported(spark, published):
     spark.createDataFrame([(2, 5)], "userId long, movieId long").write.parquet(folder)
     assert erasure.erase_users(listed, movies, "ann", db) == [folder]
     assert spark.read.parquet(folder).count() == 1
+
+
+def test_ratings_stay_in_their_months(spark, published, monkeypatch):
+    db, listed, _, movies = published
+    plans, publish = [], erasure.publish
+    monkeypatch.setattr(erasure, "publish", lambda df, *a, **b: (plans.append(df._jdf.queryExecution().analyzed().toString()), publish(df, *a, **b))[1])
+    erasure.erase_users(listed, movies, "ann", db)
+    assert "LeftAnti" in plans[0] and "Rebalance" not in plans[0]
