@@ -11,7 +11,7 @@ from reelgrid.operators.coviewing import also_liked_movies
 from reelgrid.operators.curate import curate_movies, curate_ratings
 from reelgrid.operators.films import merged_movie_ratings
 from reelgrid.operators.forecast import predict_viewers, viewer_forecast
-from reelgrid.operators.tag_tastes import user_tag_profile
+from reelgrid.operators.tag_tastes import group_count, user_tag_profile
 from reelgrid.operators.tags import tag_relevance_drift
 
 RATINGS = "userId long, movieId long, rating double, timestamp long"
@@ -77,6 +77,11 @@ def test_tag_profile_equals_a_row_per_rating_and_tag(spark, blocks):
     assert len(found) == len(expected)
 
 
+def test_many_users_do_not_multiply_the_copies_of_movies():
+    """With six times the users and movies, the tags of all movies are copied twice as often at most."""
+    assert group_count(4_000_000, 320) <= 2 * group_count(650_000, 320) <= 60
+
+
 def test_films_are_merged_over_chains_of_matches(spark):
     """Made-up catalog: 5 matches 3 by one title, 3 matches 9 by another one."""
     catalog = [
