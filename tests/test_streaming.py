@@ -209,3 +209,21 @@ def test_state_lies_on_disk_whatever_the_session_says_by_default(spark, tmp_path
     run_available(counts.writeStream.outputMode("complete").foreachBatch(lambda batch, _: batch.count()), str(tmp_path / "checkpoint"))
     assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
     assert spark.conf.get(provider, None) == before
+
+
+def test_key_monitor_keeps_one_entry_per_user(spark, tmp_path):
+    """Repeated keys are found over batches, with NULL equal to NULL, and the state grows with users instead of rows."""
+    from reelgrid.sources.catalog import workspace_database
+    from reelgrid.streaming.pipelines import stream_dq_monitor
+    from reelgrid.streaming.source import checkpoint_location, rating_stream
+
+    schema = "userId long, movieId long, rating double, timestamp long"
+    first = [(user, movie, 3.0, 5) for user in (1, 2) for movie in range(40)] + [(1, None, 3.0, 5), (None, 1, 3.0, 5), (None, 1, 3.0, 5)]
+    second = [(1, None, 4.0, 5), (2, 7, 1.0, 5), (2, 7, 1.0, 5), (2, 8, 1.0, None), (2, 8, 2.0, 6)]
+    for rows in (first, second):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(str(tmp_path / "feed"))
+    database = workspace_database(spark, "monitor_state", scope=str(tmp_path))
+    found = stream_dq_monitor(spark, rating_stream(spark, str(tmp_path / "feed"), 1), "m", database)
+    assert {row.subject: row.violations for row in found.collect()}["userId,movieId,timestamp"] == 2 + 3
+    folder = checkpoint_location(spark, database, "m_failing_keys_by_user")
+    assert spark.read.format("statestore").load(folder).count() == 2
