@@ -227,3 +227,15 @@ def test_key_monitor_keeps_one_entry_per_user(spark, tmp_path):
     assert {row.subject: row.violations for row in found.collect()}["userId,movieId,timestamp"] == 2 + 3
     folder = checkpoint_location(spark, database, "m_failing_keys_by_user")
     assert spark.read.format("statestore").load(folder).count() == 2
+
+
+def test_rows_move_without_the_path_of_their_file(spark):
+    from pyspark.sql import functions as F
+
+    from reelgrid.streaming.pipelines import flag_late_arrivals
+
+    rows = spark.createDataFrame([("a", i, 1_000_000 - 90_000 * (i % 3)) for i in range(9)], "__file string, __row long, t long")
+    batch = rows.select("__file", "__row", F.timestamp_seconds("t").alias("timestamp"))
+    late = flag_late_arrivals(batch, F.lit(None).cast("bigint"), 86400, [F.col("__file")], F.col("__row"))
+    assert late.count() == 6
+    assert "hashpartitioning(__segment" in late._jdf.queryExecution().executedPlan().toString()
