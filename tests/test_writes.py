@@ -251,3 +251,20 @@ def test_refresh_stores_its_report(spark, sf0001):
     db = workspace_database(spark, "tests_report")
     result = refresh.refresh(spark, sf0001, owner="dan", database=db)
     assert spark.read.table(result.tables["report"]).count() == result.report.count() > 0
+
+
+def test_published_files_are_small(spark, tmp_path):
+    """Times take 8 bytes and files are compressed well, whatever the session writes otherwise."""
+    import glob
+
+    import pyarrow.parquet as pq
+
+    from reelgrid.sources.catalog import publish, snapshots, workspace_database
+
+    database = workspace_database(spark, "storage", scope=str(tmp_path))
+    before = spark.conf.get("spark.sql.parquet.compression.codec")
+    publish(spark.range(9).selectExpr("id", "timestamp_seconds(id) AS at"), "times", database)
+    folder = snapshots(spark, "times", database)[-1].removeprefix("file:")
+    column = pq.ParquetFile(sorted(glob.glob(f"{folder}/*.parquet"))[-1]).metadata.row_group(0).column(1)
+    assert (column.physical_type, column.compression) == ("INT64", "ZSTD")
+    assert spark.conf.get("spark.sql.parquet.compression.codec") == before
