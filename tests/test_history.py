@@ -14,8 +14,9 @@ from reelgrid.operators.curate import curate_movies, curate_ratings
 from reelgrid.operators.history import ratings_with_history
 from reelgrid.operators.program import season_program
 from reelgrid.operators.theme_model import theme_probability
+from reelgrid.plans import changes
 from reelgrid.plans.changes import publish_with_changes, update_copy
-from reelgrid.sources.catalog import publish, read_fresh, workspace_database
+from reelgrid.sources.catalog import publish, read_fresh, stage, workspace_database
 from reelgrid.sources.exports import import_export
 from tests.test_tastes import RATINGS, TAGS, skewed_ratings
 
@@ -99,6 +100,27 @@ def test_changes_lead_from_one_version_to_the_next(spark):
     assert table_changes(same, same).collect() == [] and count(apply_changes(same, table_changes(same, same))) == Counter(old)
 
 
+def test_versions_are_compared_without_a_shuffle(spark, monkeypatch):
+    """Zeros of both signs are equal, and so are NaN and NULL to themselves, wherever the rows lie."""
+    nan = float("nan")
+    old = [(i % 40, i / 4, "a" if i % 3 else None) for i in range(200)] + [(1, -0.0, "z"), (None, nan, None), (None, None, None), (7, 7.0, "gone")]
+    new = old[3:200] + [(1, 0.0, "z"), (None, nan, None), (None, None, None), (7, 7.5, "come"), (7, 7.5, "come")]
+    schema, database = "id long, value double, name string", workspace_database(spark, "buckets_test")
+    plans = []
+    monkeypatch.setattr(changes, "MOST_ROWS", 50)
+    monkeypatch.setattr(changes, "stage", lambda df, *a, **b: (plans.append(df._jdf.queryExecution().executedPlan().toString()), stage(df, *a, **b))[1])
+    for table in ("versions", "copy"):
+        changes.publish_version(spark.createDataFrame(old, schema).repartition(3), table, database)
+    listed = changes.publish_with_changes(spark.createDataFrame(new, schema).repartition(5), "versions", database)
+    gone = [*old[:3], old[-1]]
+    assert Counter(map(tuple, listed.collect())) == Counter([(*row, "removed", 1) for row in gone] + [(7, 7.5, "come", "added", 2)])
+    text = lambda df: Counter(str((r[0], r[1] if r[1] is None else r[1] + 0.0, r[2])) for r in df)
+    assert text(changes.update_copy(spark, "copy", "versions", database).collect()) == text(new)
+    compared = plans[3:]
+    assert len(compared) == 2 and all("HashAggregate" in plan and "Exchange hashpartitioning" not in plan for plan in compared)
+    assert not [t.name for t in spark.catalog.listTables(database) if t.name.startswith("buckets_")]
+
+
 def test_import_keeps_texts_and_sets_damaged_records_aside(spark, tmp_path):
     """The files are made up, with texts that a careless reader would change."""
     texts = ["", " spaced ", 'a "quoted" word', "a,b", "back\\slash \\", "two\nlines", "carriage\r\nreturn\r", "é \U0001f384", "#", '"', '\\"', "null", "\n"]
